@@ -1,0 +1,15 @@
+from pathlib import Path
+
+import pytest
+
+from taxogap import jobs
+from tests.conftest import assert_same_rows, duck, scale_dir
+
+SQL_DIR = Path(jobs.__file__).parent / "plans"
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_candidate_names_matches_sql(spark, scale):
+    d = scale_dir(scale)
+    sql = (SQL_DIR / "candidate_names.sql").read_text()
+    assert_same_rows(jobs.candidate_names(spark, d), duck(d), sql)
