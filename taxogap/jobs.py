@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxogap.criteria import DEFAULT_SCREEN
 from taxogap.plans import candidates as cand
+from taxogap.plans import parsing
 from taxogap.sources import Tables
 
 
@@ -87,3 +88,27 @@ def dataset_gap_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return cand.top_unmatched_names(t.occurrence(), t.rank_vocabulary(), n=100)
+
+
+# --- name types and parser answers ----------------------------------------------------------
+
+
+def classify_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parsing.classify_names(_tables(spark, data_dir).occurrence())
+
+
+def load_parsed_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parsing.load_parsed_names(_tables(spark, data_dir).parsed_name())
+
+
+def informal_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parsing.informal_names(_tables(spark, data_dir).parsed_name())
+
+
+def name_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parsing.name_type_counts(_tables(spark, data_dir).parsed_name())
+
+
+def parse_names_batched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct candidate names through the offline rule parser, in Arrow batches."""
+    return parsing.parse_names_batched(candidate_names(spark, data_dir))
