@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxogap.criteria import DEFAULT_SCREEN
 from taxogap.plans import candidates as cand
+from taxogap.plans import diagnostics as diag
 from taxogap.plans import parsing
 from taxogap.sources import Tables
 
@@ -112,3 +113,72 @@ def name_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_names_batched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct candidate names through the offline rule parser, in Arrow batches."""
     return parsing.parse_names_batched(candidate_names(spark, data_dir))
+
+
+# --- diagnostic reports ---------------------------------------------------------------------
+
+
+def rank_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return diag.rank_gap_report(t.occurrence(), t.rank_vocabulary())
+
+
+def rank_gap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return diag.rank_gap_matrix(t.occurrence(), t.rank_vocabulary())
+
+
+def rank_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diag.rank_pair_counts(_tables(spark, data_dir).occurrence())
+
+
+def rank_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return diag.rank_gap_distribution(t.occurrence(), t.rank_vocabulary())
+
+
+def kingdom_gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diag.kingdom_gap_summary(_tables(spark, data_dir).occurrence())
+
+
+def family_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diag.family_totals(_tables(spark, data_dir).occurrence())
+
+
+def family_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return diag.family_gap_report(t.occurrence(), t.rank_vocabulary())
+
+
+def family_gap_report_all_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return diag.family_gap_report_all_classes(t.occurrence(), t.rank_vocabulary())
+
+
+def family_name_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return diag.family_name_breakdown(t.occurrence(), t.rank_vocabulary())
+
+
+def family_name_breakdown_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return diag.family_name_breakdown_all(t.occurrence(), t.rank_vocabulary())
+
+
+def rank_spelling_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return diag.rank_spelling_coverage(t.occurrence(), t.rank_vocabulary())
+
+
+def dataset_unmapped_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return diag.dataset_unmapped_spellings(t.occurrence(), t.rank_vocabulary())
+
+
+def blacklist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diag.blacklist_hits(_tables(spark, data_dir).occurrence())
+
+
+def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return diag.filter_funnel(t.occurrence(), t.rank_vocabulary())
