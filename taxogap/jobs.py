@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from taxogap.criteria import DEFAULT_SCREEN
 from taxogap.plans import candidates as cand
 from taxogap.plans import diagnostics as diag
+from taxogap.plans import history as hist
 from taxogap.plans import parsing
+from taxogap.plans import releases as rel
+from taxogap.settings import run_folder
 from taxogap.sources import Tables
 
 
@@ -182,3 +185,110 @@ def blacklist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return diag.filter_funnel(t.occurrence(), t.rank_vocabulary())
+
+
+# --- releases -------------------------------------------------------------------------------
+
+
+def name_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return rel.name_snapshot(t.occurrence(), t.rank_vocabulary())
+
+
+def previous_name_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return rel.name_snapshot(t.occurrence_previous(), t.rank_vocabulary())
+
+
+def name_snapshot_write(
+    spark: SparkSession, data_dir: str, release_date: str | None = None, root: str | None = None
+) -> DataFrame:
+    """Write the current release's snapshot as dated Parquet and return it read back.
+
+    The date defaults to the day of the table's latest interpretation and the
+    root to a new run folder below the work folder.
+    """
+    t = _tables(spark, data_dir)
+    occ = t.occurrence()
+    date = release_date or hist.release_date_of(occ)
+    root = root or run_folder(spark, "name-snapshots")
+    return rel.write_and_read_snapshot(spark, rel.name_snapshot(occ, t.rank_vocabulary()), root, date)
+
+
+def current_name_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return rel.current_name_status(t.occurrence(), t.rank_vocabulary())
+
+
+def previous_name_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rel.previous_name_status(_tables(spark, data_dir).occurrence_previous())
+
+
+def name_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return rel.name_status_changes(t.occurrence_previous(), t.occurrence())
+
+
+def _both_snapshots(spark: SparkSession, data_dir: str):
+    t = _tables(spark, data_dir)
+    vocab = t.rank_vocabulary()
+    return rel.name_snapshot(t.occurrence_previous(), vocab), rel.name_snapshot(t.occurrence(), vocab)
+
+
+def improved_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rel.improved_names(*_both_snapshots(spark, data_dir))
+
+
+def still_unmatched_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rel.still_unmatched_marks(*_both_snapshots(spark, data_dir))
+
+
+def newly_unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rel.newly_unmatched_names(*_both_snapshots(spark, data_dir))
+
+
+def improvement_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rel.improvement_by_class(*_both_snapshots(spark, data_dir))
+
+
+def improvement_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rel.improvement_by_family(*_both_snapshots(spark, data_dir))
+
+
+def release_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    previous_date: str | None = None,
+    current_date: str | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Snapshot both releases as dated Parquet, then compare the written snapshots by class."""
+    t = _tables(spark, data_dir)
+    prev, cur = t.occurrence_previous(), t.occurrence()
+    return rel.release_comparison(
+        spark,
+        prev,
+        cur,
+        t.rank_vocabulary(),
+        root or run_folder(spark, "name-snapshots"),
+        previous_date or hist.release_date_of(prev),
+        current_date or hist.release_date_of(cur),
+    )
+
+
+def wanted_names_history_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Create a name history, merge the previous then the current release, return the result."""
+    t = _tables(spark, data_dir)
+    vocab = t.rank_vocabulary()
+    history = hist.NameHistory(spark, root or run_folder(spark, "name-history")).create()
+    history.merge("previous", cand.candidate_names(t.occurrence_previous(), vocab))
+    return history.merge("current", cand.candidate_names(t.occurrence(), vocab))
+
+
+def snapshot_occurrence_release(
+    spark: SparkSession, data_dir: str, release_date: str | None = None, root: str | None = None
+) -> DataFrame:
+    """Copy the occurrence table to a dated release table and return the copy read back."""
+    occ = _tables(spark, data_dir).occurrence()
+    date = release_date or hist.release_date_of(occ)
+    return hist.snapshot_occurrence_release(spark, occ, root or run_folder(spark, "releases"), date)
