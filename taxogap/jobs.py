@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from taxogap.criteria import DEFAULT_SCREEN
 from taxogap.plans import candidates as cand
 from taxogap.plans import diagnostics as diag
+from taxogap.plans import exports
 from taxogap.plans import history as hist
 from taxogap.plans import parsing
 from taxogap.plans import releases as rel
 from taxogap.settings import run_folder
+from taxogap.schemas import WANTED_SCHEMA
 from taxogap.sources import Tables
+from taxogap.sources.readers import read_report
 
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -292,3 +295,40 @@ def snapshot_occurrence_release(
     occ = _tables(spark, data_dir).occurrence()
     date = release_date or hist.release_date_of(occ)
     return hist.snapshot_occurrence_release(spark, occ, root or run_folder(spark, "releases"), date)
+
+
+# --- exports --------------------------------------------------------------------------------
+
+
+def name_request_list(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the candidate names as a plain request list; return the names read back."""
+    t = _tables(spark, data_dir)
+    candidates = cand.candidate_names(t.occurrence(), t.rank_vocabulary())
+    names, _ = exports.name_request_list(spark, candidates, path or run_folder(spark, "requests"))
+    return names
+
+
+def wanted_names_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Run the whole export; return the report read back from its file."""
+    t = _tables(spark, data_dir)
+    result = exports.wanted_names_export(
+        spark, t.occurrence(), t.rank_vocabulary(), t.parsed_name(), root or run_folder(spark, "export")
+    )
+    return result.report
+
+
+def report_round_trip(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Export the wanted names, then read the report back by its header into typed columns."""
+    t = _tables(spark, data_dir)
+    result = exports.wanted_names_export(
+        spark, t.occurrence(), t.rank_vocabulary(), t.parsed_name(), root or run_folder(spark, "export")
+    )
+    return read_report(spark, result.report_path, WANTED_SCHEMA)
+
+
+def wanted_report_parts(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    return exports.wanted_report_parts(spark, wanted_names(spark, data_dir), path or run_folder(spark, "parts"))
+
+
+def top_wanted_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    return exports.top_wanted_csv(spark, wanted_names(spark, data_dir), path or run_folder(spark, "top-csv"))

@@ -16,7 +16,8 @@ from taxogap.sources.text import write_options
 def write_name_requests(names: DataFrame, path: str, name_col: str = "v_scientificname"):
     """Write distinct non-null names as plain UTF-8 text, one per line, replacing ``path``.
 
-    No header, quoting or escaping, and values are not trimmed or normalised.
+    No header, quoting or escaping, and values are not trimmed or normalised;
+    names are sorted so a rerun writes identical content.
     A name holding a line break (CR or LF) cannot be one line, so it is left
     out and returned apart. Returns ``(written, rejected)`` one-column frames.
     """
@@ -24,7 +25,7 @@ def write_name_requests(names: DataFrame, path: str, name_col: str = "v_scientif
     has_break = F.col(name_col).rlike("[\r\n]")
     written = distinct.filter(~has_break)
     rejected = distinct.filter(has_break)
-    written.repartition(1).write.mode("overwrite").text(path)
+    written.repartition(1).sortWithinPartitions(name_col).write.mode("overwrite").text(path)
     return written, rejected
 
 
