@@ -17,7 +17,8 @@ APPROX_MEASURES = ("occ_count", "n_dataset", "n_publisher")
 EXACT_MEASURES = APPROX_MEASURES + ("datasetkeys",)
 
 
-def _output(summary: DataFrame, measures) -> DataFrame:
+def candidate_columns(summary: DataFrame, measures) -> DataFrame:
+    """Output layout of a candidate summary: the keys (scientificname renamed), then ``measures``."""
     keys = [F.col(k).alias(out) for k, out in zip(CANDIDATE_KEYS, CANDIDATE_OUTPUT_KEYS)]
     return summary.select(*keys, *measures)
 
@@ -35,7 +36,7 @@ def candidate_names(
     records = screen_candidates(occurrences, vocabulary, screen)
     summary = summarize_names(records, exact=exact)
     summary = summary.filter(F.col("occ_count") > screen.min_records_exclusive)
-    return _output(summary, EXACT_MEASURES if exact else APPROX_MEASURES)
+    return candidate_columns(summary, EXACT_MEASURES if exact else APPROX_MEASURES)
 
 
 def accepted_answers(parsed: DataFrame, types=ACCEPTED_NAME_TYPES) -> DataFrame:
