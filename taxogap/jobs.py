@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxogap.criteria import DEFAULT_SCREEN
 from taxogap.plans import candidates as cand
+from taxogap.plans import classifier
 from taxogap.plans import diagnostics as diag
+from taxogap.plans import estimates as est
 from taxogap.plans import exports
 from taxogap.plans import history as hist
 from taxogap.plans import parsing
 from taxogap.plans import releases as rel
+from taxogap.plans import variants
 from taxogap.settings import run_folder
 from taxogap.schemas import WANTED_SCHEMA
 from taxogap.sources import Tables
@@ -332,3 +335,20 @@ def wanted_report_parts(spark: SparkSession, data_dir: str, path: str | None = N
 
 def top_wanted_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     return exports.top_wanted_csv(spark, wanted_names(spark, data_dir), path or run_folder(spark, "top-csv"))
+
+
+# --- estimates, variants and learned name types ---------------------------------------------
+
+
+def sampled_flag_rate(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    return est.sampled_flag_rate(_tables(spark, data_dir).occurrence(), seed)
+
+
+def spelling_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return variants.spelling_variant_groups(t.occurrence(), t.parsed_name())
+
+
+def name_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return classifier.name_type_classifier(t.occurrence(), t.parsed_name())

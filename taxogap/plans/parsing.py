@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +17,10 @@ from taxogap.functions.names import FALLBACK_TYPE, NAME_TYPE_RULES
 from taxogap.operators.joins import distinct_answers
 from taxogap.schemas import PARSED_NAME_SCHEMA
 
+# The functions of this module run inside Python workers; ship them by value so the
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def classify_names(occurrences: DataFrame) -> DataFrame:
     """Every distinct non-null verbatim name with its type from the rule cascade."""
