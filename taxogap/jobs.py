@@ -23,7 +23,7 @@ from taxogap.plans import variants
 from taxogap.settings import run_folder
 from taxogap.schemas import WANTED_SCHEMA
 from taxogap.sources import Tables
-from taxogap.sources.readers import read_report
+from taxogap.sources.readers import read_report, validate_rank_vocabulary
 
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -352,3 +352,8 @@ def spelling_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return classifier.name_type_classifier(t.occurrence(), t.parsed_name())
+
+
+def load_rank_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rank vocabulary, validated: no null or repeated Value; empty concepts become null."""
+    return validate_rank_vocabulary(_tables(spark, data_dir).rank_vocabulary())
