@@ -1,16 +1,18 @@
 """A name-type classifier learned from parser verdicts.
 
-Names the parser never answered can still be screened: a multinomial
-logistic regression learns each verdict from the name text alone. Features
-are built with Spark SQL expressions (word, suffix, shape and character
-trigram tokens, hashed into a sparse vector), so feature extraction stays in
-the JVM and training runs distributed in Spark ML.
+Names the parser never answered can still be screened: a multinomial naive
+Bayes model learns each verdict from the name text alone. Features are built
+with Spark SQL expressions (word, suffix, shape and character trigram tokens,
+hashed into a sparse binary vector), so feature extraction stays in the JVM.
+Training is a single distributed aggregation of token counts per verdict, so
+its cost grows linearly with the labelled names and the model size is fixed
+by the hash width.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,13 +85,13 @@ def _features(df: DataFrame) -> DataFrame:
     return df.withColumn("tokens", name_tokens("name"))
 
 
-def train_name_type_model(labelled: DataFrame, reg_param: float = 0.0005, max_iter: int = 60) -> PipelineModel:
-    """Fit hashing + multinomial logistic regression on the names not held out."""
+def train_name_type_model(labelled: DataFrame, smoothing: float = 0.5) -> PipelineModel:
+    """Fit hashing + multinomial naive Bayes on the names not held out."""
     train = _features(labelled.filter(~F.col("held_out"))).withColumn("label", type_index())
     pipeline = Pipeline(
         stages=[
             HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES, binary=True),
-            LogisticRegression(family="multinomial", regParam=reg_param, elasticNetParam=0.0, maxIter=max_iter),
+            NaiveBayes(modelType="multinomial", smoothing=smoothing),
         ]
     )
     return pipeline.fit(train)

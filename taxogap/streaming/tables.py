@@ -26,6 +26,7 @@ class CommittedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.commit_path = f"{self.root}/_commits"
+        self._known: set[int] | None = None
 
     def commits(self) -> DataFrame:
         try:
@@ -39,7 +40,15 @@ class CommittedTable:
         return sorted((r["batch_id"], r["path"]) for r in rows)
 
     def is_committed(self, batch_id: int) -> bool:
-        return self.commits().filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+        """Whether ``batch_id`` has a commit record.
+
+        The commit log is read once per table object (one small row per batch)
+        and then kept up to date by ``commit``, so a running stream does not
+        re-read it for every batch.
+        """
+        if self._known is None:
+            self._known = {r["batch_id"] for r in self.commits().select("batch_id").distinct().collect()}
+        return batch_id in self._known
 
     def write_data(self, df: DataFrame, batch_id: int) -> str:
         folder = f"{self.root}/data/batch={batch_id:012d}-{uuid.uuid4().hex[:12]}"
@@ -49,6 +58,8 @@ class CommittedTable:
     def commit(self, batch_id: int, folder: str) -> None:
         record = self.spark.createDataFrame([(batch_id, folder)], "batch_id long, path string")
         record.coalesce(1).write.mode("append").parquet(self.commit_path)
+        if self._known is not None:
+            self._known.add(batch_id)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         if self.is_committed(batch_id):
