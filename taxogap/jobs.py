@@ -357,3 +357,12 @@ def name_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_rank_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank vocabulary, validated: no null or repeated Value; empty concepts become null."""
     return validate_rank_vocabulary(_tables(spark, data_dir).rank_vocabulary())
+
+
+def country_gap_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return cand.country_gap_leaderboard(t.occurrence(), t.rank_vocabulary())
+
+
+def flag_rate_by_event_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diag.flag_rate_by_event_year(_tables(spark, data_dir).occurrence())

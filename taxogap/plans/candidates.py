@@ -151,3 +151,17 @@ def top_unmatched_names(
     top = counts.orderBy(F.col("est_records").desc(), F.col("v_scientificname").asc()).limit(n)
     rank = F.row_number().over(Window.orderBy(F.col("est_records").desc(), F.col("v_scientificname").asc()))
     return top.select("v_scientificname", "est_records", rank.cast("int").alias("rank"))
+
+
+def country_gap_leaderboard(occurrences: DataFrame, vocabulary: DataFrame, screen: Screen = DEFAULT_SCREEN):
+    """Per country of record: records carrying candidate names, distinct names and datasets.
+
+    Points curators at the regional checklists most likely to hold the names
+    the backbone lacks.
+    """
+    fine = qualifying_records(occurrences, vocabulary, ["countrycode", "datasetkey"], screen)
+    return fine.groupBy("countrycode").agg(
+        F.sum("n").cast("long").alias("records"),
+        F.count_distinct("v_scientificname").alias("names"),
+        F.count_distinct("datasetkey").alias("datasets"),
+    )

@@ -298,3 +298,16 @@ def filter_funnel(occurrences: DataFrame, vocabulary: DataFrame, screen: Screen
     return per_depth.selectExpr(
         f"stack({len(FUNNEL_STAGES)}, {stack}) AS (position, stage, records)"
     ).select(F.col("position").cast("int"), "stage", F.col("records").cast("long"))
+
+
+def flag_rate_by_event_year(occurrences: DataFrame, flag: str = HIGHER_RANK_FLAG) -> DataFrame:
+    """Per kingdom and UTC year of the event: records, higher-rank matches and their share.
+
+    Shows whether old records (historic collections) drive the gaps. A null
+    kingdom or event date forms its own group.
+    """
+    year = F.year(F.date_from_unix_date(F.floor(F.unix_micros("eventdate") / F.lit(86_400_000_000)).cast("int")))
+    counts = occurrences.groupBy("kingdom", year.alias("event_year")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(has_flag(flag)).alias("flagged")
+    )
+    return counts.withColumn("share", (F.col("flagged") / F.col("records")).cast("double"))
