@@ -21,11 +21,15 @@ from taxogap.plans import parsing
 from taxogap.plans import releases as rel
 from taxogap.plans import variants
 from taxogap.settings import run_folder
-from taxogap.schemas import WANTED_SCHEMA
+from taxogap.schemas import PARSED_NAME_SCHEMA, WANTED_SCHEMA
 from taxogap.sources import Tables
 from taxogap.sources.readers import read_report, validate_rank_vocabulary
 
 
+# The export publishes every parser field, so it needs all of them.
+ALL_PARSER_FIELDS = tuple(PARSED_NAME_SCHEMA.fieldNames())
+
+
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
@@ -315,7 +319,7 @@ def wanted_names_export(spark: SparkSession, data_dir: str, root: str | None = N
     """Run the whole export; return the report read back from its file."""
     t = _tables(spark, data_dir)
     result = exports.wanted_names_export(
-        spark, t.occurrence(), t.rank_vocabulary(), t.parsed_name(), root or run_folder(spark, "export")
+        spark, t.occurrence(), t.rank_vocabulary(), t.parsed_name(ALL_PARSER_FIELDS), root or run_folder(spark, "export")
     )
     return result.report
 
@@ -324,7 +328,7 @@ def report_round_trip(spark: SparkSession, data_dir: str, root: str | None = Non
     """Export the wanted names, then read the report back by its header into typed columns."""
     t = _tables(spark, data_dir)
     result = exports.wanted_names_export(
-        spark, t.occurrence(), t.rank_vocabulary(), t.parsed_name(), root or run_folder(spark, "export")
+        spark, t.occurrence(), t.rank_vocabulary(), t.parsed_name(ALL_PARSER_FIELDS), root or run_folder(spark, "export")
     )
     return read_report(spark, result.report_path, WANTED_SCHEMA)
 

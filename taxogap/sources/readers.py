@@ -102,21 +102,24 @@ def validate_rank_vocabulary(vocabulary: DataFrame, show: int = 50) -> DataFrame
     return vocabulary
 
 
-def read_parsed_names(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_parsed_names(
+    spark: SparkSession, path: str, multiline: bool = False, required=PARSED_NAME_REQUIRED
+) -> DataFrame:
     """Name-parser answers from Parquet or JSON, keeping every field.
 
     The known fields get their declared types; any further fields pass through.
+    ``required`` lists the fields whose absence fails the read.
     """
     if path.endswith(".json") or path.endswith(".jsonl"):
         df = spark.read.json(path, multiLine=multiline)
-        missing = [c for c in PARSED_NAME_REQUIRED if c not in df.columns]
+        missing = [c for c in required if c not in df.columns]
         if missing:
             raise MissingColumnsError(f"{path} lacks required columns: {', '.join(missing)}")
         known = {f.name: f.dataType for f in PARSED_NAME_SCHEMA.fields}
         return df.select(
             *[F.col(c).cast(known[c]).alias(c) if c in known else F.col(c) for c in df.columns]
         )
-    return _declared(spark, path, PARSED_NAME_SCHEMA, PARSED_NAME_REQUIRED)
+    return _declared(spark, path, PARSED_NAME_SCHEMA, required)
 
 
 def read_name_snapshot(spark: SparkSession, root: str, date: str) -> DataFrame:
@@ -162,5 +165,5 @@ class Tables:
     def rank_vocabulary(self) -> DataFrame:
         return read_rank_vocabulary(self.spark, self.path("rank_vocabulary"))
 
-    def parsed_name(self) -> DataFrame:
-        return read_parsed_names(self.spark, self.path("parsed_name"))
+    def parsed_name(self, required=PARSED_NAME_REQUIRED) -> DataFrame:
+        return read_parsed_names(self.spark, self.path("parsed_name"), required=required)
