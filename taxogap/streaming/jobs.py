@@ -83,7 +83,7 @@ def start_candidate_job(
     same ``checkpoint`` resumes exactly where the last committed batch ended.
     """
     stream = occurrence_stream(spark, source_dir, max_files_per_trigger)
-    sink = sink or CandidateSink(CommittedTable(spark, result_root))
+    sink = sink or CandidateSink(CommittedTable(spark, result_root, CANDIDATE_OUTPUT_KEYS))
     return _start(candidate_stream(stream, vocabulary), sink, checkpoint, "update", available_now, "candidates")
 
 
@@ -99,14 +99,13 @@ def start_wanted_job(
 ) -> StreamingQuery:
     """Start the streaming wanted-name job; parser answers come from a static table."""
     stream = occurrence_stream(spark, source_dir, max_files_per_trigger)
-    sink = WantedSink(CommittedTable(spark, result_root), accepted_answers(parsed))
+    sink = WantedSink(CommittedTable(spark, result_root, CANDIDATE_OUTPUT_KEYS), accepted_answers(parsed))
     return _start(candidate_stream(stream, vocabulary), sink, checkpoint, "update", available_now, "wanted")
 
 
 def read_stream_candidates(spark: SparkSession, result_root: str, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
     """The current candidate names: each group's latest totals, above the threshold."""
-    table = CommittedTable(spark, result_root)
-    latest = table.read_latest_per_key(list(CANDIDATE_OUTPUT_KEYS))
+    latest = CommittedTable(spark, result_root).read_latest_per_key(CANDIDATE_OUTPUT_KEYS)
     if latest is None:
         return spark.createDataFrame([], CANDIDATE_SCHEMA)
     return latest.filter(F.col("occ_count") > screen.min_records_exclusive)
@@ -114,8 +113,7 @@ def read_stream_candidates(spark: SparkSession, result_root: str, screen: Screen
 
 def read_stream_wanted(spark: SparkSession, result_root: str, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
     """The current wanted names: each group's rows from the last batch that updated it."""
-    table = CommittedTable(spark, result_root)
-    latest = table.read_latest_per_key(list(CANDIDATE_OUTPUT_KEYS))
+    latest = CommittedTable(spark, result_root).read_latest_per_key(CANDIDATE_OUTPUT_KEYS)
     if latest is None:
         return spark.createDataFrame([], WANTED_SCHEMA)
     return latest.filter(F.col("occ_count") > screen.min_records_exclusive)
@@ -147,7 +145,7 @@ def start_flagged_daily_job(
     available_now: bool = True,
 ) -> StreamingQuery:
     stream = occurrence_stream(spark, source_dir, max_files_per_trigger)
-    table = CommittedTable(spark, result_root)
+    table = CommittedTable(spark, result_root, ["day", "kingdom"])
     return _start(
         flagged_daily_stream(stream), lambda df, i: table.write_batch(df, i), checkpoint, "update", available_now, "daily"
     )

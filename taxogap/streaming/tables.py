@@ -9,65 +9,93 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BATCH_COL = "_batch_id"
+COMMIT_SCHEMA = "batch_id long, path string, kind string"
 
 
 class CommittedTable:
-    """Batches of rows under ``root``, each visible only after its commit record is written.
-
-    ``write_batch`` puts a batch in a new folder of its own and then appends
-    one record (batch id, folder) to ``<root>/_commits``. Readers use only
-    folders named there, so a batch interrupted before its commit never shows.
-    Streaming replays an interrupted batch with the same id and the same
-    rows; a batch already committed is skipped, so every batch counts once.
-    Nothing is ever deleted or overwritten.
+    """Keyed rows under ``root``, updated batch by batch and visible only once committed.
+
+    ``write_batch`` puts a batch's rows (the new values of the keys it
+    changed) in a new folder and then appends one commit record (batch id,
+    folder) to ``<root>/_commits``. Readers use only folders named there, so a
+    batch interrupted before its commit never shows. Streaming replays an
+    interrupted batch with the same id and the same rows; a batch already
+    committed is skipped, so every batch counts once. Nothing is deleted or
+    overwritten.
+
+    Every ``compact_every`` batches the latest row set of every key is written
+    as a new base folder, so a reader touches one base and at most
+    ``compact_every`` later batch folders however long the stream has run.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keys=None, compact_every: int = 20):
         self.spark = spark
         self.root = root.rstrip("/")
         self.commit_path = f"{self.root}/_commits"
+        self.keys = list(keys) if keys else None
+        self.compact_every = compact_every
         self._known: set[int] | None = None
 
     def commits(self) -> DataFrame:
         try:
-            return self.spark.read.schema("batch_id long, path string").parquet(self.commit_path)
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
         except AnalysisException:
-            return self.spark.createDataFrame([], "batch_id long, path string")
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def committed_paths(self) -> list[tuple[int, str]]:
-        """(batch id, folder) of every committed batch; one small row per batch."""
-        rows = self.commits().groupBy("batch_id").agg(F.min("path").alias("path")).collect()
-        return sorted((r["batch_id"], r["path"]) for r in rows)
+        """(batch id, folder) to read: the latest base, then every later batch, in order.
+
+        Only commit records, one small row per batch, reach the driver.
+        """
+        commits = self.commits()
+        base = commits.filter(F.col("kind") == "base").agg(F.max("batch_id").alias("b")).first()["b"]
+        rows = commits.groupBy("batch_id", "kind").agg(F.min("path").alias("path"))
+        if base is None:
+            rows = rows.filter(F.col("kind") == "batch")
+        else:
+            rows = rows.filter(
+                ((F.col("kind") == "base") & (F.col("batch_id") == base))
+                | ((F.col("kind") == "batch") & (F.col("batch_id") > base))
+            )
+        return sorted((r["batch_id"], r["path"]) for r in rows.collect())
 
     def is_committed(self, batch_id: int) -> bool:
         """Whether ``batch_id`` has a commit record.
 
-        The commit log is read once per table object (one small row per batch)
-        and then kept up to date by ``commit``, so a running stream does not
-        re-read it for every batch.
+        The commit log is read once per table object and then kept up to date
+        by ``commit``, so a running stream does not re-read it every batch.
         """
         if self._known is None:
-            self._known = {r["batch_id"] for r in self.commits().select("batch_id").distinct().collect()}
+            batches = self.commits().filter(F.col("kind") == "batch").select("batch_id").distinct()
+            self._known = {r["batch_id"] for r in batches.collect()}
         return batch_id in self._known
 
-    def write_data(self, df: DataFrame, batch_id: int) -> str:
-        folder = f"{self.root}/data/batch={batch_id:012d}-{uuid.uuid4().hex[:12]}"
+    def write_data(self, df: DataFrame, batch_id: int, kind: str = "batch") -> str:
+        folder = f"{self.root}/{kind}/{batch_id:012d}-{uuid.uuid4().hex[:12]}"
         df.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(folder)
         return folder
 
-    def commit(self, batch_id: int, folder: str) -> None:
-        record = self.spark.createDataFrame([(batch_id, folder)], "batch_id long, path string")
+    def commit(self, batch_id: int, folder: str, kind: str = "batch") -> None:
+        record = self.spark.createDataFrame([(batch_id, folder, kind)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self.commit_path)
-        if self._known is not None:
+        if kind == "batch" and self._known is not None:
             self._known.add(batch_id)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         if self.is_committed(batch_id):
             return
         self.commit(batch_id, self.write_data(df, batch_id))
+        if self.keys and self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def compact(self, batch_id: int) -> None:
+        """Write every key's latest rows as of ``batch_id`` as a new base."""
+        latest = self.read_latest_per_key(self.keys)
+        if latest is not None:
+            self.commit(batch_id, self.write_data(latest, batch_id, kind="base"), kind="base")
 
     def read_all(self) -> DataFrame | None:
-        """Every committed batch's rows, with ``_batch_id``; None before the first commit."""
+        """The committed rows to consider, with ``_batch_id``; None before the first commit."""
         paths = [p for _, p in self.committed_paths()]
         if not paths:
             return None
@@ -80,8 +108,9 @@ class CommittedTable:
             return None
         return self.spark.read.parquet(committed[-1][1]).drop(BATCH_COL)
 
-    def read_latest_per_key(self, keys) -> DataFrame | None:
+    def read_latest_per_key(self, keys=None) -> DataFrame | None:
         """For every key (null equal to null), the rows of the last batch that updated it."""
+        keys = list(keys or self.keys)
         rows = self.read_all()
         if rows is None:
             return None

@@ -10,6 +10,7 @@ from taxogap.sources import Tables
 from taxogap.streaming import read_flagged_daily, read_stream_candidates, start_candidate_job, start_flagged_daily_job
 from taxogap.streaming.jobs import CandidateSink
 from taxogap.streaming.tables import CommittedTable
+from taxogap.schemas import CANDIDATE_OUTPUT_KEYS
 from tests.conftest import normalise_rows, scale_dir, spark_rows
 
 
@@ -46,9 +47,10 @@ def test_candidate_stream_survives_restarts(spark, scratch):
     files = _arrivals(spark, scratch)
     vocab = Tables(spark, scale_dir("sf0.001")).rank_vocabulary()
     source, result, ckpt = f"{scratch}/src", f"{scratch}/result", f"{scratch}/ckpt"
-    table = CommittedTable(spark, result)
+    # Compact after every second batch so the reader also exercises bases.
+    table = CommittedTable(spark, result, CANDIDATE_OUTPUT_KEYS, compact_every=2)
     _feed(files, source, 0, 2)
-    start_candidate_job(spark, source, vocab, result, ckpt).awaitTermination()
+    start_candidate_job(spark, source, vocab, result, ckpt, sink=CandidateSink(table)).awaitTermination()
     _feed(files, source, 2, 4)
     q = start_candidate_job(spark, source, vocab, result, ckpt, sink=_FailFirst(table))
     try:
@@ -56,12 +58,15 @@ def test_candidate_stream_survives_restarts(spark, scratch):
         raise AssertionError("the sink should have failed")
     except Exception as e:
         assert "interrupted" in str(e)
-    start_candidate_job(spark, source, vocab, result, ckpt).awaitTermination()
+    start_candidate_job(spark, source, vocab, result, ckpt, sink=CandidateSink(table)).awaitTermination()
     got = read_stream_candidates(spark, result)
     occ = Tables(spark, scale_dir("sf0.001")).occurrence()
     want = cand.candidate_names(occ, vocab)
     assert normalise_rows(spark_rows(got)) == normalise_rows(spark_rows(want))
-    assert [b for b, _ in table.committed_paths()] == sorted({b for b, _ in table.committed_paths()})
+    kinds = [r["kind"] for r in table.commits().collect()]
+    assert "base" in kinds
+    read_set = table.committed_paths()
+    assert "/base/" in read_set[0][1] and all("/batch/" in p for _, p in read_set[1:])
 
 
 def test_flagged_daily_stream(spark, scratch):
