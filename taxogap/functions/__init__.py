@@ -11,7 +11,7 @@ from taxogap.functions.predicates import (
     matches_any,
     null_safe_in,
 )
-from taxogap.functions.ranks import percent_of, rank_gap, rank_level
+from taxogap.functions.ranks import join_keys, percent_of, rank_gap, rank_level
 from taxogap.functions.names import name_type
 
 __all__ = [
@@ -20,6 +20,7 @@ __all__ = [
     "is_binomial",
     "matches_any",
     "null_safe_in",
+    "join_keys",
     "percent_of",
     "rank_gap",
     "rank_level",

@@ -39,3 +39,8 @@ def percent_of(part, total) -> Column:
     """
     share = F.try_divide(_col(part).cast("double"), _col(total).cast("double"))
     return F.round(share * F.lit(100.0), 0).cast("double")
+
+
+def join_keys(keys, sep: str = ";") -> Column:
+    """An array of keys as one string: sorted ascending, joined by ``sep`` (empty when none)."""
+    return F.array_join(F.array_sort(_col(keys)), sep)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxogap.schemas import CANDIDATE_KEYS
+from taxogap.functions import join_keys
+from taxogap.schemas import CANDIDATE_KEYS, SNAPSHOT_KEYS
 
 
 def summarize_names(records: DataFrame, keys=CANDIDATE_KEYS, exact: bool = True, rsd: float = 0.01) -> DataFrame:
@@ -24,7 +25,7 @@ def summarize_names(records: DataFrame, keys=CANDIDATE_KEYS, exact: bool = True,
         aggs += [
             F.size(datasets).cast("long").alias("n_dataset"),
             F.size(F.collect_set("publishingorgkey")).cast("long").alias("n_publisher"),
-            F.array_join(F.array_sort(datasets), ";").alias("datasetkeys"),
+            join_keys(datasets).alias("datasetkeys"),
         ]
     else:
         aggs += [
@@ -37,3 +38,63 @@ def summarize_names(records: DataFrame, keys=CANDIDATE_KEYS, exact: bool = True,
 def count_records(df: DataFrame, keys, name: str = "count") -> DataFrame:
     """Rows per group, null keys forming their own groups."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def _records() -> F.Column:
+    return F.count(F.lit(1))
+
+
+def count_rank_pairs(df: DataFrame) -> DataFrame:
+    """Per (verbatim rank, interpreted rank, kingdom): records and distinct non-null names."""
+    return df.groupBy("v_taxonrank", "taxonrank", "kingdom").agg(
+        _records().alias("count"), F.count_distinct("v_scientificname").alias("names")
+    )
+
+
+def family_totals(occurrences: DataFrame) -> DataFrame:
+    """Records per familykey over all rows (null is one group): the family share's denominator."""
+    return occurrences.groupBy("familykey").agg(_records().alias("total_count"))
+
+
+def count_family_gaps(df: DataFrame, keys=("familykey", "order_", "family", "taxonrank", "publisher_rank")):
+    """Per family and rank pair: records, distinct names and distinct datasets."""
+    return df.groupBy(*keys).agg(
+        _records().alias("n_occ"),
+        F.count_distinct("v_scientificname").alias("names"),
+        F.count_distinct("datasetkey").alias("n_ds"),
+    )
+
+
+def count_family_names(df: DataFrame, extra_keys=()) -> DataFrame:
+    """Per name, publisher rank and interpreted rank: records and distinct datasets."""
+    return df.groupBy(*extra_keys, "v_scientificname", "mapped", "taxonrank").agg(
+        _records().alias("n_occ"), F.count_distinct("datasetkey").alias("n_ds")
+    )
+
+
+def count_snapshot_names(df: DataFrame, extra_keys=()) -> DataFrame:
+    """Per snapshot key (13 columns, plus ``extra_keys``): records and distinct datasets."""
+    return df.groupBy(*SNAPSHOT_KEYS, *extra_keys).agg(
+        _records().alias("count"), F.count_distinct("datasetkey").alias("datasets")
+    )
+
+
+def count_name_status(df: DataFrame) -> DataFrame:
+    """Per (is_hrank_old, taxonrank_old, v_scientificname): rows."""
+    return df.groupBy("is_hrank_old", "taxonrank_old", "v_scientificname").agg(_records().alias("count"))
+
+
+def summarize_by(snapshot_rows: DataFrame, keys=("class",)) -> DataFrame:
+    """Per ``keys``: summed record ``count`` and the number of snapshot rows (not distinct names)."""
+    return snapshot_rows.groupBy(*keys).agg(
+        F.sum("count").cast("long").alias("occ_count"), _records().alias("names")
+    )
+
+
+def summarize_by_class(snapshot_rows: DataFrame) -> DataFrame:
+    return summarize_by(snapshot_rows, ("class",))
+
+
+def count_name_types(parsed: DataFrame) -> DataFrame:
+    """Parser answer rows per verdict type."""
+    return parsed.groupBy("type").agg(_records().alias("n"))

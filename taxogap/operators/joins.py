@@ -45,7 +45,7 @@ def distinct_answers(parsed: DataFrame) -> DataFrame:
     return parsed.dropDuplicates()
 
 
-def attach_answers(candidates: DataFrame, answers: DataFrame, name_col: str = "v_scientificname") -> DataFrame:
+def attach_parsed_names(candidates: DataFrame, answers: DataFrame, name_col: str = "v_scientificname") -> DataFrame:
     """Pair each candidate row with every answer whose scientificName equals its name exactly.
 
     Candidates without an answer are dropped. The output holds the candidate
@@ -83,3 +83,12 @@ def mark_name_membership(
     members = names_of(right, name_col).withColumn("_member", F.lit(True))
     joined = left.join(members, left[name_col].eqNullSafe(members["_member_name"]), "left")
     return joined.select(*[left[c] for c in left.columns], F.coalesce(F.col("_member"), F.lit(False)).alias(flag))
+
+
+def attach_family_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add each family's ``total_count``; rows with a null familykey drop (inner join).
+
+    Both sides are per-family aggregates, so the join moves one row per family.
+    """
+    right = totals.withColumnRenamed("familykey", "_familykey")
+    return df.join(right, df["familykey"] == right["_familykey"], "inner").drop("_familykey")

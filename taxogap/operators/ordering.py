@@ -11,15 +11,15 @@ def ranking_order(measure: str, tie_columns) -> list[Column]:
     return [F.col(measure).desc()] + [F.col(c).asc_nulls_last() for c in tie_columns]
 
 
-def order_by_measure(df: DataFrame, measure: str, tie_columns=None) -> DataFrame:
+def order_by_count(df: DataFrame, measure: str, tie_columns=None) -> DataFrame:
     """Global sort by one measure, descending, ties broken on the other columns."""
     ties = [c for c in (tie_columns or df.columns) if c != measure]
     return df.orderBy(*ranking_order(measure, ties))
 
 
 def top_n(df: DataFrame, measure: str, n: int, tie_columns=None) -> DataFrame:
-    """First ``n`` rows in ``order_by_measure`` order (planned as a bounded top-k)."""
-    return order_by_measure(df, measure, tie_columns).limit(n)
+    """First ``n`` rows in ``order_by_count`` order (planned as a bounded top-k)."""
+    return order_by_count(df, measure, tie_columns).limit(n)
 
 
 def top_n_per_group(

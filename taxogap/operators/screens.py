@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from taxogap.criteria import (
     DEFAULT_SCREEN,
-    EXCLUDED_BASES,
     HIGHER_RANK_FLAG,
     KEEP_KINGDOMS,
     REPORT_EXCLUSION_TERMS,
     SNAPSHOT_EXCLUSION_TERMS,
     Screen,
 )
-from taxogap.functions import contains_any, has_flag, is_binomial, matches_any
+from taxogap.functions import contains_any, matches_any
+from taxogap.operators import filters as f
 from taxogap.operators.joins import normalize_rank
 
 NAME = "v_scientificname"
@@ -26,8 +26,7 @@ def kingdom_kept(kingdoms=KEEP_KINGDOMS) -> Column:
 
 def above_genus() -> Column:
     """Interpreted rank contains neither GENUS nor SPECIES (a substring test)."""
-    rank = F.col("taxonrank")
-    return ~rank.contains("GENUS") & ~rank.contains("SPECIES")
+    return f.above_genus_test()
 
 
 def excluded_name(screen: Screen = DEFAULT_SCREEN) -> Column:
@@ -37,28 +36,24 @@ def excluded_name(screen: Screen = DEFAULT_SCREEN) -> Column:
     return matches_any(NAME, screen.exclusions)
 
 
-def candidate_record_tests(screen: Screen = DEFAULT_SCREEN) -> Column:
-    """Record tests of the candidate screen that need no vocabulary lookup."""
-    cond = (
-        has_flag(screen.flag)
-        & is_binomial(NAME, screen.binomial_pattern)
-        & kingdom_kept(screen.kingdoms)
-        & ~F.col("basisofrecord").isin(list(screen.excluded_bases))
-        & ~excluded_name(screen)
-    )
-    if screen.above_genus:
-        cond = cond & above_genus()
-    return cond
-
-
 def screen_candidates(occurrences: DataFrame, vocabulary: DataFrame, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
     """Records passing every test of the candidate screen, with ``publisher_rank``.
 
     A null in any tested column fails that test. The verbatim rank must map to
     ``screen.publisher_rank`` through the vocabulary (exact spelling), or be
-    null when ``screen.publisher_rank`` is None.
+    null when ``screen.publisher_rank`` is None. The chained filters compile to
+    a single filter in the scan stage.
     """
-    records = occurrences.filter(candidate_record_tests(screen))
+    drop_names = f.drop_names_containing if screen.literal_exclusions else f.drop_names_matching
+    records = (
+        occurrences.transform(f.keep_issue, screen.flag)
+        .filter(F.col(NAME).rlike(screen.binomial_pattern))
+        .transform(f.keep_kingdoms, screen.kingdoms)
+        .transform(f.drop_basis_exact, screen.excluded_bases)
+        .transform(drop_names, screen.exclusions)
+    )
+    if screen.above_genus:
+        records = records.transform(f.keep_above_genus)
     if screen.publisher_rank is None:
         return records.filter(F.col("v_taxonrank").isNull()).withColumn(
             "publisher_rank", F.lit(None).cast("string")
@@ -80,29 +75,29 @@ def screen_report_records(
     The name contains none of ``terms`` (literal text), the kingdom is kept,
     the higher-rank flag is set and the verbatim rank is a listed spelling.
     """
-    records = occurrences.filter(~contains_any(NAME, terms) & kingdom_kept(kingdoms) & has_flag(flag))
+    records = (
+        occurrences.transform(f.drop_names_containing, terms)
+        .transform(f.keep_kingdoms, kingdoms)
+        .transform(f.keep_issue, flag)
+    )
     return normalize_rank(records, vocabulary, as_name)
 
 
-def snapshot_record_tests(
-    terms=SNAPSHOT_EXCLUSION_TERMS, kingdoms=KEEP_KINGDOMS, excluded_bases=EXCLUDED_BASES
-) -> Column:
-    """Record tests of a release snapshot, without the flag test."""
-    basis = F.col("basisofrecord")
-    no_basis = None
-    for b in excluded_bases:
-        c = ~basis.contains(b)
-        no_basis = c if no_basis is None else no_basis & c
-    return no_basis & is_binomial(NAME) & ~contains_any(NAME, terms) & kingdom_kept(kingdoms)
-
-
 def screen_snapshot_records(
     occurrences: DataFrame, vocabulary: DataFrame, require_flag: bool = True, flag: str = HIGHER_RANK_FLAG
 ) -> DataFrame:
-    """Species records of a release snapshot, with ``mapped`` = their rank concept."""
-    cond = snapshot_record_tests()
+    """Species records of a release snapshot, with ``mapped`` = their rank concept.
+
+    Fossil and material-sample bases are dropped by substring, names by the
+    nine literal terms; with ``require_flag`` only higher-rank matches stay.
+    """
+    records = (
+        occurrences.transform(f.drop_basis_containing)
+        .transform(f.keep_binomials)
+        .transform(f.drop_names_containing, SNAPSHOT_EXCLUSION_TERMS)
+        .transform(f.keep_kingdoms)
+    )
     if require_flag:
-        cond = cond & has_flag(flag)
-    records = occurrences.filter(cond)
+        records = records.transform(f.keep_issue, flag)
     ranks = vocabulary.filter(F.col("Concept") == "SPECIES")
     return normalize_rank(records, ranks, "mapped")

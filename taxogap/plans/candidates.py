@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from taxogap.criteria import ACCEPTED_NAME_TYPES, DEFAULT_SCREEN, Screen
 from taxogap.functions import name_type
 from taxogap.operators.aggregates import summarize_names
-from taxogap.operators.joins import attach_answers, distinct_answers
+from taxogap.operators.filters import keep_frequent, keep_name_types
+from taxogap.operators.joins import attach_parsed_names, distinct_answers
 from taxogap.operators.ordering import ranking_order, top_n, top_n_per_group
 from taxogap.operators.screens import screen_candidates
 from taxogap.schemas import CANDIDATE_KEYS, CANDIDATE_OUTPUT_KEYS, LEADERBOARD_COLUMNS
@@ -35,13 +36,13 @@ def candidate_names(
     """
     records = screen_candidates(occurrences, vocabulary, screen)
     summary = summarize_names(records, exact=exact)
-    summary = summary.filter(F.col("occ_count") > screen.min_records_exclusive)
+    summary = keep_frequent(summary, screen.min_records_exclusive)
     return candidate_columns(summary, EXACT_MEASURES if exact else APPROX_MEASURES)
 
 
 def accepted_answers(parsed: DataFrame, types=ACCEPTED_NAME_TYPES) -> DataFrame:
     """Distinct parser answers whose verdict is one of ``types``."""
-    return distinct_answers(parsed.filter(F.col("type").isin(list(types))))
+    return distinct_answers(keep_name_types(parsed, types))
 
 
 def wanted_names(candidates: DataFrame, parsed: DataFrame, types=ACCEPTED_NAME_TYPES) -> DataFrame:
@@ -51,13 +52,13 @@ def wanted_names(candidates: DataFrame, parsed: DataFrame, types=ACCEPTED_NAME_T
     rows, and a name in k candidate groups gives k rows per answer.
     Candidates the parser never answered are dropped.
     """
-    return attach_answers(candidates, accepted_answers(parsed, types))
+    return attach_parsed_names(candidates, accepted_answers(parsed, types))
 
 
 def wanted_names_inline_types(candidates: DataFrame, types=ACCEPTED_NAME_TYPES) -> DataFrame:
     """Candidates typed by the rule cascade of ``functions.names`` instead of a parser."""
     typed = candidates.withColumn("type", name_type("v_scientificname"))
-    return typed.filter(F.col("type").isin(list(types)))
+    return keep_name_types(typed, types)
 
 
 def leaderboard(wanted: DataFrame) -> DataFrame:

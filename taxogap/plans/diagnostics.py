@@ -9,12 +9,18 @@ from taxogap.criteria import (
     DEFAULT_SCREEN,
     HIGHER_RANK_FLAG,
     KEEP_KINGDOMS,
-    MAJOR_RANKS,
     Screen,
     distinct_in_order,
 )
 from taxogap.functions import has_flag, is_binomial, percent_of, rank_gap, rank_level
-from taxogap.operators.joins import checked_broadcast, normalize_rank
+from taxogap.operators.aggregates import (
+    count_family_gaps,
+    count_family_names,
+    count_rank_pairs,
+    family_totals,
+)
+from taxogap.operators.filters import keep_gap_over, keep_major_ranks, keep_rank_pair, keep_taxon
+from taxogap.operators.joins import attach_family_totals, checked_broadcast, normalize_rank
 from taxogap.operators.screens import above_genus, excluded_name, kingdom_kept, screen_report_records
 from taxogap.schemas import CANDIDATE_KEYS
 
@@ -25,9 +31,7 @@ def flagged_in_kept_kingdoms(occurrences: DataFrame, kingdoms=KEEP_KINGDOMS, fla
 
 def rank_pair_counts(occurrences: DataFrame) -> DataFrame:
     """Higher-rank matches per (verbatim rank, interpreted rank, kingdom): records and distinct names."""
-    return flagged_in_kept_kingdoms(occurrences).groupBy("v_taxonrank", "taxonrank", "kingdom").agg(
-        F.count(F.lit(1)).alias("count"), F.count_distinct("v_scientificname").alias("names")
-    )
+    return count_rank_pairs(flagged_in_kept_kingdoms(occurrences))
 
 
 def rank_gap_matrix(occurrences: DataFrame, vocabulary: DataFrame, gap_over: int = 2) -> DataFrame:
@@ -49,7 +53,7 @@ def rank_gap_matrix(occurrences: DataFrame, vocabulary: DataFrame, gap_over: int
         rank_level("mapped").alias("inter_map"),
         rank_gap("taxonrank", "mapped").alias("difference"),
     )
-    return report.filter(F.col("mapped").isin(list(MAJOR_RANKS)) & (F.col("difference") > gap_over))
+    return report.transform(keep_major_ranks).transform(keep_gap_over, gap_over)
 
 
 def rank_gap_report(
@@ -61,7 +65,7 @@ def rank_gap_report(
 ) -> DataFrame:
     """Records publishers call ``publisher`` but the backbone matched only at ``interpreted``."""
     matrix = rank_gap_matrix(occurrences, vocabulary, gap_over)
-    return matrix.filter((F.col("interpreted") == interpreted) & (F.col("mapped") == publisher))
+    return keep_rank_pair(matrix, interpreted, publisher)
 
 
 def rank_gap_distribution(occurrences: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -82,9 +86,6 @@ def kingdom_gap_summary(occurrences: DataFrame, flag: str = HIGHER_RANK_FLAG) ->
     )
 
 
-def family_totals(occurrences: DataFrame) -> DataFrame:
-    """Records per backbone family over all rows, the denominator of the family share."""
-    return occurrences.groupBy("familykey").agg(F.count(F.lit(1)).alias("total_count"))
 
 
 def most_common_value(df: DataFrame, column: str) -> object:
@@ -106,18 +107,13 @@ def most_common_value(df: DataFrame, column: str) -> object:
 def _family_gaps(
     occurrences: DataFrame, vocabulary: DataFrame, gap_over: int, classkey: int | None, by_class: bool
 ) -> DataFrame:
-    scoped = occurrences if classkey is None else occurrences.filter(F.col("classkey") == F.lit(classkey))
+    scoped = occurrences if classkey is None else keep_taxon(occurrences, "class", classkey)
     records = screen_report_records(scoped, vocabulary)
     records = records.filter(rank_gap("taxonrank", "publisher_rank") > gap_over)
     keys = (["classkey"] if by_class else []) + ["familykey", "order_", "family", "taxonrank", "publisher_rank"]
-    gaps = records.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_occ"),
-        F.count_distinct("v_scientificname").alias("names"),
-        F.count_distinct("datasetkey").alias("n_ds"),
-    )
+    gaps = count_family_gaps(records, keys)
     # The denominator counts every record of the family, whatever the filters.
-    totals = family_totals(occurrences).withColumnRenamed("familykey", "_familykey")
-    joined = gaps.join(totals, gaps["familykey"] == totals["_familykey"], "inner")
+    joined = attach_family_totals(gaps, family_totals(occurrences))
     out = (["classkey"] if by_class else []) + [
         "familykey",
         F.col("order_").alias("order"),
@@ -155,10 +151,8 @@ def family_gap_report_all_classes(occurrences: DataFrame, vocabulary: DataFrame,
 
 def _family_names(occurrences: DataFrame, vocabulary: DataFrame, keys) -> DataFrame:
     records = screen_report_records(occurrences, vocabulary, as_name="mapped")
-    names = records.groupBy(*keys, "v_scientificname", "mapped", "taxonrank").agg(
-        F.count(F.lit(1)).alias("n_occ"), F.count_distinct("datasetkey").alias("n_ds")
-    )
-    return names.filter((F.col("taxonrank") == "FAMILY") & (F.col("mapped") == "SPECIES"))
+    names = count_family_names(records, keys)
+    return keep_rank_pair(names, "FAMILY", "SPECIES", interpreted_col="taxonrank")
 
 
 def family_name_breakdown(occurrences: DataFrame, vocabulary: DataFrame, familykey: int | None = None) -> DataFrame:
@@ -168,7 +162,7 @@ def family_name_breakdown(occurrences: DataFrame, vocabulary: DataFrame, familyk
     """
     if familykey is None:
         familykey = most_common_value(occurrences.filter(F.col("taxonrank") == "FAMILY"), "familykey")
-    scoped = occurrences.filter(F.col("familykey") == F.lit(familykey))
+    scoped = keep_taxon(occurrences, "family", familykey)
     return _family_names(scoped, vocabulary, [])
 
 

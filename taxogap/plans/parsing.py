@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 
 from taxogap.functions import name_type
 from taxogap.functions.names import FALLBACK_TYPE, NAME_TYPE_RULES
+from taxogap.operators.aggregates import count_name_types
+from taxogap.operators.filters import keep_name_types
 from taxogap.operators.joins import distinct_answers
 from taxogap.schemas import PARSED_NAME_SCHEMA
 
@@ -37,12 +39,12 @@ def load_parsed_names(parsed: DataFrame) -> DataFrame:
 
 def informal_names(parsed: DataFrame) -> DataFrame:
     """``scientificName`` of every answer typed exactly INFORMAL; repeats stay."""
-    return parsed.filter(F.col("type") == "INFORMAL").select("scientificName")
+    return keep_name_types(parsed, ["INFORMAL"]).select("scientificName")
 
 
 def name_type_counts(parsed: DataFrame) -> DataFrame:
     """Answer rows per verdict type."""
-    return parsed.groupBy("type").agg(F.count(F.lit(1)).alias("n"))
+    return count_name_types(parsed)
 
 
 def _python_rules():

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from taxogap.criteria import HIGHER_RANK_FLAG
 from taxogap.functions import has_flag
+from taxogap.operators.aggregates import count_name_status, count_snapshot_names, summarize_by
+from taxogap.operators.filters import with_issue_flag
 from taxogap.operators.joins import mark_name_membership, rows_whose_name_is_absent
 from taxogap.operators.screens import screen_snapshot_records
 from taxogap.schemas import SNAPSHOT_KEYS, SNAPSHOT_SCHEMA
@@ -14,18 +16,13 @@ from taxogap.sources.readers import read_name_snapshot
 from taxogap.sources.writers import write_name_snapshot
 
 
-def _snapshot_measures():
-    return [F.count(F.lit(1)).alias("count"), F.count_distinct("datasetkey").alias("datasets")]
-
-
 def name_snapshot(occurrences: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """One release's unmatched species names by classification (13 keys): records and datasets.
 
     No count threshold and no test on the interpreted rank, so the snapshot
     holds every screened name that matched only at a higher rank.
     """
-    records = screen_snapshot_records(occurrences, vocabulary, require_flag=True)
-    return records.groupBy(*SNAPSHOT_KEYS).agg(*_snapshot_measures())
+    return count_snapshot_names(screen_snapshot_records(occurrences, vocabulary, require_flag=True))
 
 
 def current_name_status(occurrences: DataFrame, vocabulary: DataFrame, flag: str = HIGHER_RANK_FLAG) -> DataFrame:
@@ -35,19 +32,16 @@ def current_name_status(occurrences: DataFrame, vocabulary: DataFrame, flag: str
     flag but holds a null element. Rows with it true equal ``name_snapshot``.
     """
     records = screen_snapshot_records(occurrences, vocabulary, require_flag=False)
-    records = records.withColumn("is_hrank_new", has_flag(flag))
-    out = records.groupBy(*SNAPSHOT_KEYS, "is_hrank_new").agg(*_snapshot_measures())
+    out = count_snapshot_names(with_issue_flag(records, "is_hrank_new", flag), ["is_hrank_new"])
     return out.select(*SNAPSHOT_KEYS, "count", "datasets", "is_hrank_new")
 
 
 def previous_name_status(previous: DataFrame, flag: str = HIGHER_RANK_FLAG) -> DataFrame:
     """Each verbatim name's match status in the previous release, without screening."""
-    return (
+    return count_name_status(
         previous.select(
             has_flag(flag).alias("is_hrank_old"), F.col("taxonrank").alias("taxonrank_old"), "v_scientificname"
         )
-        .groupBy("is_hrank_old", "taxonrank_old", "v_scientificname")
-        .agg(F.count(F.lit(1)).alias("count"))
     )
 
 
@@ -80,17 +74,21 @@ def newly_unmatched_names(old_snapshot: DataFrame, new_snapshot: DataFrame) -> D
     return rows_whose_name_is_absent(new_snapshot, old_snapshot)
 
 
-def still_unmatched_marks(old_snapshot: DataFrame, new_snapshot: DataFrame) -> DataFrame:
-    """Every old snapshot row plus ``in_new``: whether its name still occurs in the new snapshot."""
+def mark_still_unmatched(old_snapshot: DataFrame, new_snapshot: DataFrame) -> DataFrame:
+    """Every old snapshot row plus ``in_new``: whether its name still occurs in the new snapshot.
+
+    A mark join: the new side is reduced to distinct names first, so no old
+    row is repeated, and ``in_new`` is never null (null names match).
+    """
     return mark_name_membership(old_snapshot, new_snapshot, "in_new")
 
 
+still_unmatched_marks = mark_still_unmatched
+
+
 def improvement_by(old_snapshot: DataFrame, new_snapshot: DataFrame, keys) -> DataFrame:
     """Improved rows per ``keys``: summed record count and number of rows (not distinct names)."""
-    improved = improved_names(old_snapshot, new_snapshot)
-    return improved.groupBy(*keys).agg(
-        F.sum("count").cast("long").alias("occ_count"), F.count(F.lit(1)).alias("names")
-    )
+    return summarize_by(improved_names(old_snapshot, new_snapshot), keys)
 
 
 def improvement_by_class(old_snapshot: DataFrame, new_snapshot: DataFrame) -> DataFrame:

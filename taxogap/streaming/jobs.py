@@ -10,7 +10,7 @@ from taxogap.criteria import DEFAULT_SCREEN, HIGHER_RANK_FLAG, Screen
 from taxogap.functions import has_flag
 from taxogap.operators.aggregates import summarize_names
 from taxogap.operators.screens import screen_candidates
-from taxogap.operators.joins import attach_answers
+from taxogap.operators.joins import attach_parsed_names
 from taxogap.plans.candidates import EXACT_MEASURES, accepted_answers, candidate_columns
 from taxogap.schemas import CANDIDATE_OUTPUT_KEYS, CANDIDATE_SCHEMA, OCCURRENCE_SCHEMA, WANTED_SCHEMA
 from taxogap.streaming.tables import CommittedTable
@@ -56,7 +56,7 @@ class WantedSink(CandidateSink):
         self.answers = answers
 
     def rows(self, updated: DataFrame) -> DataFrame:
-        return attach_answers(candidate_columns(updated, EXACT_MEASURES), self.answers)
+        return attach_parsed_names(candidate_columns(updated, EXACT_MEASURES), self.answers)
 
 
 def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool, name: str) -> StreamingQuery:

@@ -8,7 +8,6 @@ whether the group survives.
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from taxogap.criteria import DEFAULT_SCREEN
 from taxogap.functions import percent_of, rank_gap
