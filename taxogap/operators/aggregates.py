@@ -9,15 +9,18 @@ from taxogap.functions import join_keys
 from taxogap.schemas import CANDIDATE_KEYS, SNAPSHOT_KEYS
 
 
-def summarize_names(records: DataFrame, keys=CANDIDATE_KEYS, exact: bool = True, rsd: float = 0.01) -> DataFrame:
+def summarize_names(records: DataFrame, keys=CANDIDATE_KEYS, exact: bool = True, lg_config_k: int = 12) -> DataFrame:
     """Per group: ``occ_count`` records, ``n_dataset`` / ``n_publisher`` distinct keys.
 
     Exact mode also gives ``datasetkeys``, the sorted dataset keys joined by
     ';'. The distinct counts are the sizes of per-group sets, which Spark
     builds partially before the shuffle, so the plan has a single exchange and
-    no Expand; a hot group is reduced map-side to one buffer per task. The
-    approximate mode uses HyperLogLog++ sketches instead, whose size does not
-    depend on the number of keys.
+    no Expand; a hot group is reduced map-side to one buffer per task.
+
+    The approximate mode uses mergeable HLL sketches (Apache DataSketches,
+    2**lg_config_k buckets, about 1.6 % relative error at the default). They
+    stay exact lists while a group has few keys and never grow past a few
+    kilobytes, whatever a group's cardinality.
     """
     aggs = [F.count(F.lit(1)).alias("occ_count")]
     if exact:
@@ -29,8 +32,8 @@ def summarize_names(records: DataFrame, keys=CANDIDATE_KEYS, exact: bool = True,
         ]
     else:
         aggs += [
-            F.approx_count_distinct("datasetkey", rsd).cast("long").alias("n_dataset"),
-            F.approx_count_distinct("publishingorgkey", rsd).cast("long").alias("n_publisher"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("datasetkey", lg_config_k)).cast("long").alias("n_dataset"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("publishingorgkey", lg_config_k)).cast("long").alias("n_publisher"),
         ]
     return records.groupBy(*keys).agg(*aggs)
 
