@@ -68,3 +68,20 @@ def test_occurrence_release_copy_refuses_existing_date(spark, scratch):
     assert copy.count() == Tables(spark, d).occurrence().count()
     with pytest.raises(Exception):
         jobs.snapshot_occurrence_release(spark, d, "20260410", root=scratch)
+
+
+def test_dated_copy_reads_back_as_occurrences(spark, scratch):
+    from taxogap.sources import read_occurrences
+
+    d = scale_dir("sf0.001")
+    jobs.snapshot_occurrence_release(spark, d, "20260301", root=scratch)
+    copy = read_occurrences(spark, f"{scratch}/occurrence", snapshot="20260301")
+    source = Tables(spark, d).occurrence()
+    assert copy.exceptAll(source).count() == 0 and source.exceptAll(copy).count() == 0
+
+
+def test_catalog_table_source(spark):
+    from taxogap.sources import read_occurrences
+
+    Tables(spark, scale_dir("sf0.001")).occurrence().createOrReplaceTempView("occurrence_view")
+    assert read_occurrences(spark, "occurrence_view").count() == Tables(spark, scale_dir("sf0.001")).occurrence().count()
