@@ -32,19 +32,24 @@ class NameHistory:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._version: int | None = None
 
     def _latest_version(self) -> int | None:
-        try:
-            row = self.spark.read.parquet(self.root).agg(F.max("version")).first()
-        except AnalysisException:
-            return None
-        return 0 if row[0] is None else int(row[0])
+        """The highest committed version, looked up once and then tracked by this object."""
+        if self._version is None:
+            try:
+                row = self.spark.read.parquet(self.root).agg(F.max("version")).first()
+            except AnalysisException:
+                return None
+            self._version = 0 if row[0] is None else int(row[0])
+        return self._version
 
     def create(self) -> "NameHistory":
         """Create the empty history (version 0) unless it already exists."""
         if self._latest_version() is None:
             empty = self.spark.createDataFrame([], HISTORY_SCHEMA)
             empty.write.mode("errorifexists").parquet(f"{self.root}/version=0")
+            self._version = 0
         return self
 
     def read(self) -> DataFrame:
@@ -83,6 +88,7 @@ class NameHistory:
             F.when(present, F.col("_occ")).otherwise(F.col("occ_count")).alias("occ_count"),
         ).withColumn("wanted_now", F.col("last_release") == label)
         merged.write.mode("errorifexists").parquet(f"{self.root}/version={version + 1}")
+        self._version = version + 1
         return self.read()
 
 

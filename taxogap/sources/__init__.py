@@ -4,6 +4,7 @@ from taxogap.sources.readers import (
     MissingColumnsError,
     Tables,
     read_name_snapshot,
+    read_name_snapshots,
     read_occurrences,
     read_parsed_names,
     read_rank_vocabulary,
@@ -24,6 +25,7 @@ __all__ = [
     "Tables",
     "copy_release",
     "read_name_snapshot",
+    "read_name_snapshots",
     "read_occurrences",
     "read_parsed_names",
     "read_rank_vocabulary",

@@ -127,6 +127,16 @@ def read_name_snapshot(spark: SparkSession, root: str, date: str) -> DataFrame:
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{root.rstrip('/')}/snapshot={date}")
 
 
+def read_name_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Every dated snapshot under ``root``, with its date in a ``snapshot`` column.
+
+    The dates are folder partitions, so a filter on ``snapshot`` reads only
+    the folders it names.
+    """
+    schema = T.StructType(list(SNAPSHOT_SCHEMA.fields) + [T.StructField("snapshot", T.StringType(), True)])
+    return spark.read.schema(schema).parquet(root)
+
+
 def read_report(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t") -> DataFrame:
     """Read a headed report back by its header, casting each column to ``schema``.
 

@@ -85,3 +85,17 @@ def test_catalog_table_source(spark):
 
     Tables(spark, scale_dir("sf0.001")).occurrence().createOrReplaceTempView("occurrence_view")
     assert read_occurrences(spark, "occurrence_view").count() == Tables(spark, scale_dir("sf0.001")).occurrence().count()
+
+
+def test_all_snapshots_prune_by_date(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from taxogap.sources import read_name_snapshots
+
+    d = scale_dir("sf0.001")
+    jobs.name_snapshot_write(spark, d, release_date="20260101", root=scratch)
+    jobs.name_snapshot_write(spark, d, release_date="20260201", root=scratch)
+    both = read_name_snapshots(spark, scratch)
+    one = both.filter(F.col("snapshot") == "20260201")
+    assert one.count() * 2 == both.count()
+    assert "PartitionFilters: [isnotnull(snapshot" in one._jdf.queryExecution().executedPlan().toString()
