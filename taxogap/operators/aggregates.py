@@ -9,20 +9,31 @@ from taxogap.functions import join_keys
 from taxogap.schemas import CANDIDATE_KEYS, SNAPSHOT_KEYS
 
 
-def summarize_names(records: DataFrame, keys=CANDIDATE_KEYS, exact: bool = True, lg_config_k: int = 12) -> DataFrame:
+def summarize_names(
+    records: DataFrame, keys=CANDIDATE_KEYS, exact: bool = True, lg_config_k: int = 12, two_level: bool = True
+) -> DataFrame:
     """Per group: ``occ_count`` records, ``n_dataset`` / ``n_publisher`` distinct keys.
 
     Exact mode also gives ``datasetkeys``, the sorted dataset keys joined by
-    ';'. The distinct counts are the sizes of per-group sets, which Spark
-    builds partially before the shuffle, so the plan has a single exchange and
-    no Expand; a hot group is reduced map-side to one buffer per task.
+    ';'. By default records are first counted per group, dataset and
+    publisher in a code-generated hash aggregation that combines map-side, so
+    a hot group shrinks to one row per dataset and publisher before any set
+    is built; the per-group sets are then collected from those few rows.
+    ``two_level=False`` builds the sets directly from the records in one
+    exchange (the form a streaming aggregation needs).
 
     The approximate mode uses mergeable HLL sketches (Apache DataSketches,
     2**lg_config_k buckets, about 1.6 % relative error at the default). They
     stay exact lists while a group has few keys and never grow past a few
     kilobytes, whatever a group's cardinality.
     """
-    aggs = [F.count(F.lit(1)).alias("occ_count")]
+    if two_level:
+        rows = records.groupBy(*keys, "datasetkey", "publishingorgkey").agg(F.count(F.lit(1)).alias("_n"))
+        occ_count = F.sum("_n").cast("long").alias("occ_count")
+    else:
+        rows = records
+        occ_count = F.count(F.lit(1)).alias("occ_count")
+    aggs = [occ_count]
     if exact:
         datasets = F.collect_set("datasetkey")
         aggs += [
@@ -35,7 +46,7 @@ def summarize_names(records: DataFrame, keys=CANDIDATE_KEYS, exact: bool = True,
             F.hll_sketch_estimate(F.hll_sketch_agg("datasetkey", lg_config_k)).cast("long").alias("n_dataset"),
             F.hll_sketch_estimate(F.hll_sketch_agg("publishingorgkey", lg_config_k)).cast("long").alias("n_publisher"),
         ]
-    return records.groupBy(*keys).agg(*aggs)
+    return rows.groupBy(*keys).agg(*aggs)
 
 
 def count_records(df: DataFrame, keys, name: str = "count") -> DataFrame:

@@ -45,15 +45,17 @@ def screen_candidates(occurrences: DataFrame, vocabulary: DataFrame, screen: Scr
     a single filter in the scan stage.
     """
     drop_names = f.drop_names_containing if screen.literal_exclusions else f.drop_names_matching
+    # Cheap tests first: the merged filter evaluates its conditions in this
+    # order and stops at the first failure, so the two regular expressions
+    # only see records that passed everything else.
     records = (
-        occurrences.transform(f.keep_issue, screen.flag)
-        .filter(F.col(NAME).rlike(screen.binomial_pattern))
-        .transform(f.keep_kingdoms, screen.kingdoms)
+        occurrences.transform(f.keep_kingdoms, screen.kingdoms)
         .transform(f.drop_basis_exact, screen.excluded_bases)
-        .transform(drop_names, screen.exclusions)
+        .transform(f.keep_issue, screen.flag)
     )
     if screen.above_genus:
         records = records.transform(f.keep_above_genus)
+    records = records.filter(F.col(NAME).rlike(screen.binomial_pattern)).transform(drop_names, screen.exclusions)
     if screen.publisher_rank is None:
         return records.filter(F.col("v_taxonrank").isNull()).withColumn(
             "publisher_rank", F.lit(None).cast("string")

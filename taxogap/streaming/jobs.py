@@ -32,7 +32,7 @@ def candidate_stream(stream: DataFrame, vocabulary: DataFrame, screen: Screen =
     side). Groups are keyed by the full classification and never expire: no
     watermark is set, so a record arriving however late still counts.
     """
-    return summarize_names(screen_candidates(stream, vocabulary, screen))
+    return summarize_names(screen_candidates(stream, vocabulary, screen), two_level=False)
 
 
 class CandidateSink:

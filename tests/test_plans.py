@@ -26,8 +26,8 @@ def test_candidate_plan(spark):
     assert "In(kingdom, [Animalia,Fungi,Plantae])" in text
     assert "Not(In(basisofrecord, [FOSSIL_SPECIMEN,MATERIAL_SAMPLE]))" in text
     assert "PythonUDF" not in text and "EvalPython" not in text
-    # One shuffle for the aggregation (plus the broadcast of the vocabulary).
-    assert len(re.findall(r"Arguments: hashpartitioning\(", text)) == 1
+    # Two small shuffles: counts per group, dataset and publisher, then per group.
+    assert len(re.findall(r"Arguments: hashpartitioning\(", text)) == 2
     assert "Expand" not in text
 
 
