@@ -60,7 +60,8 @@ def screen_candidates(occurrences: DataFrame, vocabulary: DataFrame, screen: Scr
         return records.filter(F.col("v_taxonrank").isNull()).withColumn(
             "publisher_rank", F.lit(None).cast("string")
         )
-    ranks = vocabulary.filter(F.col("Concept") == screen.publisher_rank)
+    # Filtering the vocabulary before the join keeps the broadcast side to the wanted spellings.
+    ranks = f.keep_publisher_rank(vocabulary, screen.publisher_rank, column="Concept")
     return normalize_rank(records, ranks, "publisher_rank")
 
 
@@ -101,5 +102,5 @@ def screen_snapshot_records(
     )
     if require_flag:
         records = records.transform(f.keep_issue, flag)
-    ranks = vocabulary.filter(F.col("Concept") == "SPECIES")
+    ranks = f.keep_publisher_rank(vocabulary, "SPECIES", column="Concept")
     return normalize_rank(records, ranks, "mapped")

@@ -44,9 +44,9 @@ def write_report_csv(df: DataFrame, path: str, order=None) -> None:
     _single_file(df, order).write.mode("overwrite").options(**write_options(",", True)).csv(path)
 
 
-def write_report_parts(df: DataFrame, path: str) -> None:
-    """Write ``df`` as parallel tab-separated parts without header, replacing ``path``."""
-    df.write.mode("overwrite").options(**write_options("\t", False)).csv(path)
+def write_report_parts(df: DataFrame, path: str, header: bool = False) -> None:
+    """Write ``df`` as parallel tab-separated parts (no header by default), replacing ``path``."""
+    df.write.mode("overwrite").options(**write_options("\t", header)).csv(path)
 
 
 def snapshot_path(root: str, date: str) -> str:
