@@ -71,9 +71,14 @@ def family_totals(occurrences: DataFrame) -> DataFrame:
 
 
 def count_family_gaps(df: DataFrame, keys=("familykey", "order_", "family", "taxonrank", "publisher_rank")):
-    """Per family and rank pair: records, distinct names and distinct datasets."""
-    return df.groupBy(*keys).agg(
-        _records().alias("n_occ"),
+    """Per family and rank pair: records, distinct names and distinct datasets.
+
+    Records are first counted per group, name and dataset (combined map-side),
+    so the two distinct counts expand those few rows, not every record.
+    """
+    fine = df.groupBy(*keys, "v_scientificname", "datasetkey").agg(_records().alias("_n"))
+    return fine.groupBy(*keys).agg(
+        F.sum("_n").cast("long").alias("n_occ"),
         F.count_distinct("v_scientificname").alias("names"),
         F.count_distinct("datasetkey").alias("n_ds"),
     )
