@@ -11,7 +11,7 @@ from taxogap.operators.aggregates import count_name_status, count_snapshot_names
 from taxogap.operators.filters import with_issue_flag
 from taxogap.operators.joins import mark_name_membership, rows_whose_name_is_absent
 from taxogap.operators.screens import screen_snapshot_records
-from taxogap.schemas import SNAPSHOT_KEYS, SNAPSHOT_SCHEMA
+from taxogap.schemas import CANDIDATE_COLUMNS, SNAPSHOT_KEYS, SNAPSHOT_SCHEMA
 from taxogap.sources.readers import read_name_snapshot
 from taxogap.sources.writers import write_name_snapshot
 
@@ -123,3 +123,37 @@ def release_comparison(
     old = write_and_read_snapshot(spark, name_snapshot(previous, vocabulary), root, previous_date)
     new = write_and_read_snapshot(spark, name_snapshot(current, vocabulary), root, current_date)
     return improvement_by_class(old, new)
+
+
+def wanted_name_changes(previous_wanted: DataFrame, current_wanted: DataFrame) -> DataFrame:
+    """Wanted names added, dropped or kept between two releases, compared by exact name.
+
+    Each side is reduced to one row per name (its records summed over its
+    wanted rows, counted once per candidate group) before a full outer join,
+    so the join moves one row per name. ``status`` is ``added`` (wanted only
+    now), ``dropped`` (wanted only before) or ``kept``.
+    """
+
+    def per_name(wanted: DataFrame, prefix: str) -> DataFrame:
+        groups = wanted.select(*[c for c in wanted.columns if c in CANDIDATE_COLUMNS]).dropDuplicates()
+        return groups.groupBy("v_scientificname").agg(
+            F.sum("occ_count").cast("long").alias(f"{prefix}_occ_count"),
+            F.count(F.lit(1)).alias(f"{prefix}_groups"),
+        )
+
+    old = per_name(previous_wanted, "previous").withColumnRenamed("v_scientificname", "_old_name")
+    new = per_name(current_wanted, "current")
+    joined = old.join(new, old["_old_name"] == new["v_scientificname"], "full_outer")
+    status = (
+        F.when(F.col("_old_name").isNull(), F.lit("added"))
+        .when(F.col("v_scientificname").isNull(), F.lit("dropped"))
+        .otherwise(F.lit("kept"))
+    )
+    return joined.select(
+        F.coalesce(F.col("v_scientificname"), F.col("_old_name")).alias("v_scientificname"),
+        status.alias("status"),
+        F.coalesce(F.col("previous_occ_count"), F.lit(0).cast("long")).alias("previous_occ_count"),
+        F.coalesce(F.col("current_occ_count"), F.lit(0).cast("long")).alias("current_occ_count"),
+        F.coalesce(F.col("previous_groups"), F.lit(0).cast("long")).alias("previous_groups"),
+        F.coalesce(F.col("current_groups"), F.lit(0).cast("long")).alias("current_groups"),
+    )
