@@ -29,10 +29,13 @@ def report_order(df: DataFrame, measure: str = "occ_count"):
 def name_request_list(spark: SparkSession, candidates: DataFrame, path: str):
     """Write the distinct candidate names as a plain request list and read it back.
 
-    Returns ``(names, rejected)``: the names read back from the file, and the
-    names left out for holding a line break.
+    Names holding a line break cannot be one request line; they are listed
+    as JSON lines (which escape the breaks) in ``<path>_rejected``. Returns
+    ``(names, rejected)``: the names read back from the request file, and the
+    rejected names.
     """
     _, rejected = write_name_requests(candidates, path)
+    rejected.repartition(1).write.mode("overwrite").json(f"{path.rstrip('/')}_rejected")
     names = spark.read.text(path).select(F.col("value").alias("v_scientificname"))
     return names, rejected
 

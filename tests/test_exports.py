@@ -97,3 +97,12 @@ def test_leaderboard_schema(spark):
     df = jobs.top_wanted_csv(spark, scale_dir("sf0.001"))
     assert df.dtypes == [(f.name, f.dataType.simpleString()) for f in LEADERBOARD_SCHEMA.fields]
     assert df.filter(F.col("occ_count") <= 10).count() == 0
+
+
+def test_request_list_reports_rejected_names(spark, scratch):
+    # Candidate names made up for the test; one holds a line break.
+    names = spark.createDataFrame([("Abies alba",), ("Abies\nalba",), ("Picea abies",)], "v_scientificname string")
+    written, rejected = exports.name_request_list(spark, names, f"{scratch}/req")
+    assert sorted(r[0] for r in written.collect()) == ["Abies alba", "Picea abies"]
+    listed = spark.read.json(f"{scratch}/req_rejected").collect()
+    assert [r["v_scientificname"] for r in listed] == ["Abies\nalba"]
