@@ -22,26 +22,27 @@ class MissingColumnsError(ValueError):
 
 
 def _declared(spark: SparkSession, path: str, schema: T.StructType, required, fmt: str = "parquet") -> DataFrame:
-    """Read ``path`` with ``schema``, failing when a required column is missing.
+    """Read ``path`` as ``schema``, failing when a required column is missing.
 
-    Only the file footers are read for the check. Optional columns that are
-    absent read as nulls; a column stored with another type is cast to the
-    declared one.
+    The files are listed once; the stored schema comes from their footers.
+    Declared columns are selected in declared order and cast where the stored
+    type differs; optional columns that are absent read as nulls; other
+    stored columns are pruned.
     """
-    found = spark.read.format(fmt).load(path).schema
-    present = {f.name: f.dataType for f in found.fields}
+    df = spark.read.format(fmt).load(path)
+    present = {f.name: f.dataType for f in df.schema.fields}
     missing = [c for c in required if c not in present]
     if missing:
         raise MissingColumnsError(f"{path} lacks required columns: {', '.join(missing)}")
-    if all(present.get(f.name) == f.dataType for f in schema.fields):
-        return spark.read.format(fmt).schema(schema).load(path)
-    df = spark.read.format(fmt).load(path)
-    return df.select(
-        *[
-            (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    cols = []
+    for f in schema.fields:
+        if f.name not in present:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        elif present[f.name] == f.dataType:
+            cols.append(F.col(f"`{f.name}`"))
+        else:
+            cols.append(F.col(f"`{f.name}`").cast(f.dataType).alias(f.name))
+    return df.select(*cols)
 
 
 def read_occurrences(spark: SparkSession, source: str, snapshot: str | None = None) -> DataFrame:
