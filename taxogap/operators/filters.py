@@ -54,12 +54,12 @@ def drop_basis_containing(df: DataFrame, values=EXCLUDED_BASES) -> DataFrame:
 
 def drop_names_matching(df: DataFrame, patterns) -> DataFrame:
     """Drop names matching any regular expression; an empty list drops nothing."""
-    return df.filter(~matches_any(NAME, patterns)) if tuple(patterns) else df.filter(F.col(NAME).isNotNull())
+    return df.filter(~matches_any(NAME, patterns)) if tuple(patterns) else df
 
 
 def drop_names_containing(df: DataFrame, terms) -> DataFrame:
-    """Drop names containing any literal, case-sensitive term."""
-    return df.filter(~contains_any(NAME, terms)) if tuple(terms) else df.filter(F.col(NAME).isNotNull())
+    """Drop names containing any literal, case-sensitive term; an empty list drops nothing."""
+    return df.filter(~contains_any(NAME, terms)) if tuple(terms) else df
 
 
 def keep_publisher_rank(df: DataFrame, rank: str = "SPECIES", column: str = "publisher_rank") -> DataFrame:

@@ -293,3 +293,12 @@ def test_spelling_variants_chain_through_forms_and_canonical_names(spark):
         "Abie\u0301s": ("Abie\u0301s", 2),
         "Picea abies": ("Picea abies", 1),
     }
+
+
+def test_empty_exclusion_list_drops_nothing(spark):
+    from taxogap.operators.filters import drop_names_containing, drop_names_matching
+
+    o = occ(spark, [{"v_scientificname": n} for n in ["Abies alba", None, "Unknown x"]])
+    assert drop_names_matching(o, []).count() == 3
+    assert drop_names_containing(o, ()).count() == 3
+    assert drop_names_matching(o, ["Unknown"]).count() == 1
