@@ -49,11 +49,6 @@ def summarize_names(
     return rows.groupBy(*keys).agg(*aggs)
 
 
-def count_records(df: DataFrame, keys, name: str = "count") -> DataFrame:
-    """Rows per group, null keys forming their own groups."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def _records() -> F.Column:
     return F.count(F.lit(1))
 

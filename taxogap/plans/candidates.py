@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from taxogap.criteria import ACCEPTED_NAME_TYPES, DEFAULT_SCREEN, Screen
 from taxogap.functions import name_type
 from taxogap.operators.aggregates import summarize_names
-from taxogap.operators.filters import keep_frequent, keep_name_types
+from taxogap.operators.filters import drop_null_names, keep_frequent, keep_name_types, report_layout
 from taxogap.operators.joins import attach_parsed_names, distinct_answers
 from taxogap.operators.ordering import ranking_order, top_n, top_n_per_group
 from taxogap.operators.screens import screen_candidates
@@ -52,7 +52,7 @@ def wanted_names(candidates: DataFrame, parsed: DataFrame, types=ACCEPTED_NAME_T
     rows, and a name in k candidate groups gives k rows per answer.
     Candidates the parser never answered are dropped.
     """
-    return attach_parsed_names(candidates, accepted_answers(parsed, types))
+    return drop_null_names(attach_parsed_names(candidates, accepted_answers(parsed, types)))
 
 
 def wanted_names_inline_types(candidates: DataFrame, types=ACCEPTED_NAME_TYPES) -> DataFrame:
@@ -62,7 +62,8 @@ def wanted_names_inline_types(candidates: DataFrame, types=ACCEPTED_NAME_TYPES)
 
 
 def leaderboard(wanted: DataFrame) -> DataFrame:
-    return wanted.select(*LEADERBOARD_COLUMNS)
+    """The seven leaderboard columns of wanted rows."""
+    return report_layout(wanted, LEADERBOARD_COLUMNS)
 
 
 def top_wanted_names(wanted: DataFrame, n: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from taxogap.criteria import HIGHER_RANK_FLAG
 from taxogap.functions import has_flag
-from taxogap.operators.aggregates import count_name_status, count_snapshot_names, summarize_by
+from taxogap.operators.aggregates import count_name_status, count_snapshot_names, summarize_by, summarize_by_class
 from taxogap.operators.filters import with_issue_flag
 from taxogap.operators.joins import mark_name_membership, rows_whose_name_is_absent
 from taxogap.operators.screens import screen_snapshot_records
@@ -92,7 +92,8 @@ def improvement_by(old_snapshot: DataFrame, new_snapshot: DataFrame, keys) -> Da
 
 
 def improvement_by_class(old_snapshot: DataFrame, new_snapshot: DataFrame) -> DataFrame:
-    return improvement_by(old_snapshot, new_snapshot, ["class"])
+    """Per class: records and rows of the old snapshot whose names left the unmatched list."""
+    return summarize_by_class(improved_names(old_snapshot, new_snapshot))
 
 
 def improvement_by_family(old_snapshot: DataFrame, new_snapshot: DataFrame) -> DataFrame:

@@ -101,13 +101,6 @@ class CommittedTable:
             return None
         return self.spark.read.parquet(*paths)
 
-    def read_latest_batch(self) -> DataFrame | None:
-        """The rows of the last committed batch (for jobs that publish whole results)."""
-        committed = self.committed_paths()
-        if not committed:
-            return None
-        return self.spark.read.parquet(committed[-1][1]).drop(BATCH_COL)
-
     def read_latest_per_key(self, keys=None) -> DataFrame | None:
         """For every key (null equal to null), the rows of the last batch that updated it."""
         keys = list(keys or self.keys)

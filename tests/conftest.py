@@ -73,10 +73,6 @@ def spark_rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def duck_rows(con, sql):
-    return con.sql(sql).fetchall()
-
-
 def assert_same_rows(spark_df, con, sql, columns=None):
     """The Spark result equals the SQL result as a multiset of rows, columns in order."""
     got = spark_rows(spark_df)
