@@ -23,51 +23,79 @@ class CommittedTable:
     committed is skipped, so every batch counts once. Nothing is deleted or
     overwritten.
 
-    Every ``compact_every`` batches the latest row set of every key is written
-    as a new base folder, so a reader touches one base and at most
-    ``compact_every`` later batch folders however long the stream has run.
+    Every ``compact_every`` batches the latest rows of every key are written
+    as a new base and noted in ``<root>/_bases``. Commit records are
+    partitioned by epoch (``batch_id // compact_every``), so a reader reads
+    the base log, then only the commit records of the epochs since the
+    latest base, and at most ``compact_every`` batch folders besides the
+    base, however long the stream has run.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys=None, compact_every: int = 20):
         self.spark = spark
         self.root = root.rstrip("/")
         self.commit_path = f"{self.root}/_commits"
+        self.base_path = f"{self.root}/_bases"
         self.keys = list(keys) if keys else None
-        self.compact_every = compact_every
-        self._known: set[int] | None = None
+        self.compact_every = max(1, compact_every)
+        self._known: set[int] = set()
+        self._known_epochs: set[int] = set()
 
-    def commits(self) -> DataFrame:
+    def _epoch(self, batch_id: int) -> int:
+        return batch_id // self.compact_every
+
+    def _read_log(self, path: str, partitioned: bool) -> DataFrame:
+        schema = COMMIT_SCHEMA + (", epoch int" if partitioned else "")
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
+            return self.spark.read.schema(schema).parquet(path)
         except AnalysisException:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+            return self.spark.createDataFrame([], schema)
+
+    def commits(self, from_epoch: int | None = None) -> DataFrame:
+        """Commit records, optionally only those of ``from_epoch`` onwards (partition-pruned)."""
+        log = self._read_log(self.commit_path, partitioned=True)
+        if from_epoch is not None:
+            log = log.filter(F.col("epoch") >= from_epoch)
+        return log.drop("epoch")
+
+    def latest_base(self) -> tuple[int, str] | None:
+        """(batch id, folder) of the newest base, from the small base log."""
+        rows = (
+            self._read_log(self.base_path, partitioned=False)
+            .orderBy(F.col("batch_id").desc(), F.col("path").asc())
+            .limit(1)
+            .collect()
+        )
+        return (rows[0]["batch_id"], rows[0]["path"]) if rows else None
 
     def committed_paths(self) -> list[tuple[int, str]]:
         """(batch id, folder) to read: the latest base, then every later batch, in order.
 
-        Only commit records, one small row per batch, reach the driver.
+        Only commit records reach the driver: those of the epochs since the
+        latest base, at most ``compact_every`` of them plus replays.
         """
-        commits = self.commits()
-        base = commits.filter(F.col("kind") == "base").agg(F.max("batch_id").alias("b")).first()["b"]
-        rows = commits.groupBy("batch_id", "kind").agg(F.min("path").alias("path"))
+        base = self.latest_base()
         if base is None:
-            rows = rows.filter(F.col("kind") == "batch")
+            log = self.commits()
+            paths = []
         else:
-            rows = rows.filter(
-                ((F.col("kind") == "base") & (F.col("batch_id") == base))
-                | ((F.col("kind") == "batch") & (F.col("batch_id") > base))
-            )
-        return sorted((r["batch_id"], r["path"]) for r in rows.collect())
+            log = self.commits(self._epoch(base[0])).filter(F.col("batch_id") > base[0])
+            paths = [base]
+        rows = log.filter(F.col("kind") == "batch").groupBy("batch_id").agg(F.min("path").alias("path")).collect()
+        return paths + sorted((r["batch_id"], r["path"]) for r in rows)
 
     def is_committed(self, batch_id: int) -> bool:
         """Whether ``batch_id`` has a commit record.
 
-        The commit log is read once per table object and then kept up to date
-        by ``commit``, so a running stream does not re-read it every batch.
+        The records of the batch's epoch are read once per table object and
+        then kept up to date by ``commit``, so a running stream does not
+        re-read the log every batch.
         """
-        if self._known is None:
-            batches = self.commits().filter(F.col("kind") == "batch").select("batch_id").distinct()
-            self._known = {r["batch_id"] for r in batches.collect()}
+        epoch = self._epoch(batch_id)
+        if epoch not in self._known_epochs:
+            log = self.commits(epoch).filter(F.col("kind") == "batch").select("batch_id").distinct()
+            self._known |= {r["batch_id"] for r in log.collect()}
+            self._known_epochs.add(epoch)
         return batch_id in self._known
 
     def write_data(self, df: DataFrame, batch_id: int, kind: str = "batch") -> str:
@@ -77,9 +105,12 @@ class CommittedTable:
 
     def commit(self, batch_id: int, folder: str, kind: str = "batch") -> None:
         record = self.spark.createDataFrame([(batch_id, folder, kind)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(self.commit_path)
-        if kind == "batch" and self._known is not None:
-            self._known.add(batch_id)
+        if kind == "base":
+            record.coalesce(1).write.mode("append").parquet(self.base_path)
+            return
+        epoch_path = f"{self.commit_path}/epoch={self._epoch(batch_id)}"
+        record.coalesce(1).write.mode("append").parquet(epoch_path)
+        self._known.add(batch_id)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         if self.is_committed(batch_id):

@@ -63,8 +63,7 @@ def test_candidate_stream_survives_restarts(spark, scratch):
     occ = Tables(spark, scale_dir("sf0.001")).occurrence()
     want = cand.candidate_names(occ, vocab)
     assert normalise_rows(spark_rows(got)) == normalise_rows(spark_rows(want))
-    kinds = [r["kind"] for r in table.commits().collect()]
-    assert "base" in kinds
+    assert table.latest_base() is not None
     read_set = table.committed_paths()
     assert "/base/" in read_set[0][1] and all("/batch/" in p for _, p in read_set[1:])
 
@@ -81,3 +80,19 @@ def test_flagged_daily_stream(spark, scratch):
         F.count_if(F.array_contains("issue", "TAXON_MATCH_HIGHERRANK")).alias("flagged"),
     )
     assert normalise_rows(spark_rows(got)) == normalise_rows(spark_rows(want))
+
+
+def test_committed_table_reads_only_recent_epochs(spark, scratch):
+    # Batches of made-up keyed rows written straight to the table.
+    table = CommittedTable(spark, f"{scratch}/t", ["k"], compact_every=3)
+    for batch in range(8):
+        rows = spark.createDataFrame([(batch % 2, batch)], "k int, v int")
+        table.write_batch(rows, batch)
+    table.write_batch(spark.createDataFrame([(0, 99)], "k int, v int"), 7)  # a replay is skipped
+    paths = table.committed_paths()
+    assert paths[0][0] == 5 and "/base/" in paths[0][1]
+    assert [b for b, _ in paths[1:]] == [6, 7]
+    got = sorted(tuple(r) for r in table.read_latest_per_key().collect())
+    assert got == [(0, 6), (1, 7)]
+    fresh = CommittedTable(spark, f"{scratch}/t", ["k"], compact_every=3)
+    assert fresh.is_committed(7) and not fresh.is_committed(8)
