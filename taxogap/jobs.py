@@ -72,12 +72,12 @@ def wanted_names_inline_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return cand.wanted_names_inline_types(cand.candidate_names(t.occurrence(), t.rank_vocabulary()))
 
 
-def top_wanted_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cand.top_wanted_names(wanted_names(spark, data_dir))
+def top_wanted_names(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return cand.top_wanted_names(wanted_names(spark, data_dir), n)
 
 
-def top_wanted_by_kingdom(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cand.top_wanted_by_kingdom(wanted_names(spark, data_dir))
+def top_wanted_by_kingdom(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return cand.top_wanted_by_kingdom(wanted_names(spark, data_dir), n)
 
 
 def candidates_missing_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,9 +99,9 @@ def dataset_gap_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return cand.dataset_gap_leaderboard(t.occurrence(), t.rank_vocabulary())
 
 
-def approx_top_unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_top_unmatched_names(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     t = _tables(spark, data_dir)
-    return cand.top_unmatched_names(t.occurrence(), t.rank_vocabulary(), n=100)
+    return cand.top_unmatched_names(t.occurrence(), t.rank_vocabulary(), n=n)
 
 
 # --- name types and parser answers ----------------------------------------------------------
@@ -131,14 +131,16 @@ def parse_names_batched(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- diagnostic reports ---------------------------------------------------------------------
 
 
-def rank_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_gap_report(
+    spark: SparkSession, data_dir: str, gap_over: int = 2, interpreted: str = "KINGDOM", publisher: str = "SPECIES"
+) -> DataFrame:
     t = _tables(spark, data_dir)
-    return diag.rank_gap_report(t.occurrence(), t.rank_vocabulary())
+    return diag.rank_gap_report(t.occurrence(), t.rank_vocabulary(), gap_over, interpreted, publisher)
 
 
-def rank_gap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_gap_matrix(spark: SparkSession, data_dir: str, gap_over: int = 2) -> DataFrame:
     t = _tables(spark, data_dir)
-    return diag.rank_gap_matrix(t.occurrence(), t.rank_vocabulary())
+    return diag.rank_gap_matrix(t.occurrence(), t.rank_vocabulary(), gap_over)
 
 
 def rank_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,19 +160,23 @@ def family_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return diag.family_totals(_tables(spark, data_dir).occurrence())
 
 
-def family_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def family_gap_report(
+    spark: SparkSession, data_dir: str, classkey: int | None = None, gap_over: int = 1
+) -> DataFrame:
+    """Family gap report for one class (default: the class on most records)."""
     t = _tables(spark, data_dir)
-    return diag.family_gap_report(t.occurrence(), t.rank_vocabulary())
+    return diag.family_gap_report(t.occurrence(), t.rank_vocabulary(), classkey, gap_over)
 
 
-def family_gap_report_all_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def family_gap_report_all_classes(spark: SparkSession, data_dir: str, gap_over: int = 1) -> DataFrame:
     t = _tables(spark, data_dir)
-    return diag.family_gap_report_all_classes(t.occurrence(), t.rank_vocabulary())
+    return diag.family_gap_report_all_classes(t.occurrence(), t.rank_vocabulary(), gap_over)
 
 
-def family_name_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def family_name_breakdown(spark: SparkSession, data_dir: str, familykey: int | None = None) -> DataFrame:
+    """Names stuck at family level in one family (default: the family with most FAMILY matches)."""
     t = _tables(spark, data_dir)
-    return diag.family_name_breakdown(t.occurrence(), t.rank_vocabulary())
+    return diag.family_name_breakdown(t.occurrence(), t.rank_vocabulary(), familykey)
 
 
 def family_name_breakdown_all(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -302,3 +302,19 @@ def test_empty_exclusion_list_drops_nothing(spark):
     assert drop_names_matching(o, []).count() == 3
     assert drop_names_containing(o, ()).count() == 3
     assert drop_names_matching(o, ["Unknown"]).count() == 1
+
+
+def test_job_parameters(spark):
+    from taxogap import jobs
+    from tests.conftest import scale_dir
+
+    d = scale_dir("sf0.01")
+    assert jobs.top_wanted_names(spark, d, n=3).count() == 3
+    assert jobs.approx_top_unmatched_names(spark, d, n=5).count() == 5
+    wide = jobs.rank_gap_matrix(spark, d, gap_over=0).count()
+    assert wide >= jobs.rank_gap_matrix(spark, d).count()
+    everything = jobs.family_gap_report_all_classes(spark, d).collect()
+    classkey = everything[0]["classkey"]
+    one = jobs.family_gap_report(spark, d, classkey=classkey).collect()
+    in_class = {r["familykey"] for r in everything if r["classkey"] == classkey}
+    assert one and {r["familykey"] for r in one} == in_class
