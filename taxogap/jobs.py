@@ -38,68 +38,82 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def candidate_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plausible species names used often but matched only above genus, per full classification."""
     t = _tables(spark, data_dir)
     return cand.candidate_names(t.occurrence(), t.rank_vocabulary())
 
 
 def candidate_names_previous(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate names of the previous backbone release."""
     t = _tables(spark, data_dir)
     return cand.candidate_names(t.occurrence_previous(), t.rank_vocabulary())
 
 
 def candidate_names_literal_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate names with the exclusion list matched as literal text."""
     t = _tables(spark, data_dir)
     return cand.candidate_names(t.occurrence(), t.rank_vocabulary(), DEFAULT_SCREEN.with_(literal_exclusions=True))
 
 
 def unranked_candidate_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate names whose publisher left the verbatim rank empty."""
     t = _tables(spark, data_dir)
     return cand.candidate_names(t.occurrence(), t.rank_vocabulary(), DEFAULT_SCREEN.with_(publisher_rank=None))
 
 
 def approx_candidate_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate names with dataset and publisher counts estimated by HLL sketches."""
     t = _tables(spark, data_dir)
     return cand.candidate_names(t.occurrence(), t.rank_vocabulary(), exact=False)
 
 
 def wanted_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates whose parser verdict is SCIENTIFIC or INFORMAL, with the parser's fields."""
     t = _tables(spark, data_dir)
     return cand.wanted_names(cand.candidate_names(t.occurrence(), t.rank_vocabulary()), t.parsed_name())
 
 
 def wanted_names_inline_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wanted names typed by the rule cascade instead of a parser table."""
     t = _tables(spark, data_dir)
     return cand.wanted_names_inline_types(cand.candidate_names(t.occurrence(), t.rank_vocabulary()))
 
 
 def top_wanted_names(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The seven-column leaderboard of the n wanted names with most records."""
     return cand.top_wanted_names(wanted_names(spark, data_dir), n)
 
 
 def top_wanted_by_kingdom(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Each kingdom's own top-n wanted names, ranked."""
     return cand.top_wanted_by_kingdom(wanted_names(spark, data_dir), n)
 
 
 def candidates_missing_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate names the parser never answered."""
     t = _tables(spark, data_dir)
     return cand.candidates_missing_parse(cand.candidate_names(t.occurrence(), t.rank_vocabulary()), t.parsed_name())
 
 
 def names_in_several_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate names split over more than one classification group."""
     return cand.names_in_several_groups(candidate_names(spark, data_dir))
 
 
 def publisher_gap_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishers ranked by records carrying candidate names."""
     t = _tables(spark, data_dir)
     return cand.publisher_gap_leaderboard(t.occurrence(), t.rank_vocabulary())
 
 
 def dataset_gap_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Datasets ranked by records carrying candidate names."""
     t = _tables(spark, data_dir)
     return cand.dataset_gap_leaderboard(t.occurrence(), t.rank_vocabulary())
 
 
 def approx_top_unmatched_names(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """The n most frequent screened names, with record counts and ranks."""
     t = _tables(spark, data_dir)
     return cand.top_unmatched_names(t.occurrence(), t.rank_vocabulary(), n=n)
 
@@ -108,18 +122,22 @@ def approx_top_unmatched_names(spark: SparkSession, data_dir: str, n: int = 100)
 
 
 def classify_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct verbatim name typed by the rule cascade."""
     return parsing.classify_names(_tables(spark, data_dir).occurrence())
 
 
 def load_parsed_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parser answers with repeated identical rows kept once."""
     return parsing.load_parsed_names(_tables(spark, data_dir).parsed_name())
 
 
 def informal_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names the parser judged INFORMAL, for manual review."""
     return parsing.informal_names(_tables(spark, data_dir).parsed_name())
 
 
 def name_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parser answers per verdict type."""
     return parsing.name_type_counts(_tables(spark, data_dir).parsed_name())
 
 
@@ -134,29 +152,35 @@ def parse_names_batched(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_gap_report(
     spark: SparkSession, data_dir: str, gap_over: int = 2, interpreted: str = "KINGDOM", publisher: str = "SPECIES"
 ) -> DataFrame:
+    """Species records matched only at kingdom level, per kingdom and rank spelling."""
     t = _tables(spark, data_dir)
     return diag.rank_gap_report(t.occurrence(), t.rank_vocabulary(), gap_over, interpreted, publisher)
 
 
 def rank_gap_matrix(spark: SparkSession, data_dir: str, gap_over: int = 2) -> DataFrame:
+    """Backbone and publisher rank pairs whose match fell more than gap_over levels short."""
     t = _tables(spark, data_dir)
     return diag.rank_gap_matrix(t.occurrence(), t.rank_vocabulary(), gap_over)
 
 
 def rank_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Higher-rank matches per verbatim rank, interpreted rank and kingdom."""
     return diag.rank_pair_counts(_tables(spark, data_dir).occurrence())
 
 
 def rank_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Higher-rank matches per kingdom and number of levels short."""
     t = _tables(spark, data_dir)
     return diag.rank_gap_distribution(t.occurrence(), t.rank_vocabulary())
 
 
 def kingdom_gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, higher-rank matches and their names per interpreted kingdom."""
     return diag.kingdom_gap_summary(_tables(spark, data_dir).occurrence())
 
 
 def family_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All records per backbone family (the family share's denominator)."""
     return diag.family_totals(_tables(spark, data_dir).occurrence())
 
 
@@ -169,6 +193,7 @@ def family_gap_report(
 
 
 def family_gap_report_all_classes(spark: SparkSession, data_dir: str, gap_over: int = 1) -> DataFrame:
+    """The family gap report for every class at once."""
     t = _tables(spark, data_dir)
     return diag.family_gap_report_all_classes(t.occurrence(), t.rank_vocabulary(), gap_over)
 
@@ -180,25 +205,30 @@ def family_name_breakdown(spark: SparkSession, data_dir: str, familykey: int | N
 
 
 def family_name_breakdown_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Species names stuck at family level, for every family."""
     t = _tables(spark, data_dir)
     return diag.family_name_breakdown_all(t.occurrence(), t.rank_vocabulary())
 
 
 def rank_spelling_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every verbatim rank spelling with its records and vocabulary status."""
     t = _tables(spark, data_dir)
     return diag.rank_spelling_coverage(t.occurrence(), t.rank_vocabulary())
 
 
 def dataset_unmapped_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dataset, the rank spellings the vocabulary cannot normalise."""
     t = _tables(spark, data_dir)
     return diag.dataset_unmapped_spellings(t.occurrence(), t.rank_vocabulary())
 
 
 def blacklist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and names each exclusion term removes."""
     return diag.blacklist_hits(_tables(spark, data_dir).occurrence())
 
 
 def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records left after each successive test of the candidate screen."""
     t = _tables(spark, data_dir)
     return diag.filter_funnel(t.occurrence(), t.rank_vocabulary())
 
@@ -207,11 +237,13 @@ def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current release's unmatched species names by classification."""
     t = _tables(spark, data_dir)
     return rel.name_snapshot(t.occurrence(), t.rank_vocabulary())
 
 
 def previous_name_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The previous release's unmatched species names by classification."""
     t = _tables(spark, data_dir)
     return rel.name_snapshot(t.occurrence_previous(), t.rank_vocabulary())
 
@@ -232,15 +264,18 @@ def name_snapshot_write(
 
 
 def current_name_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screened species names by classification and higher-rank flag."""
     t = _tables(spark, data_dir)
     return rel.current_name_status(t.occurrence(), t.rank_vocabulary())
 
 
 def previous_name_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each verbatim name's match status in the previous release."""
     return rel.previous_name_status(_tables(spark, data_dir).occurrence_previous())
 
 
 def name_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each verbatim name's record and flag counts in both releases."""
     t = _tables(spark, data_dir)
     return rel.name_status_changes(t.occurrence_previous(), t.occurrence())
 
@@ -252,22 +287,27 @@ def _both_snapshots(spark: SparkSession, data_dir: str):
 
 
 def improved_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Previous unmatched-name rows whose name is no longer unmatched."""
     return rel.improved_names(*_both_snapshots(spark, data_dir))
 
 
 def still_unmatched_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Previous unmatched-name rows marked with whether the name is still unmatched."""
     return rel.still_unmatched_marks(*_both_snapshots(spark, data_dir))
 
 
 def newly_unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current unmatched-name rows whose name was not unmatched before."""
     return rel.newly_unmatched_names(*_both_snapshots(spark, data_dir))
 
 
 def improvement_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the new release fixed, per class."""
     return rel.improvement_by_class(*_both_snapshots(spark, data_dir))
 
 
 def improvement_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the new release fixed, per backbone family."""
     return rel.improvement_by_family(*_both_snapshots(spark, data_dir))
 
 
@@ -340,10 +380,12 @@ def report_round_trip(spark: SparkSession, data_dir: str, root: str | None = Non
 
 
 def wanted_report_parts(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the wanted names as headerless TSV parts and read them back."""
     return exports.wanted_report_parts(spark, wanted_names(spark, data_dir), path or run_folder(spark, "parts"))
 
 
 def top_wanted_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Publish the top-ten leaderboard as one headed CSV file and read it back."""
     return exports.top_wanted_csv(spark, wanted_names(spark, data_dir), path or run_folder(spark, "top-csv"))
 
 
@@ -351,15 +393,18 @@ def top_wanted_csv(spark: SparkSession, data_dir: str, path: str | None = None)
 
 
 def sampled_flag_rate(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Each kingdom's higher-rank share in a seeded 1 % Bernoulli sample."""
     return est.sampled_flag_rate(_tables(spark, data_dir).occurrence(), seed)
 
 
 def spelling_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verbatim spellings grouped into variants of one name."""
     t = _tables(spark, data_dir)
     return variants.spelling_variant_groups(t.occurrence(), t.parsed_name())
 
 
 def name_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted parser verdict for every verbatim name, learned from parser answers."""
     t = _tables(spark, data_dir)
     return classifier.name_type_classifier(t.occurrence(), t.parsed_name())
 
@@ -370,11 +415,13 @@ def load_rank_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_gap_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries ranked by records carrying candidate names."""
     t = _tables(spark, data_dir)
     return cand.country_gap_leaderboard(t.occurrence(), t.rank_vocabulary())
 
 
 def flag_rate_by_event_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Higher-rank share per kingdom and event year."""
     return diag.flag_rate_by_event_year(_tables(spark, data_dir).occurrence())
 
 
