@@ -48,11 +48,18 @@ def accepted_answers(parsed: DataFrame, types=ACCEPTED_NAME_TYPES) -> DataFrame:
 def wanted_names(candidates: DataFrame, parsed: DataFrame, types=ACCEPTED_NAME_TYPES) -> DataFrame:
     """Candidates whose parser verdict is accepted, with the parser's fields attached.
 
-    Names are compared exactly. A name with two accepted answers gives two
-    rows, and a name in k candidate groups gives k rows per answer.
+    Names are compared exactly. A name with two distinct accepted answers
+    gives two rows, and a name in k candidate groups gives k rows per answer.
     Candidates the parser never answered are dropped.
+
+    Candidate rows are distinct, so pairing them with every accepted answer
+    and then dropping repeated pairs equals pairing them with the distinct
+    answers. Done in that order, the answer table (which grows with the data)
+    is only filtered and probed against the candidates; the deduplication
+    shuffles the few paired rows instead of every answer.
     """
-    return drop_null_names(attach_parsed_names(candidates, accepted_answers(parsed, types)))
+    pairs = attach_parsed_names(candidates, keep_name_types(parsed, types))
+    return drop_null_names(pairs).dropDuplicates()
 
 
 def wanted_names_inline_types(candidates: DataFrame, types=ACCEPTED_NAME_TYPES) -> DataFrame:
