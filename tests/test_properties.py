@@ -115,3 +115,17 @@ def test_candidate_screen_matches_brute_force(spark, records):
     assert sorted(tuple(r) for r in got.collect()) == brute_force(records, 1)
     assert set(CANDIDATE_KEYS) >= {"v_family", "taxonrank", "kingdom"}
     assert got.filter(F.col("occ_count") <= 1).count() == 0
+
+
+def test_salted_top_k_with_a_hot_group(spark):
+    from taxogap.operators.ordering import ranking_order, top_n_per_group
+
+    # Made-up scores: group "hot" holds almost every row, with ties.
+    rows = [("hot", f"n{i:05d}", (i * 7919) % 1000) for i in range(20000)] + [("cold", "a", 5), ("cold", "b", 9)]
+    df = spark.createDataFrame(rows, "g string, name string, score long").repartition(16)
+    got = top_n_per_group(df, ["g"], ranking_order("score", ["name"]), 5).orderBy("g", "rank").collect()
+    want = []
+    for g in ("cold", "hot"):
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:5]
+        want += [(g, name, score, i + 1) for i, (_, name, score) in enumerate(members)]
+    assert [(r["g"], r["name"], r["score"], r["rank"]) for r in got] == want
