@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -62,7 +64,8 @@ class WantedSink(CandidateSink):
 def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool, name: str) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.queryName(name).start()
+    # A unique name per run, so several jobs can be active in one session.
+    return writer.queryName(f"{name}-{uuid.uuid4().hex[:8]}").start()
 
 
 def start_candidate_job(
