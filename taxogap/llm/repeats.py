@@ -4,11 +4,11 @@ A string's bucket is named by a number that is made from the numbers of its part
 of its bytes, of 4 bytes from those of 2 at the later offset, and so on. That gives buckets of whole contexts without
 comparing strings, and every length reuses what was worked out for the shorter ones.
 
-1. ``bucket_entries``: each task names the 20-byte buckets at all positions and keeps the least of every 50-byte
-   window. Equal windows keep the same position, so about a sixteenth of the positions stands for all windows.
-2. ``refine``: entries of equal buckets meet. Where 80 bytes around the position agree, all but the least document
+1. ``anchor_entries``: each task names the 12-byte buckets at all positions and keeps the least of every 50-byte
+   window. Equal windows keep the same position, so about a twentieth of the positions stands for all windows.
+2. ``refine``: entries of equal buckets meet. Where all that a window can reach around the position agrees, all but the least document
    repeat them; where only the near side agrees, the border of the repeat is looked at byte by byte in step 3.
-3. ``border_windows``: the 50-byte windows at such borders are named one by one and grouped.
+3. ``border_entries``, ``repeated_windows``: the 50-byte windows at such borders are named one by one and meet.
 
 Matches never cross documents. Null texts are empty. Rows with the same ``doc_id`` are documents of equal rank and
 remove nothing from each other; a null ``doc_id`` ranks after all others. Further columns pass through.
@@ -23,12 +23,13 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from taxogap.llm.arrays import text_bytes, text_slices
 from taxogap.settings import run_folder
 
 WINDOW = 50
-GRAM = 20
+GRAM = 12
 SIDE = WINDOW - GRAM  # bytes that a window can reach beyond its gram on one side
 NEAR = SIDE // 2  # a window reaches at least this far on one side
 #: Entries that one task refines at once; more text makes more buckets.
@@ -41,6 +42,7 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 SECOND = np.uint64(0xC2B2AE3D27D4EB4F)
 
 ENTRY = np.dtype([("gram", "<u8"), ("around", "<u4"), ("left", "<u2"), ("right", "<u2"), ("doc", "<i8"), ("tag", "<u2"), ("at", "<i4")])
+WINDOW_ENTRY = np.dtype([("window", "<u8"), ("doc", "<i8"), ("tag", "<u2"), ("at", "<i4")])
 
 
 def joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -67,7 +69,7 @@ class Buckets:
         found, done = None, 0
         for power in range(4, -1, -1):
             while size - done >= 1 << power:
-                part = self.levels[power][positions + done]
+                part = self.levels[power][slice(done, done + positions.stop) if isinstance(positions, slice) else positions + done]
                 found = part if found is None else joined(found, part)
                 done += 1 << power
         return found
@@ -87,7 +89,7 @@ def anchors(buckets: Buckets, starts: np.ndarray, total: int) -> np.ndarray:
     grams = total - GRAM + 1
     if total < WINDOW:
         return np.zeros(0, np.int64)
-    order = joined(buckets.levels[4][:grams], buckets.levels[2][16 : 16 + grams]) | np.uint64(1)
+    order = buckets.at(np.s_[:grams], GRAM) | np.uint64(1)
     least = sliding(order, SIDE + 1, np.minimum)
     for start in starts[1:-1]:  # windows across the border of two texts do not count
         least[max(0, start - WINDOW + 1) : start] = 0
@@ -120,7 +122,7 @@ def describe(raw: np.ndarray, starts: np.ndarray, docs: np.ndarray, tags: np.nda
 def pack(entries: np.ndarray) -> bytes:
     """Entries column by column, numbers byte by byte and places as steps, so that what is alike stands together."""
     planes = []
-    for name in ENTRY.names:
+    for name in entries.dtype.names:
         column = entries[name]
         if name in ("doc", "at"):
             column = np.diff(column, prepend=column.dtype.type(0))
@@ -128,15 +130,15 @@ def pack(entries: np.ndarray) -> bytes:
     return zstandard.compress(b"".join(planes), 1)
 
 
-def unpack(data: bytes) -> np.ndarray:
+def unpack(data: bytes, kind: np.dtype) -> np.ndarray:
     plain = np.frombuffer(zstandard.decompress(data), np.uint8)
-    entries = np.zeros(len(plain) // ENTRY.itemsize, ENTRY)
+    entries = np.zeros(len(plain) // kind.itemsize, kind)
     at = 0
-    for name in ENTRY.names:
-        kind = ENTRY[name]
-        planes = plain[at : at + kind.itemsize * len(entries)].reshape(kind.itemsize, len(entries))
-        column = np.ascontiguousarray(planes.T).view(kind).reshape(-1)
-        entries[name] = np.cumsum(column, dtype=kind) if name in ("doc", "at") else column
+    for name in kind.names:
+        width = kind[name].itemsize
+        planes = plain[at : at + width * len(entries)].reshape(width, len(entries))
+        column = np.ascontiguousarray(planes.T).view(kind[name]).reshape(-1)
+        entries[name] = np.cumsum(column, dtype=kind[name]) if name in ("doc", "at") else column
         at += planes.size
     return entries
 
@@ -148,96 +150,146 @@ def whole_contexts(entries: np.ndarray) -> np.ndarray:
 
 
 def split_repeats(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Entries that are the first with their context, and those that repeat it in a later document."""
-    context = whole_contexts(entries)
-    order = np.lexsort((entries["doc"], context))
-    entries, context = entries[order], context[order]
-    new = np.append(True, context[1:] != context[:-1]) if len(context) else np.zeros(0, bool)
-    least = entries["doc"][np.flatnonzero(new)[np.cumsum(new) - 1]] if len(context) else entries["doc"]
-    again = entries["doc"] > least
+    """Entries that are the first with their window or context, and those that repeat it in a later document."""
+    if not len(entries):
+        return entries, entries
+    name = entries["window"] if "window" in entries.dtype.names else whole_contexts(entries)
+    order = np.lexsort((entries["doc"], name))
+    entries, name = entries[order], name[order]
+    new = np.append(True, name[1:] != name[:-1])
+    again = entries["doc"] > entries["doc"][np.flatnonzero(new)[np.cumsum(new) - 1]]
     return entries[~again], entries[again]
 
 
-def bucket_entries(docs: DataFrame, buckets: int) -> DataFrame:
-    """Packed entries of all documents by bucket; repeats inside a task's text are settled at once (bucket below 0)."""
+def deal(parts: list[np.ndarray], buckets: int):
+    """Packed entries by bucket. What repeats inside one task's text is settled at once and goes to a bucket below 0."""
+    for sign, some in zip((1, -1), split_repeats(np.concatenate(parts))):
+        bucket = (some[some.dtype.names[0]] % np.uint64(buckets)).astype(np.int64) + 1
+        order = np.lexsort((some["at"], some["doc"], bucket))
+        some, bucket = some[order], bucket[order]
+        cuts = np.flatnonzero(np.diff(bucket)) + 1
+        groups = [pack(g) for g in np.split(some, cuts) if len(g)]
+        numbers = sign * bucket[np.append(0, cuts)] if len(some) else bucket
+        yield pa.RecordBatch.from_arrays([pa.array(numbers.astype(np.int32)), pa.array(groups, pa.binary())], ["bucket", "entries"])
 
-    def send(parts: list[np.ndarray]):
-        entries = np.concatenate(parts)
-        first, again = split_repeats(entries)
-        for sign, some in ((1, first), (-1, again)):
-            bucket = (some["gram"] % np.uint64(buckets)).astype(np.int64)
-            order = np.lexsort((some["at"], some["doc"], bucket))
-            some, bucket = some[order], bucket[order]
-            cuts = np.flatnonzero(np.diff(bucket)) + 1
-            groups = [g for g in np.split(some, cuts) if len(g)]
-            numbers = [sign * (int(g["gram"][0] % np.uint64(buckets)) + 1) for g in groups]
-            yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array([pack(g) for g in groups], pa.binary())], ["bucket", "entries"])
+
+def text_entries(docs: DataFrame, buckets: int, describe_batch) -> DataFrame:
+    """Deal out the entries that ``describe_batch`` makes of the texts, a bounded amount of text at a time."""
 
     def run(batches):
         parts, read = [], 0
-        for batch in text_slices(batches, limit=1 << 20):
-            raw, starts = text_bytes(batch.column("text"))
-            ids = batch.column("doc_id").fill_null(LAST_ID).to_numpy()
-            parts.append(describe(raw, starts, ids, batch.column("tag").to_numpy().astype(np.uint16)))
-            read += len(raw)
-            if read > SEND_BYTES:
-                yield from send(parts)
-                parts, read = [], 0
+        for batch in batches:
+            for texts in text_slices([with_texts(batch)], limit=1 << 20):
+                raw, starts = text_bytes(texts.column("text"))
+                parts.append(describe_batch(texts, raw, starts))
+                read += len(raw)
+                if read > SEND_BYTES:
+                    yield from deal(parts, buckets)
+                    parts, read = [], 0
         if parts:
-            yield from send(parts)
+            yield from deal(parts, buckets)
 
-    return docs.select("doc_id", "tag", "text").mapInArrow(run, "bucket int, entries binary")
+    return docs.mapInArrow(run, "bucket int, entries binary")
 
 
-def refine(packed_entries: DataFrame) -> DataFrame:
-    """Where documents repeat an earlier one: ``sure`` for all 80 bytes around a gram, else the border is open."""
+def with_texts(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Unpack the ``packed`` texts of a batch, if it has any."""
+    if "packed" not in batch.schema.names:
+        return batch
+    texts = pa.array([None if t is None else zstandard.decompress(t) for t in batch.column("packed").to_pylist()], pa.large_binary())
+    return pa.RecordBatch.from_arrays([texts if n == "packed" else batch.column(n) for n in batch.schema.names], ["text" if n == "packed" else n for n in batch.schema.names])
 
-    def run(table: pa.Table) -> pa.Table:
-        entries = np.concatenate([unpack(e.as_py()) for e in table.column("entries")])
-        if table.column("bucket")[0].as_py() < 0:
-            return rows(entries, True)
-        first, again = split_repeats(entries)
-        open_border = np.zeros(len(first), bool)
-        for side in ("left", "right"):
-            near = joined(first["gram"], first[side].astype(np.uint64))
-            order = np.lexsort((first["doc"], near))
-            same = (near[order][1:] == near[order][:-1]) & (first[side][order][1:] > 0)
-            open_border[order[1:][same]] = True
-            open_border[order[:-1][same]] = True
-        return pa.concat_tables([rows(again, True), rows(first[open_border], False)])
 
-    def rows(entries: np.ndarray, sure: bool) -> pa.Table:
-        return pa.table({"doc": entries["doc"], "tag": entries["tag"].astype(np.int32), "at": entries["at"], "sure": np.full(len(entries), sure)})
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """Compress each ``text`` for the way to another task; the column is ``packed`` then."""
+    kept = [f for f in docs.schema.fields if f.name != "text"]
 
-    return packed_entries.groupBy("bucket").applyInArrow(run, "doc long, tag int, at int, sure boolean")
+    def run(batches):
+        press = zstandard.ZstdCompressor(level=3)
+        for batch in text_slices(batches):
+            texts = [None if t is None else press.compress(t.encode("utf-8", "surrogatepass")) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in kept] + [pa.array(texts, pa.binary())], [f.name for f in kept] + ["packed"])
 
+    return docs.mapInArrow(run, T.StructType([*kept, T.StructField("packed", T.BinaryType())]))
 
-def border_windows(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The windows around open borders that an earlier document holds too: doc, tag, at (the window's start)."""
 
-    def run(batches):
-        for batch in text_slices(batches, limit=1 << 20):
-            raw, starts = text_bytes(batch.column("text"))
-            grams = batch.column("places")
-            row = np.repeat(np.arange(len(batch)), np.diff(grams.offsets.to_numpy()))
-            at = grams.flatten().to_numpy()[:, None] - np.arange(SIDE + 1)[None, :]
-            sizes = np.diff(starts)[row][:, None]
-            row = np.broadcast_to(row[:, None], at.shape)[good := (at >= 0) & (at + WINDOW <= sizes)]
-            row, at = np.unique(np.stack([row, at[good]]), axis=1) if good.any() else (row, at[good])
-            window = Buckets(raw).at(starts[row] + at, WINDOW)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(window.view(np.int64)), batch.column("doc").take(pa.array(row)), batch.column("tag").take(pa.array(row)), pa.array(at.astype(np.int32))],
-                ["window", "doc", "tag", "at"],
-            )
-
-    borders = places.where("not sure").groupBy("doc", "tag").agg(F.collect_list("at").alias("places"))
-    windows = docs.join(borders, ["doc", "tag"]).select("doc", "tag", "text", "places").mapInArrow(run, "window long, doc long, tag int, at int")
-    first = windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    return windows.join(first, "window").where("doc > first").select("doc", "tag", "at")
+def anchor_entries(docs: DataFrame, buckets: int) -> DataFrame:
+    """Entries for the anchors of all documents."""
+
+    def run(batch: pa.RecordBatch, raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return describe(raw, starts, batch.column("doc").to_numpy(), batch.column("tag").to_numpy().astype(np.uint16))
+
+    return text_entries(docs.select("doc", "tag", "text"), buckets, run)
+
+
+def refine(dealt: DataFrame) -> DataFrame:
+    """Where documents repeat an earlier one (``side`` 0), or may do so left (1) or right (2) of a gram."""
+
+    def run(table: pa.Table) -> pa.Table:
+        entries = np.concatenate([unpack(e.as_py(), ENTRY) for e in table.column("entries")])
+        if table.column("bucket")[0].as_py() < 0:
+            return rows(entries, 0)
+        first, again = split_repeats(entries)
+        side = np.zeros(len(first), np.int8)
+        for bit, name in ((1, "left"), (2, "right")):
+            near = joined(first["gram"], first[name].astype(np.uint64))
+            order = np.argsort(near)
+            same = np.flatnonzero((near[order][1:] == near[order][:-1]) & (first[name][order][1:] > 0))
+            side[order[same]] |= bit
+            side[order[same + 1]] |= bit
+        return pa.concat_tables([rows(again, 0), rows(first[side > 0], side[side > 0])])
+
+    def rows(entries: np.ndarray, side) -> pa.Table:
+        return pa.table({"doc": entries["doc"], "tag": entries["tag"].astype(np.int32), "at": entries["at"], "side": np.broadcast_to(np.int8(side), len(entries)).copy()})
+
+    return dealt.groupBy("bucket").applyInArrow(run, "doc long, tag int, at int, side byte")
+
+
+def border_entries(docs: DataFrame, places: DataFrame, buckets: int) -> DataFrame:
+    """Entries for the windows around open borders, without those that are known to repeat an earlier document."""
+
+    def run(batch: pa.RecordBatch, raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        found = batch.column("places")
+        row = np.repeat(np.arange(len(batch)), np.diff(found.offsets.to_numpy()))
+        at, side = (found.flatten().field(n).to_numpy() for n in ("at", "side"))
+        size = np.diff(starts)
+        keys = []
+        for bit, reach in ((1, np.arange(NEAR, SIDE + 1)), (2, np.arange(SIDE - NEAR + 1))):
+            of_side = (side & bit) > 0
+            begin = at[of_side][:, None].astype(np.int64) - reach[None, :]
+            of_row = np.broadcast_to(row[of_side][:, None], begin.shape)
+            good = (begin >= 0) & (begin + WINDOW <= size[of_row])
+            keys.append(starts[of_row[good]] + begin[good])
+        begin = np.unique(np.concatenate(keys))
+        known = np.zeros(len(raw) + 1, np.int32)  # how many known repeats begin before a byte and end after a window from there
+        sure = side == 0
+        np.add.at(known, starts[row[sure]] + np.maximum(at[sure] - SIDE, 0), 1)
+        np.add.at(known, starts[row[sure]] + np.maximum(np.minimum(at[sure] + 1, size[row[sure]] - WINDOW + 1), 0), -1)
+        begin = begin[np.cumsum(known)[begin] <= 0]
+        row = np.searchsorted(starts, begin, side="right") - 1
+        entries = np.zeros(len(begin), WINDOW_ENTRY)
+        entries["window"] = Buckets(raw).at(begin, WINDOW)
+        entries["doc"], entries["tag"] = batch.column("doc").to_numpy()[row], batch.column("tag").to_numpy()[row]
+        entries["at"] = begin - starts[row]
+        return entries
+
+    borders = places.groupBy("doc", "tag").agg(F.collect_list(F.struct("at", "side")).alias("places"), F.max("side").alias("open")).where("open > 0")
+    return text_entries(docs.join(borders.drop("open"), ["doc", "tag"]).select("doc", "tag", "packed", "places"), buckets, run)
+
+
+def repeated_windows(dealt: DataFrame) -> DataFrame:
+    """Windows that an earlier document holds too: doc, tag, at (the window's start)."""
+
+    def run(table: pa.Table) -> pa.Table:
+        entries = np.concatenate([unpack(e.as_py(), WINDOW_ENTRY) for e in table.column("entries")])
+        again = entries if table.column("bucket")[0].as_py() < 0 else split_repeats(entries)[1]
+        return pa.table({"doc": again["doc"], "tag": again["tag"].astype(np.int32), "at": again["at"]})
+
+    return dealt.groupBy("bucket").applyInArrow(run, "doc long, tag int, at int")
 
 
 def find_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Documents with ``removed``, the byte ranges that an earlier document holds too, as flat start and end pairs.
+    """Documents with ``spans``, the byte ranges that an earlier document holds too, and their ``packed`` text.
 
     ``docs`` has a ``doc_id`` and a ``text``; they are read several times and should be a stored table.
     """
@@ -245,14 +297,16 @@ def find_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
         {"doc": F.coalesce("doc_id", F.lit(int(LAST_ID))), "tag": F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).bitwiseAND(65535).cast("int")}
     )
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(8, -(-size // (WINDOW - GRAM + 2) * 2 // BUCKET_ENTRIES))
+    buckets = max(8, -(-size * 2 // (SIDE + 2) // BUCKET_ENTRIES))
     stored = run_folder(spark, "repeats")
-    refine(bucket_entries(keyed, buckets)).write.parquet(stored)
+    refine(anchor_entries(keyed, buckets)).write.parquet(stored)
     places = spark.read.parquet(stored)
-    sure = places.where("sure").select("doc", "tag", F.greatest(F.col("at") - SIDE, F.lit(0)).alias("start"), (F.col("at") + WINDOW).alias("end"))
-    exact = border_windows(keyed, places).select("doc", "tag", F.col("at").alias("start"), (F.col("at") + WINDOW).alias("end"))
+    lean = packed_texts(keyed)
+    sure = places.where("side = 0").select("doc", "tag", F.greatest(F.col("at") - SIDE, F.lit(0)).alias("start"), (F.col("at") + WINDOW).alias("end"))
+    exact = repeated_windows(border_entries(lean.select("doc", "tag", "packed"), places, buckets))
+    exact = exact.select("doc", "tag", F.col("at").alias("start"), (F.col("at") + WINDOW).alias("end"))
     spans = sure.unionByName(exact).groupBy("doc", "tag").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    return keyed.join(spans, ["doc", "tag"], "left").drop("doc", "tag")
+    return lean.join(spans, ["doc", "tag"], "left").drop("doc", "tag")
 
 
 def cut_repeats(found: DataFrame, characters: bool = False) -> DataFrame:
@@ -260,13 +314,13 @@ def cut_repeats(found: DataFrame, characters: bool = False) -> DataFrame:
 
     With ``characters`` only whole characters go, so that ``kept`` stays valid text.
     """
-    rest = [f for f in found.schema.fields if f.name not in ("spans", "text", "kept", "n_bytes", "n_removed", "n_spans")]
+    rest = [f for f in found.schema.fields if f.name not in ("spans", "packed", "kept", "n_bytes", "n_removed", "n_spans")]
 
     def run(batches):
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, "packed", limit=1 << 20):
             kept, numbers = [], []
-            for text, spans in zip(batch.column("text").cast(pa.binary()), batch.column("spans")):
-                data = text.as_py() or b""
+            for text, spans in zip(batch.column("packed"), batch.column("spans")):
+                data = zstandard.decompress(text.as_py()) if text.is_valid else b""
                 parts, done, removed, runs = [], 0, 0, 0
                 merged: list[list[int]] = []
                 for span in spans.as_py() or ():
