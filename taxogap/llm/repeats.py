@@ -23,9 +23,8 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from taxogap.llm.arrays import text_bytes, text_slices
+from taxogap.llm.arrays import packed_texts, text_bytes, text_slices, with_texts
 from taxogap.settings import run_folder
 
 WINDOW = 50
@@ -192,27 +191,6 @@ def text_entries(docs: DataFrame, buckets: int, describe_batch) -> DataFrame:
     return docs.mapInArrow(run, "bucket int, entries binary")
 
 
-def with_texts(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Unpack the ``packed`` texts of a batch, if it has any."""
-    if "packed" not in batch.schema.names:
-        return batch
-    texts = pa.array([None if t is None else zstandard.decompress(t) for t in batch.column("packed").to_pylist()], pa.large_binary())
-    return pa.RecordBatch.from_arrays([texts if n == "packed" else batch.column(n) for n in batch.schema.names], ["text" if n == "packed" else n for n in batch.schema.names])
-
-
-def packed_texts(docs: DataFrame) -> DataFrame:
-    """Compress each ``text`` for the way to another task; the column is ``packed`` then."""
-    kept = [f for f in docs.schema.fields if f.name != "text"]
-
-    def run(batches):
-        press = zstandard.ZstdCompressor(level=3)
-        for batch in text_slices(batches):
-            texts = [None if t is None else press.compress(t.encode("utf-8", "surrogatepass")) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in kept] + [pa.array(texts, pa.binary())], [f.name for f in kept] + ["packed"])
-
-    return docs.mapInArrow(run, T.StructType([*kept, T.StructField("packed", T.BinaryType())]))
-
-
 def anchor_entries(docs: DataFrame, buckets: int) -> DataFrame:
     """Entries for the anchors of all documents."""
 
