@@ -247,7 +247,7 @@ def group_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return (
         rows.select("doc_id", "doc", "tag").join(known, ["doc", "tag"], "left")
         .select("doc_id", F.nullif(F.coalesce("group_id", "doc"), F.lit(int(LAST_ID))).alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
-    )
+    )
 
 
 def keep_first_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:

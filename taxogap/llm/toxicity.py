@@ -103,7 +103,7 @@ def compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY, min_match=STEM, window_log=14, hash_log=12, chain_log=12, search_log=4,
         write_content_size=False, write_checksum=False, write_dict_id=False,
-    )
+    )
     words = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     words.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=words, compression_params=settings)
@@ -142,15 +142,13 @@ def train(texts: list[bytes], labels: np.ndarray) -> Model | None:
 
 def training_rows(docs: DataFrame, labels: DataFrame) -> tuple[list[bytes], np.ndarray]:
     """Texts of a bounded number of labelled documents of each kind, drawn by a hash of their ids."""
-    marked = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic_"))
-    rows = docs.select("doc_id", "text").join(marked, "doc_id").where("text is not null").withColumn("draw_", F.xxhash64("doc_id", F.lit(7)))
-    length = F.sum(F.length("text")).over(Window.orderBy("draw_", "text").rowsBetween(Window.unboundedPreceding, 0)).alias("length_")
-    found = []
-    for kind in (1, 0):
-        drawn = rows.where(F.col("toxic_") == kind).orderBy("draw_", "text").limit(TRAINING_TEXTS)
-        found += drawn.select("text", "toxic_", "draw_", length).where(F.col("length_") <= TRAINING_CHARACTERS).select("text", "toxic_", "draw_").collect()
-    found.sort(key=lambda r: (r["draw_"], r["text"]))
-    return [plain(r["text"]) for r in found], np.array([r["toxic_"] for r in found], float)
+    marked = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic_")).withColumn("draw_", F.xxhash64("doc_id", F.lit(7)))
+    by_draw = [marked.where(F.col("toxic_") == kind).orderBy("draw_", "doc_id").limit(TRAINING_TEXTS) for kind in (1, 0)]
+    drawn = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(by_draw[0].union(by_draw[1])), "doc_id")
+    before = F.sum(F.length("text")).over(Window.partitionBy("toxic_").orderBy("draw_", "text").rowsBetween(Window.unboundedPreceding, 0))
+    rows = drawn.withColumn("length_", before).where(F.col("length_") <= TRAINING_CHARACTERS).select("text", "toxic_", "draw_").collect()
+    rows.sort(key=lambda r: (r["draw_"], r["text"]))
+    return [plain(r["text"]) for r in rows], np.array([r["toxic_"] for r in rows], float)
 
 
 def score_toxicity(docs: DataFrame, model: Model | None, column: str = "score") -> DataFrame:
@@ -175,6 +173,6 @@ def held_out() -> Column:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents with a model learned from the labelled ones that are not held out."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    model = train(*training_rows(docs.where(~held_out()), spark.read.parquet(f"{data_dir}/labels.parquet")))
+    model = train(*training_rows(docs, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out())))
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
