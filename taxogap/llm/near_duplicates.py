@@ -6,8 +6,9 @@ documents agree in a coordinate with the probability of their weighted Jaccard s
 is a few darts per coordinate, however many shingles it has.
 
 Documents with equal sets of shingles are one copy class and go on as one. Classes that share a band of coordinates
-are compared, first with one hub of the band; then, where a band still spans several groups, across those groups, so
-that no band of many like documents needs all pairs. Signatures settle clear cases; near the limit the shingles
+are compared, first with two hubs of the band: the class that shares most bands with others, as the text that all
+others were made from does, and one drawn by a hash. Where a band still spans several groups, those outside its largest
+group are compared with the others, so that no band of many like documents needs all pairs. Signatures settle clear cases; near the limit the shingles
 themselves are compared. Groups are the connected components of the links.
 
 Null texts and texts without words are like no other document. Texts of fewer than five words are one shingle.
@@ -209,8 +210,11 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     classes = stored(signed.groupBy("copy").agg(F.first("bands").alias("bands"), F.first("sketch").alias("sketch"), F.min(F.struct("doc", "tag")).alias("at")), "classes")
     sketches = classes.select("copy", "sketch")
     members = classes.select("copy", F.explode("bands").alias("band"))
-    hubs = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min_by("copy", F.xxhash64("copy", "band")).alias("hub")).where("n > 1")
-    shared = stored(members.join(hubs, "band"), "bands")
+    crowds = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stored(members.join(crowds, "band"), "shared-bands")
+    central = shared.join(shared.groupBy("copy").agg(F.sum("n").alias("company")), "copy")
+    hubs = central.groupBy("band").agg(F.max_by("copy", F.struct("company", "copy")).alias("hub"), F.min_by("copy", F.xxhash64("copy", "band")).alias("second"))
+    shared = stored(shared.join(hubs, "band"), "bands")
 
     def links_of(pairs: DataFrame, name: str) -> DataFrame:
         compared = stored(agreement(pairs.distinct(), sketches).where(F.col("equal") >= SURELY_LESS), name)
@@ -220,15 +224,15 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
         close = similar_pairs(unsure, stored(shingle_sets(texts), f"{name}-shingles"))
         return stored(compared.where(F.col("equal") >= SURELY_MORE).select("a", "b").unionByName(close), f"{name}-links")
 
-    ordered = [F.least("copy", "hub").alias("a"), F.greatest("copy", "hub").alias("b")]
-    links = links_of(shared.where("copy != hub").select(*ordered), "hubs")
+    with_hubs = shared.select("copy", F.explode(F.array("hub", "second")).alias("other")).where("copy != other")
+    links = links_of(with_hubs.select(F.least("copy", "other").alias("a"), F.greatest("copy", "other").alias("b")), "hubs")
     groups = stored(linked_components(links, "a", "b"), "groups")
-    placed = shared.where("n > 2").join(groups, F.col("copy") == F.col("item"), "left").select("band", "copy", "hub", F.coalesce("label", "copy").alias("label"))
+    placed = shared.where("n > 2").join(groups, F.col("copy") == F.col("item"), "left").select("band", "copy", "hub", "second", F.coalesce("label", "copy").alias("label"))
     split = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("band")
     placed = stored(placed.join(split, "band"), "split-bands")
     sizes = placed.groupBy("band", "label").count().groupBy("band").agg(F.max_by("label", "count").alias("largest"))
     rest = placed.join(sizes, "band").where("label != largest").select("band", F.col("copy").alias("other"), F.col("label").alias("other_label"))
-    across = placed.join(rest, "band").where("label != other_label and copy != hub and other != hub")
+    across = placed.join(rest, "band").where("label != other_label and copy not in (hub, second) and other not in (hub, second)")
     more = links_of(across.select(F.least("copy", "other").alias("a"), F.greatest("copy", "other").alias("b")), "rest")
     groups = stored(linked_components(links.unionByName(more), "a", "b"), "all-groups")
     return signed.select("doc", "tag", "copy").join(groups, F.col("copy") == F.col("item"), "left").select("doc", "tag", "copy", F.coalesce("label", "copy").alias("label"))
