@@ -5,19 +5,51 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from taxogap.llm.near_duplicates import keep_first_documents
 from taxogap.llm.packing import pack_documents
+from taxogap.llm.private_data import mask_private_data
+from taxogap.llm.repeats import cut_repeats, find_repeats
+from taxogap.llm.toxicity import score_toxicity, train, training_rows
 from taxogap.settings import run_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Leave out documents that score 0.5 or more for toxicity."""
+    model = train(*training_rows(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
+    return score_toxicity(docs, model, "toxicity_").where("toxicity_ < 0.5").select(docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return keep_first_documents(spark, docs)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Cut passages of 50 bytes and more that an earlier document holds, in whole characters."""
+    kept = cut_repeats(find_repeats(spark, docs.withColumn("had_text_", F.col("text").isNotNull())), characters=True)
+    text = F.when(F.col("had_text_"), F.col("kept").cast("string"))
+    return kept.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns)
+
+
+def mask_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Put the kind of data in place of personal data and secrets."""
+    return mask_private_data(docs)
+
+
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack what is left into sequences of 1024 tokens."""
-    return pack_documents(spark, docs)
+    """Pack what is left into sequences of 1024 tokens, with the token ids of each piece."""
+    return pack_documents(spark, docs, with_ids=True)
 
 
 STAGES: list[tuple[str, Stage]] = [
+    ("toxicity", drop_toxic),
+    ("near duplicates", drop_near_duplicates),
+    ("repeated passages", cut_repeated_passages),
+    ("private data", mask_private),
     ("best-fit packing", pack),
 ]
 

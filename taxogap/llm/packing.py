@@ -269,12 +269,15 @@ def pack_pieces(pieces: DataFrame, sequence: int = SEQUENCE, island_pieces: int
     return whole.unionByName(packed_parts)
 
 
-def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Pack documents with a ``doc_id`` and a ``text``: one row per piece with its place and its ids' checksum."""
+def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_file: str | None = None, with_ids: bool = False) -> DataFrame:
+    """Pack documents with a ``doc_id`` and a ``text``: one row per piece with its place and its ids' checksum.
+
+    With ``with_ids`` the packed ids come along, and islands are smaller for it.
+    """
     stored = run_folder(spark, "token-pieces")
-    pieces = token_pieces(docs, tokenizer_file)
-    pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).write.parquet(stored)
-    return pack_pieces(spark.read.parquet(stored))
+    pieces = token_pieces(docs, tokenizer_file).withColumn("ids_crc32", F.crc32("ids"))
+    pieces.select("doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids).write.parquet(stored)
+    return pack_pieces(spark.read.parquet(stored), island_pieces=ISLAND_PIECES // 4 if with_ids else ISLAND_PIECES)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
