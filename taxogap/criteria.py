@@ -6,7 +6,7 @@ screen takes them as defaults and accepts other values.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 # Interpretation flag set when only a rank above the publisher's name matched.
 HIGHER_RANK_FLAG = "TAXON_MATCH_HIGHERRANK"
@@ -20,18 +20,19 @@ EXCLUDED_BASES = ("FOSSIL_SPECIMEN", "MATERIAL_SAMPLE")
 # A "reasonable looking" name starts with two ASCII words of at least four
 # characters separated by one space; the second word must end at the end of
 # the text or at a character that is not a letter, digit, mark or underscore.
-BINOMIAL_PATTERN = r"^\w{4,} \w{4,}(?:$|[^\p{L}\p{Nd}\p{Mn}_])"
+def binomial_pattern(min_length: int = 4) -> str:
+    return rf"^\w{{{min_length},}} \w{{{min_length},}}(?:$|[^\p{{L}}\p{{Nd}}\p{{Mn}}_])"
 
-# Exclusion list of the candidate screen, in its original order (two entries
-# repeat). Each entry is an unescaped regular expression, so "." matches any
+
+BINOMIAL_PATTERN = binomial_pattern()
+
+# Exclusion list of the candidate screen, in its original order. Each entry is an unescaped regular expression, so "." matches any
 # character and "\ssp" is white space followed by "sp".
 NAME_EXCLUSION_PATTERNS = (
     "BOLD",
     "gen.",
     "Mystery mystery",
     "Sonus naturalis",
-    "BOLD",
-    "gen.",
     "sp.",
     "SDJB",
     "\\ssp",
@@ -99,7 +100,6 @@ class Screen:
     publisher_rank: str | None = "SPECIES"
     above_genus: bool = True
     min_records_exclusive: int = MIN_RECORDS_EXCLUSIVE
-    extra: dict = field(default_factory=dict, compare=False)
 
     def with_(self, **changes) -> "Screen":
         return replace(self, **changes)

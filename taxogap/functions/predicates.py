@@ -47,8 +47,3 @@ def contains_any(text, terms) -> Column:
     if not terms:
         return F.lit(False)
     return reduce(lambda a, b: a | b, [_col(text).contains(t) for t in terms])
-
-
-def null_safe_in(values, column) -> Column:
-    """``column IN values`` with null giving null."""
-    return _col(column).isin(list(values))

@@ -8,6 +8,9 @@ the shared work folder (``spark.checkpoint.dir``) unless given a location.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from taxogap.criteria import DEFAULT_SCREEN
@@ -30,8 +33,21 @@ from taxogap.sources.readers import read_report, validate_rank_vocabulary
 ALL_PARSER_FIELDS = tuple(PARSED_NAME_SCHEMA.fieldNames())
 
 
+_PLACES: ContextVar[dict[str, str]] = ContextVar("places", default={})
+
+
+@contextmanager
+def places_of_tables(places: dict[str, str]):
+    """Jobs called inside read the named tables from other places: a catalog table, a TSV or a JSON file."""
+    token = _PLACES.set(places)
+    try:
+        yield
+    finally:
+        _PLACES.reset(token)
+
+
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
-    return Tables(spark, data_dir)
+    return Tables(spark, data_dir, _PLACES.get())
 
 
 # --- candidate and wanted names -------------------------------------------------------------
@@ -92,12 +108,13 @@ def top_wanted_by_kingdom(spark: SparkSession, data_dir: str, n: int = 10) -> Da
 def candidates_missing_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate names the parser never answered."""
     t = _tables(spark, data_dir)
-    return cand.candidates_missing_parse(cand.candidate_names(t.occurrence(), t.rank_vocabulary()), t.parsed_name())
+    return cand.candidates_missing_parse(cand.count_candidates(t.occurrence(), t.rank_vocabulary()), t.parsed_name())
 
 
 def names_in_several_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate names split over more than one classification group."""
-    return cand.names_in_several_groups(candidate_names(spark, data_dir))
+    t = _tables(spark, data_dir)
+    return cand.names_in_several_groups(cand.count_candidates(t.occurrence(), t.rank_vocabulary()))
 
 
 def publisher_gap_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,8 +354,34 @@ def wanted_names_history_merge(spark: SparkSession, data_dir: str, root: str | N
     t = _tables(spark, data_dir)
     vocab = t.rank_vocabulary()
     history = hist.NameHistory(spark, root or run_folder(spark, "name-history")).create()
-    history.merge("previous", cand.candidate_names(t.occurrence_previous(), vocab))
-    return history.merge("current", cand.candidate_names(t.occurrence(), vocab))
+    history.merge("previous", cand.count_candidates(t.occurrence_previous(), vocab))
+    return history.merge("current", cand.count_candidates(t.occurrence(), vocab))
+
+
+def wanted_names_release_run(
+    spark: SparkSession, data_dir: str, previous_date: str = "20251015", current_date: str = "20260410", root: str | None = None
+) -> DataFrame:
+    """Keep both releases' wanted names as dated lists and return what changed with each."""
+    t = _tables(spark, data_dir)
+    vocab, parsed = t.rank_vocabulary(), t.parsed_name()
+    root = root or run_folder(spark, "wanted-name-lists")
+    runs = []
+    for date, occurrences in ((previous_date, t.occurrence_previous()), (current_date, t.occurrence())):
+        names = cand.wanted_name_counts(cand.count_candidates(occurrences, vocab), parsed)
+        runs.append(hist.WantedNameLists(spark, root).run(date, names))
+    return runs[0].unionByName(runs[1])
+
+
+def species_lost_in_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Species whose records matched in the previous release and now match only at a higher rank."""
+    t = _tables(spark, data_dir)
+    return rel.species_lost_in_release(t.occurrence_previous(), t.occurrence())
+
+
+def wanted_names_by_publisher_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each publisher's wanted names with the country the publisher is registered in."""
+    t = _tables(spark, data_dir)
+    return cand.wanted_names_by_publisher(t.occurrence(), t.rank_vocabulary(), t.parsed_name(), t.publisher())
 
 
 def snapshot_occurrence_release(

@@ -17,17 +17,13 @@ from taxogap.criteria import (
     KEEP_KINGDOMS,
     MAJOR_RANKS,
     MIN_RECORDS_EXCLUSIVE,
+    binomial_pattern,
 )
 from taxogap.functions import contains_any, has_flag, matches_any
 
 NAME = "v_scientificname"
 
 
-def binomial_pattern(min_length: int = 4) -> str:
-    """Two ASCII words of at least ``min_length`` characters, the second ending cleanly."""
-    return rf"^\w{{{min_length},}} \w{{{min_length},}}(?:$|[^\p{{L}}\p{{Nd}}\p{{Mn}}_])"
-
-
 def keep_issue(df: DataFrame, flag: str = HIGHER_RANK_FLAG) -> DataFrame:
     """Records whose ``issue`` array holds ``flag``."""
     return df.filter(has_flag(flag))

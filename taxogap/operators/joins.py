@@ -5,21 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when it is proven to hold at most this many rows.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap however
-    large the input is. A larger side is returned unmarked and the join falls
-    back to a shuffle join, which adaptive execution may still turn into a
-    broadcast once it sees the real sizes.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def normalize_rank(
     records: DataFrame,
@@ -32,10 +17,10 @@ def normalize_rank(
 
     Spellings are compared exactly (no trimming or case folding). With the
     default inner join a null or unlisted spelling drops the record; a listed
-    spelling with an empty concept keeps it with a null concept.
+    spelling with an empty concept keeps it with a null concept. The planner
+    broadcasts the vocabulary when its files are small enough.
     """
     lookup = vocabulary.select(F.col("Value").alias("_rank_value"), F.col("Concept").alias(as_name))
-    lookup = checked_broadcast(lookup)
     joined = records.join(lookup, records[rank_col] == lookup["_rank_value"], how)
     return joined.drop("_rank_value")
 

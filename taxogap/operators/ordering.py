@@ -22,25 +22,11 @@ def top_n(df: DataFrame, measure: str, n: int, tie_columns=None) -> DataFrame:
     return order_by_count(df, measure, tie_columns).limit(n)
 
 
-def top_n_per_group(
-    df: DataFrame,
-    group_cols,
-    order: list[Column],
-    n: int,
-    rank_col: str = "rank",
-    salt_buckets: int = 64,
-) -> DataFrame:
+def top_n_per_group(df: DataFrame, group_cols, order: list[Column], n: int, rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows of every group in ``order``, numbered 1..n in ``rank_col``.
 
-    A plain window over the group would send each whole group to one task.
-    Instead each group is first split over ``salt_buckets`` slices by a hash
-    of the row, and every slice keeps only its own first ``n`` rows; the
-    second window then sees at most ``salt_buckets * n`` rows per group.
+    The planner cuts each group to its first ``n`` rows in every task before
+    the shuffle, so a hot group costs no task more than a few rows per other task.
     """
-    group_cols = list(group_cols)
-    salted = df.withColumn("_slice", F.abs(F.xxhash64(*[F.col(c) for c in df.columns])) % salt_buckets)
-    first = salted.withColumn(
-        "_slice_rank", F.row_number().over(Window.partitionBy(*group_cols, "_slice").orderBy(*order))
-    ).filter(F.col("_slice_rank") <= n)
-    ranked = first.withColumn(rank_col, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order)))
-    return ranked.filter(F.col(rank_col) <= n).drop("_slice", "_slice_rank")
+    ranked = df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order)))
+    return ranked.filter(F.col(rank_col) <= n)

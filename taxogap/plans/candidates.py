@@ -35,11 +35,17 @@ def candidate_names(
     threshold applies to a group, so one name may appear in several rows.
     """
     records = screen_candidates(occurrences, vocabulary, screen)
-    summary = summarize_names(records, exact=exact)
+    summary = summarize_names(records, exact=exact, two_level=exact)
     summary = keep_frequent(summary, screen.min_records_exclusive)
     return candidate_columns(summary, EXACT_MEASURES if exact else APPROX_MEASURES)
 
 
+def count_candidates(occurrences: DataFrame, vocabulary: DataFrame, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
+    """The rows of ``candidate_names`` with their record counts alone, for uses that need no dataset or publisher."""
+    summary = screen_candidates(occurrences, vocabulary, screen).groupBy(*CANDIDATE_KEYS).agg(F.count(F.lit(1)).alias("occ_count"))
+    return candidate_columns(keep_frequent(summary, screen.min_records_exclusive), ("occ_count",))
+
+
 def accepted_answers(parsed: DataFrame, types=ACCEPTED_NAME_TYPES) -> DataFrame:
     """Distinct parser answers whose verdict is one of ``types``."""
     return distinct_answers(keep_name_types(parsed, types))
@@ -108,6 +114,13 @@ def names_in_several_groups(candidates: DataFrame) -> DataFrame:
     return _per_name(candidates).filter(F.col("groups") > 1)
 
 
+def wanted_name_counts(candidates: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Distinct wanted names with the records of all their candidate rows."""
+    accepted = keep_name_types(parsed, ACCEPTED_NAME_TYPES).select("scientificName")
+    wanted = candidates.join(accepted, candidates["v_scientificname"] == accepted["scientificName"], "left_semi")
+    return wanted.groupBy("v_scientificname").agg(F.sum("occ_count").cast("long").alias("occ_count"))
+
+
 def qualifying_records(
     occurrences: DataFrame, vocabulary: DataFrame, extra_keys, screen: Screen = DEFAULT_SCREEN
 ) -> DataFrame:
@@ -174,3 +187,23 @@ def country_gap_leaderboard(occurrences: DataFrame, vocabulary: DataFrame, scree
         F.count_distinct("v_scientificname").alias("names"),
         F.count_distinct("datasetkey").alias("datasets"),
     )
+
+
+def wanted_names_by_publisher(
+    occurrences: DataFrame, vocabulary: DataFrame, parsed: DataFrame, publishers: DataFrame, screen: Screen = DEFAULT_SCREEN
+) -> DataFrame:
+    """Each publisher's wanted names, with the publisher's title and the country it is registered in.
+
+    Records count once however many accepted answers their name has. Publishers
+    missing from ``publishers`` keep their rows without title and country.
+    """
+    fine = qualifying_records(occurrences, vocabulary, ["publishingorgkey", "datasetkey"], screen)
+    accepted = keep_name_types(parsed, ACCEPTED_NAME_TYPES).select("scientificName")
+    wanted = fine.join(accepted, fine["v_scientificname"] == accepted["scientificName"], "left_semi")
+    counts = wanted.groupBy("publishingorgkey", "v_scientificname").agg(
+        F.sum("n").cast("long").alias("records"), F.count_distinct("datasetkey").alias("datasets")
+    )
+    registry = publishers.select("publishingorgkey", "title", F.col("countrycode").alias("publisher_country"))
+    return counts.join(registry, "publishingorgkey", "left").select(
+        "publisher_country", "publishingorgkey", "title", "v_scientificname", "records", "datasets"
+    )

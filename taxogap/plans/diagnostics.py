@@ -20,7 +20,7 @@ from taxogap.operators.aggregates import (
     family_totals,
 )
 from taxogap.operators.filters import keep_gap_over, keep_major_ranks, keep_rank_pair, keep_taxon
-from taxogap.operators.joins import attach_family_totals, checked_broadcast, normalize_rank
+from taxogap.operators.joins import attach_family_totals, normalize_rank
 from taxogap.operators.screens import above_genus, excluded_name, kingdom_kept, screen_report_records
 from taxogap.schemas import CANDIDATE_KEYS
 
@@ -141,6 +141,8 @@ def family_gap_report(
     """
     if classkey is None:
         classkey = most_common_value(occurrences, "classkey")
+        if classkey is None:  # no record has a class
+            occurrences = occurrences.filter(F.lit(False))
     return _family_gaps(occurrences, vocabulary, gap_over, classkey, by_class=False)
 
 
@@ -172,9 +174,7 @@ def family_name_breakdown_all(occurrences: DataFrame, vocabulary: DataFrame) ->
 
 
 def _spelling_status(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    lookup = checked_broadcast(
-        vocabulary.select(F.col("Value").alias("_value"), F.col("Concept").alias("concept"))
-    )
+    lookup = vocabulary.select(F.col("Value").alias("_value"), F.col("Concept").alias("concept"))
     joined = counts.join(lookup, counts["v_taxonrank"] == lookup["_value"], "left")
     status = (
         F.when(F.col("_value").isNull(), F.lit("absent"))
@@ -257,9 +257,7 @@ def filter_funnel(occurrences: DataFrame, vocabulary: DataFrame, screen: Screen
     reduced to their depth. A second, small aggregate turns the depth counts
     into cumulative counts; the last stage keeps groups above the threshold.
     """
-    lookup = checked_broadcast(
-        vocabulary.select(F.col("Value").alias("_value"), F.col("Concept").alias("publisher_rank"))
-    )
+    lookup = vocabulary.select(F.col("Value").alias("_value"), F.col("Concept").alias("publisher_rank"))
     joined = occurrences.join(lookup, occurrences["v_taxonrank"] == lookup["_value"], "left")
     tests = [
         has_flag(screen.flag),

@@ -12,11 +12,13 @@ from taxogap.functions import has_flag
 def sampled_flag_rate(occurrences: DataFrame, seed: int, fraction: float = 0.01, flag: str = HIGHER_RANK_FLAG):
     """Each kingdom's share of higher-rank matches in a seeded Bernoulli sample.
 
-    Every row is kept independently with probability ``fraction``; the same
-    seed over the same input gives the same sample. The sample is taken in
-    the scan, before any shuffle, so only about ``fraction`` of the rows move.
+    ``occurrences`` is read from files. Every row is kept with probability
+    ``fraction`` by a hash of the seed, its file's name and its place there, so
+    the same seed over the same files gives the same sample however the scan is
+    split. The sample is taken in the scan, so only kept rows move.
     """
-    sample = occurrences.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    sample = occurrences.filter(F.pmod(draw, F.lit(1_000_000_007)) < int(fraction * 1_000_000_007))
     return sample.groupBy("kingdom").agg(
         F.count(F.lit(1)).alias("sampled"),
         (F.count_if(has_flag(flag)) / F.count(F.lit(1))).cast("double").alias("share"),

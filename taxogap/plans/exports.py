@@ -35,7 +35,7 @@ def name_request_list(spark: SparkSession, candidates: DataFrame, path: str):
     rejected names.
     """
     _, rejected = write_name_requests(candidates, path)
-    rejected.repartition(1).write.mode("overwrite").json(f"{path.rstrip('/')}_rejected")
+    rejected.write.mode("overwrite").json(f"{path.rstrip('/')}_rejected")
     names = spark.read.text(path).select(F.col("value").alias("v_scientificname"))
     return names, rejected
 

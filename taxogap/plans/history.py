@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from taxogap.functions import utc_day
 from taxogap.schemas import OCCURRENCE_SCHEMA
 from taxogap.sources.writers import copy_release
 
@@ -21,43 +24,52 @@ HISTORY_SCHEMA = T.StructType(
 )
 
 
+VERSION_SCHEMA = "version long, release string, path string"
+LIST_SCHEMA = "release_date string, path string"
+NAMES_SCHEMA = "v_scientificname string, occ_count long"
+
+
 class NameHistory:
     """A versioned table of candidate names, one row per name, stored under ``root``.
 
-    Every merge writes a complete new version (``version=N``) and readers take
-    the highest committed one, so a merge that fails part-way leaves the
-    previous version intact and a rerun simply writes the next version.
+    Every merge writes a complete new folder and then appends a record with its
+    version, release and path to ``<root>/_versions``. Readers use only folders
+    named there, so a merge that fails part-way never shows, and a rerun writes a
+    new folder. Nothing is overwritten or deleted.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._version: int | None = None
-
-    def _latest_version(self) -> int | None:
-        """The highest committed version, looked up once and then tracked by this object."""
-        if self._version is None:
-            try:
-                row = self.spark.read.parquet(self.root).agg(F.max("version")).first()
-            except AnalysisException:
-                return None
-            self._version = 0 if row[0] is None else int(row[0])
-        return self._version
+
+    def versions(self) -> DataFrame | None:
+        """Committed versions, one row each; None before ``create``."""
+        try:
+            return self.spark.read.schema(VERSION_SCHEMA).parquet(f"{self.root}/_versions")
+        except AnalysisException:
+            return None
+
+    def _latest(self):
+        versions = self.versions()
+        latest = versions and versions.orderBy(F.col("version").desc()).first()
+        if not latest:
+            raise FileNotFoundError(f"no name history at {self.root}; call create() first")
+        return latest
+
+    def _commit(self, version: int, release: str | None, rows: DataFrame) -> None:
+        path = f"{self.root}/names-{version:06d}-{uuid.uuid4().hex[:12]}"
+        rows.write.mode("errorifexists").parquet(path)
+        record = self.spark.createDataFrame([(version, release, path)], VERSION_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(f"{self.root}/_versions")
 
     def create(self) -> "NameHistory":
         """Create the empty history (version 0) unless it already exists."""
-        if self._latest_version() is None:
-            empty = self.spark.createDataFrame([], HISTORY_SCHEMA)
-            empty.write.mode("errorifexists").parquet(f"{self.root}/version=0")
-            self._version = 0
+        if self.versions() is None:
+            self._commit(0, None, self.spark.createDataFrame([], HISTORY_SCHEMA))
         return self
 
     def read(self) -> DataFrame:
-        version = self._latest_version()
-        if version is None:
-            raise FileNotFoundError(f"no name history at {self.root}; call create() first")
-        df = self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.root}/version={version}")
-        return df.select(*HISTORY_SCHEMA.fieldNames())
+        return self.spark.read.schema(HISTORY_SCHEMA).parquet(self._latest()["path"])
 
     def merge(self, release: str, candidates: DataFrame) -> DataFrame:
         """Merge one release's candidate names into the history and return the new version.
@@ -66,11 +78,11 @@ class NameHistory:
         names seen again get ``last_release`` = ``release``; other rows stay.
         ``occ_count`` is the name's total over its candidate rows in its last
         release, and ``wanted_now`` says whether that is the release merged
-        last. Merging the same release again yields the same rows.
+        last. A release that was merged before, last or earlier, changes nothing.
         """
-        version = self._latest_version()
-        if version is None:
-            raise FileNotFoundError(f"no name history at {self.root}; call create() first")
+        latest = self._latest()
+        if not self.versions().filter(F.col("release") == release).isEmpty():
+            return self.read()
         current = self.read()
         seen = (
             candidates.filter(F.col("v_scientificname").isNotNull())
@@ -87,14 +99,61 @@ class NameHistory:
             F.when(present, label).otherwise(F.col("last_release")).alias("last_release"),
             F.when(present, F.col("_occ")).otherwise(F.col("occ_count")).alias("occ_count"),
         ).withColumn("wanted_now", F.col("last_release") == label)
-        merged.write.mode("errorifexists").parquet(f"{self.root}/version={version + 1}")
-        self._version = version + 1
+        self._commit(latest["version"] + 1, release, merged)
         return self.read()
 
 
+class WantedNameLists:
+    """Dated lists of wanted names under ``root``, each visible only once it is complete."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def dates(self) -> dict[str, str]:
+        """Folder of every complete list by its date (YYYYMMDD)."""
+        try:
+            records = self.spark.read.schema(LIST_SCHEMA).parquet(f"{self.root}/_lists")
+        except AnalysisException:
+            return {}
+        return {r["release_date"]: r["path"] for r in records.collect()}
+
+    def read(self, path: str | None) -> DataFrame:
+        if path is None:
+            return self.spark.createDataFrame([], NAMES_SCHEMA)
+        return self.spark.read.schema(NAMES_SCHEMA).parquet(path)
+
+    def run(self, date: str, names: DataFrame) -> DataFrame:
+        """Store a release's names (``v_scientificname``, ``occ_count``) and compare them with the latest earlier list.
+
+        Fails, changing nothing, when the date is taken. ``change`` is ADDED,
+        KEPT or DROPPED; a name missing from a list has 0 records there.
+        """
+        if not (len(date) == 8 and date.isdigit()):
+            raise ValueError(f"release date must be YYYYMMDD, got {date!r}")
+        stored = self.dates()
+        if date in stored:
+            raise FileExistsError(f"{self.root} already holds a list for {date}")
+        path = f"{self.root}/names-{date}-{uuid.uuid4().hex[:12]}"
+        names.select("v_scientificname", F.col("occ_count").cast("long")).write.mode("errorifexists").parquet(path)
+        record = self.spark.createDataFrame([(date, path)], LIST_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(f"{self.root}/_lists")
+        earlier = max((d for d in stored if d < date), default=None)
+        old = self.read(stored.get(earlier)).toDF("_name", "_count")
+        new = self.read(path)
+        change = F.when(F.col("_name").isNull(), "ADDED").when(F.col("v_scientificname").isNull(), "DROPPED").otherwise("KEPT")
+        return new.join(old, new["v_scientificname"] == old["_name"], "full_outer").select(
+            F.lit(date).alias("release_date"),
+            F.coalesce("v_scientificname", "_name").alias("v_scientificname"),
+            change.alias("change"),
+            F.coalesce("occ_count", F.lit(0)).cast("long").alias("occ_count"),
+            F.coalesce("_count", F.lit(0)).cast("long").alias("earlier_occ_count"),
+        )
+
+
 def release_date_of(occurrences: DataFrame) -> str:
     """The UTC day (YYYYMMDD) of a table's latest interpretation, a natural release label."""
-    row = occurrences.agg(F.date_format(F.max("lastinterpreted"), "yyyyMMdd").alias("d")).first()
+    row = occurrences.agg(F.date_format(utc_day(F.max("lastinterpreted")), "yyyyMMdd").alias("d")).first()
     if row is None or row["d"] is None:
         raise ValueError("the table has no interpretation time to date the release by")
     return row["d"]

@@ -90,7 +90,7 @@ def parse_names_batched(
 ) -> DataFrame:
     """Send distinct names through ``parser`` in Arrow batches and return its answers.
 
-    Names are deduplicated and spread over ``partitions`` tasks; each task
+    Names are deduplicated and spread over ``partitions`` tasks (by default as many as there are cores); each task
     hands its names to ``parser`` one Arrow batch at a time, so work runs in
     parallel on the executors and no name list passes through the driver.
     ``parser`` takes a pandas Series of names and returns a frame with the
@@ -98,8 +98,7 @@ def parse_names_batched(
     retry.
     """
     distinct = names.select(F.col(name_col).alias("_name")).filter(F.col("_name").isNotNull()).distinct()
-    if partitions:
-        distinct = distinct.repartition(partitions)
+    distinct = distinct.repartition(partitions or names.sparkSession.sparkContext.defaultParallelism)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

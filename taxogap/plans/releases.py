@@ -158,3 +158,23 @@ def wanted_name_changes(previous_wanted: DataFrame, current_wanted: DataFrame) -
         F.coalesce(F.col("previous_groups"), F.lit(0).cast("long")).alias("previous_groups"),
         F.coalesce(F.col("current_groups"), F.lit(0).cast("long")).alias("current_groups"),
     )
+
+
+def species_lost_in_release(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Backbone species whose records matched in the previous release and now match only at a higher rank.
+
+    Single records are followed by ``recordkey``; repeated deliveries count
+    once. ``still_used`` tells whether any current record matches the species.
+    """
+    flagged = F.coalesce(has_flag(), F.lit(False))
+    is_species = F.col("taxonrank") == "SPECIES"
+    matched = previous.filter(is_species & F.col("scientificname").isNotNull() & ~flagged)
+    before = matched.select("recordkey", "scientificname").dropDuplicates(["recordkey"])
+    now = current.select("recordkey", flagged.alias("_lost")).dropDuplicates(["recordkey"])
+    species = before.join(now, "recordkey").groupBy("scientificname").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("_lost").alias("lost")
+    )
+    used = current.filter(is_species).select(F.col("scientificname").alias("_used")).distinct()
+    return species.filter("lost > 0").join(used, F.col("scientificname") == F.col("_used"), "left").select(
+        "scientificname", "records", "lost", F.col("_used").isNotNull().alias("still_used")
+    )

@@ -106,3 +106,5 @@ LEADERBOARD_SCHEMA = struct(
     ("kingdom", S), ("v_scientificname", S), ("publisher_rank", S), ("taxonrank", S),
     ("occ_count", L), ("n_dataset", L), ("n_publisher", L),
 )
+
+PUBLISHER_SCHEMA = struct(("publishingorgkey", S), ("title", S), ("countrycode", S))

@@ -11,6 +11,7 @@ from taxogap.schemas import (
     OCCURRENCE_SCHEMA,
     PARSED_NAME_REQUIRED,
     PARSED_NAME_SCHEMA,
+    PUBLISHER_SCHEMA,
     RANK_VOCABULARY_SCHEMA,
     SNAPSHOT_SCHEMA,
 )
@@ -84,22 +85,20 @@ def read_rank_vocabulary(spark: SparkSession, path: str) -> DataFrame:
     return df.select("Value", F.when(concept == "", F.lit(None).cast("string")).otherwise(concept).alias("Concept"))
 
 
-def validate_rank_vocabulary(vocabulary: DataFrame, show: int = 50) -> DataFrame:
-    """Fail when a ``Value`` is null or repeated, naming the offending values.
+def validate_rank_vocabulary(vocabulary: DataFrame) -> DataFrame:
+    """Fail when a ``Value`` is null or repeated, naming every offending value.
 
-    A vocabulary is a small lookup, so the offending values (at most ``show``
-    of them) are brought to the driver for the message.
+    A vocabulary is a lookup that people maintain, so its faults fit into one message.
     """
     bad = (
         vocabulary.groupBy("Value")
         .agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("Value").isNull() | (F.col("n") > 1))
     )
-    offending = bad.orderBy(F.col("Value").asc_nulls_first()).limit(show + 1).collect()
+    offending = bad.orderBy(F.col("Value").asc_nulls_first()).collect()
     if offending:
-        names = ", ".join("<null>" if r["Value"] is None else repr(r["Value"]) for r in offending[:show])
-        more = " (and more)" if len(offending) > show else ""
-        raise ValueError(f"rank vocabulary has null or repeated Value entries: {names}{more}")
+        names = ", ".join("<null>" if r["Value"] is None else repr(r["Value"]) for r in offending)
+        raise ValueError(f"rank vocabulary has null or repeated Value entries: {names}")
     return vocabulary
 
 
@@ -158,14 +157,22 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType, sep: str =
 
 
 class Tables:
-    """The input tables of one data folder: ``<root>/<table>.parquet``."""
+    """The input tables of one data folder: ``<root>/<table>.parquet``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``places`` gives other locations by table name, such as a catalog table of
+    occurrences, a tab-separated vocabulary or a JSON file of parser answers.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, places: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.places = places or {}
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}.parquet"
+        return self.places.get(table) or f"{self.root}/{table}.parquet"
+
+    def publisher(self) -> DataFrame:
+        return _declared(self.spark, self.path("publisher"), PUBLISHER_SCHEMA, ("publishingorgkey",))
 
     def occurrence(self) -> DataFrame:
         return read_occurrences(self.spark, self.path("occurrence"))

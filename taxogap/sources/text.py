@@ -17,6 +17,7 @@ def write_options(sep: str, header: bool) -> dict:
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "encoding": "UTF-8",
+        "lineSep": "\n",
     }
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxogap.settings import ensure_checkpoint_dir
 from taxogap.sources.text import write_options
 
 
@@ -19,9 +20,11 @@ def write_name_requests(names: DataFrame, path: str, name_col: str = "v_scientif
     No header, quoting or escaping, and values are not trimmed or normalised;
     names are sorted so a rerun writes identical content.
     A name holding a line break (CR or LF) cannot be one line, so it is left
-    out and returned apart. Returns ``(written, rejected)`` one-column frames.
+    out and returned apart. The distinct names are checkpointed, so what they come
+    from is read once. Returns ``(written, rejected)`` one-column frames.
     """
-    distinct = names.select(F.col(name_col).alias(name_col)).filter(F.col(name_col).isNotNull()).distinct()
+    ensure_checkpoint_dir(names.sparkSession)
+    distinct = names.select(F.col(name_col).alias(name_col)).filter(F.col(name_col).isNotNull()).distinct().checkpoint()
     has_break = F.col(name_col).rlike("[\r\n]")
     written = distinct.filter(~has_break)
     rejected = distinct.filter(has_break)

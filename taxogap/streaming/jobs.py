@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taxogap.criteria import DEFAULT_SCREEN, HIGHER_RANK_FLAG, Screen
-from taxogap.functions import has_flag
+from taxogap.functions import has_flag, utc_day
 from taxogap.operators.aggregates import summarize_names
+from taxogap.operators.filters import keep_frequent
 from taxogap.operators.screens import screen_candidates
 from taxogap.operators.joins import attach_parsed_names
 from taxogap.plans.candidates import EXACT_MEASURES, accepted_answers, candidate_columns
@@ -18,13 +19,17 @@ from taxogap.schemas import CANDIDATE_OUTPUT_KEYS, CANDIDATE_SCHEMA, OCCURRENCE_
 from taxogap.streaming.tables import CommittedTable
 
 
-def occurrence_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Occurrence files arriving in ``source_dir``, read with the declared schema."""
-    return (
-        spark.readStream.schema(OCCURRENCE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-    )
+#: Bytes of arriving files that one micro-batch takes.
+BATCH_BYTES = 4 << 30
+
+
+def occurrence_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Occurrence files arriving in ``source_dir``, read with the declared schema.
+
+    Micro-batches hold up to ``BATCH_BYTES`` of files, or a fixed number of files if one is given.
+    """
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(OCCURRENCE_SCHEMA).option(*limit).parquet(source_dir)
 
 
 def candidate_stream(stream: DataFrame, vocabulary: DataFrame, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
@@ -40,11 +45,15 @@ def candidate_stream(stream: DataFrame, vocabulary: DataFrame, screen: Screen =
 class CandidateSink:
     """``foreachBatch`` sink: publishes the groups a batch updated, committed atomically."""
 
-    def __init__(self, table: CommittedTable):
-        self.table = table
+    def __init__(self, table: CommittedTable, screen: Screen = DEFAULT_SCREEN):
+        self.table, self.screen = table, screen
 
     def rows(self, updated: DataFrame) -> DataFrame:
-        return candidate_columns(updated, EXACT_MEASURES)
+        return candidate_columns(self.frequent(updated), EXACT_MEASURES)
+
+    def frequent(self, updated: DataFrame) -> DataFrame:
+        """Groups above the threshold; counts only grow, so none has to be taken back."""
+        return keep_frequent(updated, self.screen.min_records_exclusive)
 
     def __call__(self, updated: DataFrame, batch_id: int) -> None:
         self.table.write_batch(self.rows(updated), batch_id)
@@ -58,7 +67,7 @@ class WantedSink(CandidateSink):
         self.answers = answers
 
     def rows(self, updated: DataFrame) -> DataFrame:
-        return attach_parsed_names(candidate_columns(updated, EXACT_MEASURES), self.answers)
+        return attach_parsed_names(super().rows(updated), self.answers)
 
 
 def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool, name: str) -> StreamingQuery:
@@ -74,7 +83,7 @@ def start_candidate_job(
     vocabulary: DataFrame,
     result_root: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     sink: CandidateSink | None = None,
 ) -> StreamingQuery:
@@ -97,7 +106,7 @@ def start_wanted_job(
     parsed: DataFrame,
     result_root: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the streaming wanted-name job; parser answers come from a static table."""
@@ -122,12 +131,6 @@ def read_stream_wanted(spark: SparkSession, result_root: str, screen: Screen = D
     return latest.filter(F.col("occ_count") > screen.min_records_exclusive)
 
 
-def utc_day(ts) -> F.Column:
-    """The UTC calendar day of a timestamp, whatever the session time zone."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 def flagged_daily_stream(stream: DataFrame, flag: str = HIGHER_RANK_FLAG) -> DataFrame:
     """Per UTC day of interpretation and kingdom: records and higher-rank matches.
 
@@ -144,7 +147,7 @@ def start_flagged_daily_job(
     source_dir: str,
     result_root: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     stream = occurrence_stream(spark, source_dir, max_files_per_trigger)

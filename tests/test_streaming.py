@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from taxogap.plans import candidates as cand
 from taxogap.sources import Tables
-from taxogap.streaming import read_flagged_daily, read_stream_candidates, start_candidate_job, start_flagged_daily_job
+from taxogap.streaming import (
+    read_flagged_daily,
+    read_stream_candidates,
+    read_stream_wanted,
+    start_candidate_job,
+    start_flagged_daily_job,
+    start_wanted_job,
+)
 from taxogap.streaming.jobs import CandidateSink
 from taxogap.streaming.tables import CommittedTable
 from taxogap.schemas import CANDIDATE_OUTPUT_KEYS
@@ -50,15 +57,15 @@ def test_candidate_stream_survives_restarts(spark, scratch):
     # Compact after every second batch so the reader also exercises bases.
     table = CommittedTable(spark, result, CANDIDATE_OUTPUT_KEYS, compact_every=2)
     _feed(files, source, 0, 2)
-    start_candidate_job(spark, source, vocab, result, ckpt, sink=CandidateSink(table)).awaitTermination()
+    start_candidate_job(spark, source, vocab, result, ckpt, max_files_per_trigger=1, sink=CandidateSink(table)).awaitTermination()
     _feed(files, source, 2, 4)
-    q = start_candidate_job(spark, source, vocab, result, ckpt, sink=_FailFirst(table))
+    q = start_candidate_job(spark, source, vocab, result, ckpt, max_files_per_trigger=1, sink=_FailFirst(table))
     try:
         q.awaitTermination()
         raise AssertionError("the sink should have failed")
     except Exception as e:
         assert "interrupted" in str(e)
-    start_candidate_job(spark, source, vocab, result, ckpt, sink=CandidateSink(table)).awaitTermination()
+    start_candidate_job(spark, source, vocab, result, ckpt, max_files_per_trigger=1, sink=CandidateSink(table)).awaitTermination()
     got = read_stream_candidates(spark, result)
     occ = Tables(spark, scale_dir("sf0.001")).occurrence()
     want = cand.candidate_names(occ, vocab)
@@ -68,6 +75,18 @@ def test_candidate_stream_survives_restarts(spark, scratch):
     assert "/base/" in read_set[0][1] and all("/batch/" in p for _, p in read_set[1:])
 
 
+def test_wanted_stream_equals_the_batch_job(spark, scratch):
+    files = _arrivals(spark, scratch)
+    tables = Tables(spark, scale_dir("sf0.001"))
+    source, result, ckpt = f"{scratch}/src", f"{scratch}/result", f"{scratch}/ckpt"
+    _feed(files, source, 0, 4)
+    start_wanted_job(spark, source, tables.rank_vocabulary(), tables.parsed_name(), result, ckpt, max_files_per_trigger=2).awaitTermination()
+    want = cand.wanted_names(cand.candidate_names(tables.occurrence(), tables.rank_vocabulary()), tables.parsed_name())
+    assert normalise_rows(spark_rows(read_stream_wanted(spark, result))) == normalise_rows(spark_rows(want))
+    published = CommittedTable(spark, result).read_all()
+    assert published is None or published.filter("occ_count <= 10").isEmpty()
+
+
 def test_flagged_daily_stream(spark, scratch):
     files = _arrivals(spark, scratch)
     source, result, ckpt = f"{scratch}/src", f"{scratch}/result", f"{scratch}/ckpt"
