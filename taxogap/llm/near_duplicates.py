@@ -8,7 +8,8 @@ is a few darts per coordinate, however many shingles it has.
 Documents with equal sets of shingles are one copy class and go on as one. Classes that share a band of coordinates
 are compared, first with two hubs of the band: the class that shares most bands with others, as the text that all
 others were made from does, and one drawn by a hash. Where a band still spans several groups, those outside its largest
-group are compared with the others, so that no band of many like documents needs all pairs. Signatures settle clear cases; near the limit the shingles
+group are compared with blocks of the others, and one link is kept for each group that they belong to: no group is
+torn, and a band of many like documents does not need all pairs. Signatures settle clear cases; near the limit the shingles
 themselves are compared. Groups are the connected components of the links.
 
 Null texts and texts without words are like no other document. Texts of fewer than five words are one shingle.
@@ -33,6 +34,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
 #: Signature agreement that settles a pair without a look at its shingles: four standard errors from the limit.
 SURELY_LESS, SURELY_MORE = 0.65, 0.94
+#: Members of a band that one task compares with those outside the band's largest group; larger bands are split.
+BLOCK_MEMBERS = 500
 LAST_ID = np.iinfo(np.int64).max
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -180,21 +183,55 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("copy", "packed").mapInArrow(run, "copy binary, shingles binary")
 
 
+def similar(left: bytes, right: bytes) -> bool:
+    """Whether two packed shingle sets have at least the least similarity."""
+    both = len(np.intersect1d(np.frombuffer(left, np.uint32), np.frombuffer(right, np.uint32), assume_unique=True))
+    return both >= SIMILARITY * (len(left) // 4 + len(right) // 4 - both)
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose shingle sets have at least the least similarity."""
 
     def run(batches):
         for batch in batches:
-            good = []
-            for left, right in zip(batch.column("of_a").to_pylist(), batch.column("of_b").to_pylist()):
-                both = len(np.intersect1d(np.frombuffer(left, np.uint32), np.frombuffer(right, np.uint32)))
-                good.append(both >= SIMILARITY * (len(left) // 4 + len(right) // 4 - both))
+            good = list(map(similar, batch.column("of_a").to_pylist(), batch.column("of_b").to_pylist()))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     return both.select("a", "b", "of_a", "of_b").mapInArrow(run, "a binary, b binary")
 
 
+def links_across(placed: DataFrame, sets: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Links between the groups (``label``) that still share a band: ``a``, ``b``.
+
+    Every member outside a band's ``largest`` group meets all members of other groups, block by block. The likeliest
+    come first, and the first similar one of a group settles it, so a task returns one link for each group at most.
+    """
+    size = BANDS * ROWS
+
+    def run(members: pa.Table, outside: pa.Table) -> pa.Table:
+        links: list[tuple[bytes, bytes]] = []
+        if members.num_rows and outside.num_rows:
+            copies, labels, shingles = (members.column(c).to_pylist() for c in ("copy", "label", "shingles"))
+            signed = np.frombuffer(b"".join(members.column("sketch").to_pylist()), np.uint8).reshape(-1, size)
+            for copy, label, sketch, own in zip(*(outside.column(c).to_pylist() for c in ("copy_", "label_", "sketch_", "shingles_"))):
+                equal = (signed == np.frombuffer(sketch, np.uint8)).mean(axis=1)
+                settled = {label}
+                for i in np.argsort(-equal, kind="stable"):
+                    if equal[i] < SURELY_LESS:
+                        break
+                    if labels[i] not in settled and (equal[i] >= SURELY_MORE or similar(own, shingles[i])):
+                        settled.add(labels[i])
+                        links.append((copy, copies[i]))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.binary()), "b": pa.array([b for _, b in links], pa.binary())})
+
+    known = placed.join(sketches, "copy").join(sets, "copy").withColumn("blocks", F.ceil(F.col("n") / BLOCK_MEMBERS))
+    members = known.select("band", F.pmod(F.xxhash64("copy"), "blocks").alias("block"), "copy", "label", "sketch", "shingles")
+    outside = known.where("label != largest").select("band", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "copy", "label", "sketch", "shingles")
+    outside = outside.toDF("in_band", "in_block", "copy_", "label_", "sketch_", "shingles_")
+    return members.groupBy("band", "block").cogroup(outside.groupBy("in_band", "in_block")).applyInArrow(run, "a binary, b binary")
+
+
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The group of every document with words: doc, tag, copy, and ``label``, the group's first copy class.
 
@@ -216,25 +253,24 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     hubs = central.groupBy("band").agg(F.max_by("copy", F.struct("company", "copy")).alias("hub"), F.min_by("copy", F.xxhash64("copy", "band")).alias("second"))
     shared = stored(shared.join(hubs, "band"), "bands")
 
-    def links_of(pairs: DataFrame, name: str) -> DataFrame:
-        compared = stored(agreement(pairs.distinct(), sketches).where(F.col("equal") >= SURELY_LESS), name)
-        unsure = compared.where(F.col("equal") < SURELY_MORE).select("a", "b")
-        asked = unsure.select(F.col("a").alias("copy")).union(unsure.select("b")).distinct().join(classes.select("copy", "at.*"), "copy")
+    def sets_of(copies: DataFrame, name: str) -> DataFrame:
+        asked = copies.join(classes.select("copy", "at.*"), "copy")
         texts = packed_texts(docs.select("doc", "tag", "text")).join(asked, ["doc", "tag"]).dropDuplicates(["doc", "tag", "copy"])
-        close = similar_pairs(unsure, stored(shingle_sets(texts), f"{name}-shingles"))
-        return stored(compared.where(F.col("equal") >= SURELY_MORE).select("a", "b").unionByName(close), f"{name}-links")
+        return stored(shingle_sets(texts), name)
 
     with_hubs = shared.select("copy", F.explode(F.array("hub", "second")).alias("other")).where("copy != other")
-    links = links_of(with_hubs.select(F.least("copy", "other").alias("a"), F.greatest("copy", "other").alias("b")), "hubs")
+    pairs = with_hubs.select(F.least("copy", "other").alias("a"), F.greatest("copy", "other").alias("b")).distinct()
+    compared = stored(agreement(pairs, sketches).where(F.col("equal") >= SURELY_LESS), "hub-pairs")
+    unsure = compared.where(F.col("equal") < SURELY_MORE).select("a", "b")
+    close = similar_pairs(unsure, sets_of(unsure.select(F.col("a").alias("copy")).union(unsure.select("b")).distinct(), "hub-shingles"))
+    links = stored(compared.where(F.col("equal") >= SURELY_MORE).select("a", "b").unionByName(close), "hub-links")
     groups = stored(linked_components(links, "a", "b"), "groups")
-    placed = shared.where("n > 2").join(groups, F.col("copy") == F.col("item"), "left").select("band", "copy", "hub", "second", F.coalesce("label", "copy").alias("label"))
-    split = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("band")
-    placed = stored(placed.join(split, "band"), "split-bands")
-    sizes = placed.groupBy("band", "label").count().groupBy("band").agg(F.max_by("label", "count").alias("largest"))
-    rest = placed.join(sizes, "band").where("label != largest").select("band", F.col("copy").alias("other"), F.col("label").alias("other_label"))
-    across = placed.join(rest, "band").where("label != other_label and copy not in (hub, second) and other not in (hub, second)")
-    more = links_of(across.select(F.least("copy", "other").alias("a"), F.greatest("copy", "other").alias("b")), "rest")
-    groups = stored(linked_components(links.unionByName(more), "a", "b"), "all-groups")
+    placed = shared.where("n > 2").join(groups, F.col("copy") == F.col("item"), "left").select("band", "copy", "n", F.coalesce("label", "copy").alias("label"))
+    largest = placed.groupBy("band", "label").count().groupBy("band").agg(F.max_by("label", F.struct("count", "label")).alias("largest"), F.count(F.lit(1)).alias("labels"))
+    placed = stored(placed.join(largest.where("labels > 1"), "band"), "split-bands")
+    if not placed.isEmpty():
+        more = stored(links_across(placed, sets_of(placed.select("copy").distinct(), "split-shingles"), sketches), "more-links")
+        groups = stored(linked_components(links.unionByName(more), "a", "b"), "all-groups")
     return signed.select("doc", "tag", "copy").join(groups, F.col("copy") == F.col("item"), "left").select("doc", "tag", "copy", F.coalesce("label", "copy").alias("label"))
 
 
