@@ -472,6 +472,6 @@ def wanted_name_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wanted names a new backbone release added, dropped or kept, by name."""
     t = _tables(spark, data_dir)
     vocab, parsed = t.rank_vocabulary(), t.parsed_name()
-    previous = cand.wanted_names(cand.candidate_names(t.occurrence_previous(), vocab), parsed)
-    current = cand.wanted_names(cand.candidate_names(t.occurrence(), vocab), parsed)
+    previous = cand.wanted_groups(cand.count_candidates(t.occurrence_previous(), vocab), parsed)
+    current = cand.wanted_groups(cand.count_candidates(t.occurrence(), vocab), parsed)
     return rel.wanted_name_changes(previous, current)

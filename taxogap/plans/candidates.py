@@ -114,11 +114,15 @@ def names_in_several_groups(candidates: DataFrame) -> DataFrame:
     return _per_name(candidates).filter(F.col("groups") > 1)
 
 
+def wanted_groups(candidates: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Candidate rows whose name has an accepted answer, each once and without the parser's fields."""
+    accepted = keep_name_types(parsed, ACCEPTED_NAME_TYPES).select("scientificName")
+    return candidates.join(accepted, candidates["v_scientificname"] == accepted["scientificName"], "left_semi")
+
+
 def wanted_name_counts(candidates: DataFrame, parsed: DataFrame) -> DataFrame:
     """Distinct wanted names with the records of all their candidate rows."""
-    accepted = keep_name_types(parsed, ACCEPTED_NAME_TYPES).select("scientificName")
-    wanted = candidates.join(accepted, candidates["v_scientificname"] == accepted["scientificName"], "left_semi")
-    return wanted.groupBy("v_scientificname").agg(F.sum("occ_count").cast("long").alias("occ_count"))
+    return wanted_groups(candidates, parsed).groupBy("v_scientificname").agg(F.sum("occ_count").cast("long").alias("occ_count"))
 
 
 def qualifying_records(

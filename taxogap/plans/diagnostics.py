@@ -12,7 +12,7 @@ from taxogap.criteria import (
     Screen,
     distinct_in_order,
 )
-from taxogap.functions import has_flag, is_binomial, percent_of, rank_gap, rank_level
+from taxogap.functions import has_flag, is_binomial, percent_of, rank_gap, rank_level, utc_day
 from taxogap.operators.aggregates import (
     count_family_gaps,
     count_family_names,
@@ -298,8 +298,7 @@ def flag_rate_by_event_year(occurrences: DataFrame, flag: str = HIGHER_RANK_FLAG
     Shows whether old records (historic collections) drive the gaps. A null
     kingdom or event date forms its own group.
     """
-    year = F.year(F.date_from_unix_date(F.floor(F.unix_micros("eventdate") / F.lit(86_400_000_000)).cast("int")))
-    counts = occurrences.groupBy("kingdom", year.alias("event_year")).agg(
+    counts = occurrences.groupBy("kingdom", F.year(utc_day("eventdate")).alias("event_year")).agg(
         F.count(F.lit(1)).alias("records"), F.count_if(has_flag(flag)).alias("flagged")
     )
     return counts.withColumn("share", (F.col("flagged") / F.col("records")).cast("double"))

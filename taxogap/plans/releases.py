@@ -11,7 +11,7 @@ from taxogap.operators.aggregates import count_name_status, count_snapshot_names
 from taxogap.operators.filters import with_issue_flag
 from taxogap.operators.joins import mark_name_membership, rows_whose_name_is_absent
 from taxogap.operators.screens import screen_snapshot_records
-from taxogap.schemas import CANDIDATE_COLUMNS, SNAPSHOT_KEYS, SNAPSHOT_SCHEMA
+from taxogap.schemas import SNAPSHOT_KEYS, SNAPSHOT_SCHEMA
 from taxogap.sources.readers import read_name_snapshot
 from taxogap.sources.writers import write_name_snapshot
 
@@ -129,15 +129,13 @@ def release_comparison(
 def wanted_name_changes(previous_wanted: DataFrame, current_wanted: DataFrame) -> DataFrame:
     """Wanted names added, dropped or kept between two releases, compared by exact name.
 
-    Each side is reduced to one row per name (its records summed over its
-    wanted rows, counted once per candidate group) before a full outer join,
-    so the join moves one row per name. ``status`` is ``added`` (wanted only
+    Both sides hold one row per wanted candidate group. Each is reduced to one
+    row per name before a full outer join, so the join moves one row per name. ``status`` is ``added`` (wanted only
     now), ``dropped`` (wanted only before) or ``kept``.
     """
 
     def per_name(wanted: DataFrame, prefix: str) -> DataFrame:
-        groups = wanted.select(*[c for c in wanted.columns if c in CANDIDATE_COLUMNS]).dropDuplicates()
-        return groups.groupBy("v_scientificname").agg(
+        return wanted.groupBy("v_scientificname").agg(
             F.sum("occ_count").cast("long").alias(f"{prefix}_occ_count"),
             F.count(F.lit(1)).alias(f"{prefix}_groups"),
         )

@@ -77,7 +77,6 @@ CANDIDATE_OUTPUT_KEYS = tuple(
     "interpreted_scientificname" if k == "scientificname" else k for k in CANDIDATE_KEYS
 )
 CANDIDATE_MEASURES = ("occ_count", "n_dataset", "n_publisher", "datasetkeys")
-CANDIDATE_COLUMNS = CANDIDATE_OUTPUT_KEYS + CANDIDATE_MEASURES
 
 CANDIDATE_SCHEMA = struct(
     *[(k, I if k.endswith("key") else S) for k in CANDIDATE_OUTPUT_KEYS],

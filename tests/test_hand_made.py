@@ -170,3 +170,76 @@ def test_name_type_counts_and_informal_names(spark):
 def test_candidate_schema_holds_for_no_rows(spark):
     none = cand.candidate_names(spark.createDataFrame([], OCCURRENCE_SCHEMA), vocabulary(spark))
     assert none.isEmpty() and none.columns == CANDIDATE_SCHEMA.fieldNames()
+
+
+# Reports on a few records: two names stuck at family level, one at kingdom level, one matched.
+KINGDOM_ONLY = {"taxonrank": "KINGDOM", "scientificname": "Animalia", "v_scientificname": "Mus novus", "datasetkey": "d2", "familykey": None, "family": None}
+MATCHED = {"taxonrank": "SPECIES", "scientificname": "Larus alter", "v_scientificname": "Larus alter", "issue": [], "v_taxonrank": "odd"}
+
+
+def report_records(spark):
+    return occurrences(spark, {}, {}, {"v_scientificname": "Larus rarus", "v_taxonrank": "junk"}, KINGDOM_ONLY, MATCHED, MATCHED | {"v_taxonrank": None})
+
+
+def test_rank_gap_reports(spark):
+    rows, ranks = report_records(spark), vocabulary(spark)
+    assert rows_of(diagnostics.rank_pair_counts(rows), "*") == [
+        ("junk", "FAMILY", "Animalia", 1, 1), ("species", "FAMILY", "Animalia", 2, 1), ("species", "KINGDOM", "Animalia", 1, 1),
+    ]
+    kingdom = ("Animalia", "species", "KINGDOM", "SPECIES", 1, 1, 7, 1, 6)
+    assert rows_of(diagnostics.rank_gap_matrix(rows, ranks, 1), "*") == [("Animalia", "species", "FAMILY", "SPECIES", 2, 1, 3, 1, 2), kingdom]
+    assert rows_of(diagnostics.rank_gap_matrix(rows, ranks), "*") == [kingdom]
+    assert rows_of(diagnostics.rank_gap_report(rows, ranks), "*") == [kingdom]
+    assert rows_of(diagnostics.rank_gap_distribution(rows, ranks), "*") == [("Animalia", 2, 2, 1), ("Animalia", 6, 1, 1), ("Animalia", None, 1, 1)]
+    assert rows_of(diagnostics.kingdom_gap_summary(rows), "*") == [("Animalia", 6, 4, 3)]
+
+
+def test_family_reports(spark):
+    rows, ranks = report_records(spark), vocabulary(spark)
+    assert rows_of(diagnostics.family_totals(rows), "*") == [(70, 5), (None, 1)]
+    assert rows_of(diagnostics.family_name_breakdown(rows, ranks, 70), "v_scientificname", "n_occ", "n_ds") == [("Larus fictus", 2, 1)]
+    assert rows_of(diagnostics.family_name_breakdown_all(rows, ranks), "familykey", "v_scientificname", "n_occ") == [(70, "Larus fictus", 2)]
+
+
+def test_spelling_reports(spark):
+    rows, ranks = report_records(spark), vocabulary(spark)
+    assert rows_of(diagnostics.rank_spelling_coverage(rows, ranks), "*") == [
+        ("junk", 1, "empty", None), ("odd", 1, "absent", None), ("species", 3, "mapped", "SPECIES"), (None, 1, "absent", None),
+    ]
+    assert rows_of(diagnostics.dataset_unmapped_spellings(rows, ranks), "*") == [("d1", "junk", 1, "empty"), ("d1", "odd", 1, "absent")]
+
+
+def test_flag_rate_by_event_year(spark):
+    old = datetime.datetime(1999, 12, 31, 23, 30, tzinfo=datetime.timezone.utc)
+    rows = occurrences(spark, {"eventdate": old}, MATCHED | {"eventdate": old}, {})
+    assert rows_of(diagnostics.flag_rate_by_event_year(rows), "*") == [("Animalia", 1999, 2, 1, 0.5), ("Animalia", None, 1, 1, 1.0)]
+
+
+def test_name_status(spark):
+    before, now = report_records(spark), occurrences(spark, MATCHED, {"issue": None})
+    assert rows_of(rel.previous_name_status(occurrences(spark, {}, {}, MATCHED, {"issue": None})), "*") == [
+        (False, "SPECIES", "Larus alter", 1), (None, "FAMILY", "Larus fictus", 1), (True, "FAMILY", "Larus fictus", 2),
+    ]
+    assert rows_of(rel.name_status_changes(before, now), "*") == [
+        ("Larus alter", 2, 0, 1, 0), ("Larus fictus", 2, 2, 1, 0), ("Larus rarus", 1, 1, 0, 0), ("Mus novus", 1, 1, 0, 0),
+    ]
+    assert rows_of(rel.name_snapshot(before, vocabulary(spark)), "v_scientificname", "count", "datasets") == [("Larus fictus", 2, 1)]
+
+
+def test_leaderboards(spark):
+    rows = occurrences(spark, {"countrycode": "SE"}, times=9).unionByName(occurrences(spark, {"countrycode": "NO", "datasetkey": "d2", "publishingorgkey": "p2"}, times=2))
+    rows = rows.unionByName(occurrences(spark, {"v_scientificname": "Larus rarus"}, times=10))
+    assert rows_of(cand.publisher_gap_leaderboard(rows, vocabulary(spark)), "*") == [("p1", 9, 1, 1), ("p2", 2, 1, 1)]
+    assert rows_of(cand.dataset_gap_leaderboard(rows, vocabulary(spark)), "*") == [("d1", "p1", 9, 1), ("d2", "p2", 2, 1)]
+    assert rows_of(cand.country_gap_leaderboard(rows, vocabulary(spark)), "*") == [("NO", 2, 1, 1), ("SE", 9, 1, 1)]
+
+
+def test_wanted_name_changes(spark):
+    ranks, parsed = vocabulary(spark), answers(spark, ("Larus fictus", "SCIENTIFIC"), ("Larus fictus", "INFORMAL"), ("Larus novus", "SCIENTIFIC"), ("Larus rarus", "VIRUS"))
+
+    def wanted(*changes, times):
+        return cand.wanted_groups(cand.count_candidates(occurrences(spark, *changes, times=times), ranks), parsed)
+
+    before = wanted({}, {"v_family": "Laridae"}, {"v_scientificname": "Larus rarus"}, times=11)
+    now = wanted({}, {"v_scientificname": "Larus novus"}, times=12)
+    assert rows_of(rel.wanted_name_changes(before, now), "*") == [("Larus fictus", "kept", 22, 12, 2, 1), ("Larus novus", "added", 0, 12, 0, 1)]
