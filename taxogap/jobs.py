@@ -446,6 +446,13 @@ def spelling_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.spelling_variant_groups(t.occurrence(), t.parsed_name())
 
 
+def wanted_name_corrections(spark: SparkSession, data_dir: str, most: int = 2) -> DataFrame:
+    """Backbone species that a wanted name may misspell or already equal."""
+    t = _tables(spark, data_dir)
+    wanted = cand.wanted_name_counts(cand.count_candidates(t.occurrence(), t.rank_vocabulary()), t.parsed_name())
+    return variants.wanted_name_corrections(wanted, t.occurrence(), most)
+
+
 def name_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted parser verdict for every verbatim name, learned from parser answers."""
     t = _tables(spark, data_dir)

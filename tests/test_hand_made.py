@@ -1,6 +1,8 @@
 """Small hand-made tables with the expected rows written out. All names, keys and dates are made up for the tests."""
 
 import datetime
+import random
+import unicodedata
 
 import pytest
 
@@ -9,6 +11,7 @@ from taxogap.plans import candidates as cand
 from taxogap.plans import diagnostics, estimates, parsing
 from taxogap.plans import history as hist
 from taxogap.plans import releases as rel
+from taxogap.plans import variants
 from taxogap.plans.exports import name_request_list, wanted_report_parts
 from taxogap.schemas import CANDIDATE_SCHEMA, OCCURRENCE_SCHEMA, PARSED_NAME_SCHEMA, WANTED_SCHEMA
 from taxogap.sources.readers import validate_rank_vocabulary
@@ -243,3 +246,28 @@ def test_wanted_name_changes(spark):
     before = wanted({}, {"v_family": "Laridae"}, {"v_scientificname": "Larus rarus"}, times=11)
     now = wanted({}, {"v_scientificname": "Larus novus"}, times=12)
     assert rows_of(rel.wanted_name_changes(before, now), "*") == [("Larus fictus", "kept", 22, 12, 2, 1), ("Larus novus", "added", 0, 12, 0, 1)]
+
+
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, last = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_corrections_equal_all_pairs_compared(spark):
+    draw, letters = random.Random(4), "abcé"
+    made = ["".join(draw.choices(letters, k=draw.randint(1, 5))) + " " + "".join(draw.choices(letters, k=draw.randint(1, 6))) for _ in range(160)]
+    wanted, species = [*made[:60], "Xx", "LARUS  fictus Smith"], [*made[40:], "Larus fictus L.", "larus fictu"]
+    rows = occurrences(spark, *({"taxonrank": "SPECIES", "scientificname": s} for s in species))
+    names = spark.createDataFrame([(w, 7) for w in set(wanted)], "v_scientificname string, occ_count long")
+
+    def plain(name):
+        return " ".join([w for w in unicodedata.normalize("NFC", name).lower().split(" ") if w][:2])
+
+    want = {(w, s, edits(plain(w), plain(s)), 7) for w in wanted for s in species if " " in w and edits(plain(w), plain(s)) <= 2}
+    got = [tuple(r) for r in variants.wanted_name_corrections(names, rows).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+    assert ("LARUS  fictus Smith", "Larus fictus L.", 0, 7) in want
