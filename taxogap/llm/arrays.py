@@ -11,10 +11,20 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+#: Rows that a task gets from Spark at once.
+BATCH_ROWS = 1000
 #: Text bytes that a task works on at once; one longer text stands alone.
 SLICE_BYTES = 4 << 20
 
 
+def in_small_batches(frame: DataFrame) -> DataFrame:
+    """Have Spark hand rows to Python in small batches, as whole texts can be long; lowers the session's setting."""
+    conf, name = frame.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= BATCH_ROWS:
+        conf.set(name, str(BATCH_ROWS))
+    return frame
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each slice holds at most ``limit`` bytes of one column, or a single row."""
     for batch in batches:
@@ -70,4 +80,4 @@ def packed_texts(docs: DataFrame) -> DataFrame:
             texts = [None if t is None else press.compress(t.encode("utf-8", "surrogatepass")) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in kept] + [pa.array(texts, pa.binary())], [f.name for f in kept] + ["packed"])
 
-    return docs.mapInArrow(run, T.StructType([*kept, T.StructField("packed", T.BinaryType())]))
+    return in_small_batches(docs).mapInArrow(run, T.StructType([*kept, T.StructField("packed", T.BinaryType())]))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taxogap.llm.arrays import packed, ranges, text_slices
+from taxogap.llm.arrays import in_small_batches, packed, ranges, text_slices
 from taxogap.llm.chunks import ChunkTable, split_spaces
 
 #: Moves the last character of a word to a range of its own, so that word ends are symbols like any other.
@@ -215,7 +215,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | None = None, decode:
                 columns.append(coder.decode(ids, starts))
             yield pa.RecordBatch.from_arrays(columns, [f.name for f in kept] + list(added))
 
-    return docs.mapInArrow(run, T.StructType(kept + [T.StructField(n, t) for n, t in added.items()]))
+    return in_small_batches(docs).mapInArrow(run, T.StructType(kept + [T.StructField(n, t) for n, t in added.items()]))
 
 
 def token_digests(spark, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:

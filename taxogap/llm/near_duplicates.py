@@ -7,10 +7,10 @@ is a few darts per coordinate, however many shingles it has.
 
 Documents with equal sets of shingles are one copy class and go on as one. Classes that share a band of coordinates
 are compared, first with two hubs of the band: the class that shares most bands with others, as the text that all
-others were made from does, and one drawn by a hash. Where a band still spans several groups, those outside its largest
-group are compared with blocks of the others, and one link is kept for each group that they belong to: no group is
-torn, and a band of many like documents does not need all pairs. Signatures settle clear cases; near the limit the shingles
-themselves are compared. Groups are the connected components of the links.
+others were made from does, and one drawn by a hash. Where a band still spans several groups, those outside its
+largest group are compared with blocks of the others, and one link is kept for each group that they belong to: no
+group is torn, and a band of many like documents does not need all pairs. Signatures settle clear cases; near the
+limit the shingles themselves are compared. Groups are the connected components of the links.
 
 Null texts and texts without words are like no other document. Texts of fewer than five words are one shingle.
 Repeated rows are copies. Null ids are allowed and rank last.
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxogap.llm.arrays import packed, packed_texts, text_bytes, text_slices, with_texts
+from taxogap.llm.arrays import in_small_batches, packed, packed_texts, text_bytes, text_slices, with_texts
 from taxogap.operators.components import linked_components
 from taxogap.settings import run_folder
 
@@ -130,7 +130,7 @@ def signatures_of(docs: DataFrame, weigh: Callable[[np.ndarray], np.ndarray] | N
     size = BANDS * ROWS
 
     def run(batches):
-        for batch in text_slices(batches, limit=1 << 20):
+        for batch in text_slices(batches, limit=512 << 10):
             raw, starts = text_bytes(batch.column("text"))
             shingles, row = shingles_of(raw, starts)
             n = len(batch)
@@ -153,7 +153,7 @@ def signatures_of(docs: DataFrame, weigh: Callable[[np.ndarray], np.ndarray] | N
                 ["doc", "tag", "copy", "bands", "sketch"],
             )
 
-    return docs.select("doc", "tag", "text").mapInArrow(run, "doc long, tag long, copy binary, bands array<long>, sketch binary")
+    return in_small_batches(docs.select("doc", "tag", "text")).mapInArrow(run, "doc long, tag long, copy binary, bands array<long>, sketch binary")
 
 
 def agreement(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -175,12 +175,12 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for texts in text_slices([with_texts(batch)], limit=1 << 20):
+            for texts in text_slices([with_texts(batch)], limit=512 << 10):
                 shingles, row = shingles_of(*text_bytes(texts.column("text")))
                 starts = np.searchsorted(row, np.arange(len(texts) + 1))
                 yield pa.RecordBatch.from_arrays([texts.column("copy"), packed((shingles >> np.uint64(32)).astype(np.uint32), starts)], ["copy", "shingles"])
 
-    return docs.select("copy", "packed").mapInArrow(run, "copy binary, shingles binary")
+    return in_small_batches(docs.select("copy", "packed")).mapInArrow(run, "copy binary, shingles binary")
 
 
 def similar(left: bytes, right: bytes) -> bool:

@@ -23,7 +23,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxogap.llm.arrays import packed, text_slices
+from taxogap.llm.arrays import in_small_batches, packed, text_slices
 from taxogap.llm.bpe import byte_letters
 from taxogap.llm.chunks import ChunkTable, split_spaces
 from taxogap.settings import run_folder
@@ -110,7 +110,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, sequence: i
                 ["doc_id", "piece", "start", "length", "ids"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary")
+    return in_small_batches(docs.select("doc_id", "text")).mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary")
 
 
 class Grouping:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taxogap.llm.arrays import text_slices
+from taxogap.llm.arrays import in_small_batches, text_slices
 from taxogap.llm.private_examples import LABELLED_LINES
 
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -245,7 +245,7 @@ def find_private_data(docs: DataFrame) -> DataFrame:
             named = [[dict(zip(("kind", "start", "end", "pattern"), s)) for s in of_text] for of_text in spans]
             yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in kept] + [pa.array(named, kind)], schema.names)
 
-    return docs.mapInArrow(run, schema)
+    return in_small_batches(docs).mapInArrow(run, schema)
 
 
 def mask_private_data(docs: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxogap.llm.arrays import packed_texts, text_bytes, text_slices, with_texts
+from taxogap.llm.arrays import in_small_batches, packed_texts, text_bytes, text_slices, with_texts
 from taxogap.settings import run_folder
 
 WINDOW = 50
@@ -33,6 +33,8 @@ SIDE = WINDOW - GRAM  # bytes that a window can reach beyond its gram on one sid
 NEAR = SIDE // 2  # a window reaches at least this far on one side
 #: Entries that one task refines at once; more text makes more buckets.
 BUCKET_ENTRIES = 700_000
+#: Text bytes whose buckets a task names at once.
+SLICE_BYTES = 256 << 10
 #: Text bytes that a task reads before it sends entries off.
 SEND_BYTES = 8 << 20
 LAST_ID = np.iinfo(np.int64).max
@@ -178,7 +180,7 @@ def text_entries(docs: DataFrame, buckets: int, describe_batch) -> DataFrame:
     def run(batches):
         parts, read = [], 0
         for batch in batches:
-            for texts in text_slices([with_texts(batch)], limit=1 << 20):
+            for texts in text_slices([with_texts(batch)], limit=SLICE_BYTES):
                 raw, starts = text_bytes(texts.column("text"))
                 parts.append(describe_batch(texts, raw, starts))
                 read += len(raw)
@@ -188,7 +190,7 @@ def text_entries(docs: DataFrame, buckets: int, describe_batch) -> DataFrame:
         if parts:
             yield from deal(parts, buckets)
 
-    return docs.mapInArrow(run, "bucket int, entries binary")
+    return in_small_batches(docs).mapInArrow(run, "bucket int, entries binary")
 
 
 def anchor_entries(docs: DataFrame, buckets: int) -> DataFrame:
@@ -295,7 +297,7 @@ def cut_repeats(found: DataFrame, characters: bool = False) -> DataFrame:
     rest = [f for f in found.schema.fields if f.name not in ("spans", "packed", "kept", "n_bytes", "n_removed", "n_spans")]
 
     def run(batches):
-        for batch in text_slices(batches, "packed", limit=1 << 20):
+        for batch in text_slices(batches, "packed", limit=SLICE_BYTES):
             kept, numbers = [], []
             for text, spans in zip(batch.column("packed"), batch.column("spans")):
                 data = zstandard.decompress(text.as_py()) if text.is_valid else b""
@@ -320,7 +322,7 @@ def cut_repeats(found: DataFrame, characters: bool = False) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in rest] + [pa.array(kept, pa.binary()), *columns], [f.name for f in rest] + ["kept", "n_bytes", "n_removed", "n_spans"])
 
     fields = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rest] + ["kept binary, n_bytes long, n_removed long, n_spans long"])
-    return found.mapInArrow(run, fields)
+    return in_small_batches(found).mapInArrow(run, fields)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taxogap.llm.arrays import text_slices
+from taxogap.llm.arrays import in_small_batches, text_slices
 
 #: Labelled texts of each kind that the dictionaries are trained on at most, and their longest total in characters.
 TRAINING_TEXTS = 3000
@@ -162,7 +162,7 @@ def score_toxicity(docs: DataFrame, model: Model | None, column: str = "score")
             scores = model.scores([plain(t) for t in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in kept] + [pa.array(scores)], [f.name for f in kept] + [column])
 
-    return docs.mapInArrow(run, T.StructType([*kept, T.StructField(column, T.DoubleType())]))
+    return in_small_batches(docs).mapInArrow(run, T.StructType([*kept, T.StructField(column, T.DoubleType())]))
 
 
 def held_out() -> Column:
