@@ -86,31 +86,26 @@ def hashed(docs: DataFrame) -> DataFrame:
 
 
 def score_quality(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Add ``weak_label``, the posterior of the votes, and ``quality``, the scorer's probability, to documents.
-
-    ``docs`` has a ``doc_id`` and a ``text``.
-    """
-    docs = docs.drop("weak_label", "quality", "features")
+    """Add ``quality``, the scorer's probability that a text is good, to documents with a ``doc_id`` and a ``text``."""
+    docs = docs.drop("quality", "features")
     stored = run_folder(spark, "quality-votes")
-    with_votes(docs.select("doc_id", "text")).select("doc_id", "votes").write.parquet(stored)
-    counted = spark.read.parquet(stored).groupBy("votes").count().collect()
+    with_votes(docs.select("doc_id", "text")).select("doc_id", F.array_join("votes", ",").alias("votes")).write.parquet(stored)
+    votes = spark.read.parquet(stored)
+    counted = votes.groupBy("votes").count().collect()
     if not counted:
-        return docs.select("*", F.lit(None).cast("double").alias("weak_label"), F.lit(None).cast("double").alias("quality"))
-    posterior = labeller_accuracies(np.array([r["votes"] for r in counted], float), np.array([r["count"] for r in counted], float))
-    of_votes = F.create_map(*(F.lit(x) for r, p in zip(counted, posterior) for x in (",".join(map(str, r["votes"])), float(p))))
-    labelled = with_votes(docs).withColumn("weak_label", F.element_at(of_votes, F.array_join("votes", ","))).drop("votes")
-    drawn = spark.read.parquet(stored).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
-    sample = hashed(labelled.join(F.broadcast(drawn), "doc_id"))
+        return docs.withColumn("quality", F.lit(None).cast("double"))
+    posterior = labeller_accuracies(np.array([r["votes"].split(",") for r in counted], float), np.array([r["count"] for r in counted], float))
+    of_votes = F.create_map(*(F.lit(x) for r, p in zip(counted, posterior) for x in (r["votes"], float(p))))
+    drawn = votes.groupBy("doc_id").agg(F.min("votes").alias("votes")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
+    sample = hashed(docs.select("doc_id", "text").join(F.broadcast(drawn.withColumn("weak_label", F.element_at(of_votes, F.col("votes")))), "doc_id"))
     both = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("weak_label").alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("weak_label")).alias("weight"))))
-    training = sample.select("features", both.alias("of")).select("features", "of.*").where("weight > 0.001")
     path = run_folder(spark, "quality-training")
-    training.write.parquet(path)
+    sample.select("features", both.alias("of")).select("features", "of.*").where("weight > 0.001").write.parquet(path)
     scorer = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=40).fit(spark.read.parquet(path))
-    scored = scorer.transform(hashed(labelled))
-    return scored.select(*docs.columns, "weak_label", vector_to_array("probability")[1].alias("quality"))
+    return scorer.transform(hashed(docs)).select(*docs.columns, vector_to_array("probability")[1].alias("quality"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the quality of all documents and keep those that are more likely good than poor."""
     scored = score_quality(spark, spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
-    return scored.select("doc_id", "weak_label", "quality", (F.col("quality") >= 0.5).alias("kept"))
+    return scored.select("doc_id", "quality", (F.col("quality") >= 0.5).alias("kept"))
