@@ -1,13 +1,14 @@
 """Exact removal of passages that an earlier document also holds, by bucket-pointer refinement of string buckets.
 
-A string's bucket is named by a number that is made from the numbers of its parts: the bucket of 2 bytes from those
-of its bytes, of 4 bytes from those of 2 at the later offset, and so on. That gives buckets of whole contexts without
-comparing strings, and every length reuses what was worked out for the shorter ones.
+A string's bucket is named by a number that is made from the numbers of its parts: the bucket of 2 bytes from those of
+its bytes, of 4 bytes from that of 2 and the one at the later offset, and so on. That gives buckets of whole contexts
+without comparing strings, and every length reuses what was worked out for the shorter ones.
 
 1. ``anchor_entries``: each task names the 12-byte buckets at all positions and keeps the least of every 50-byte
    window. Equal windows keep the same position, so about a twentieth of the positions stands for all windows.
-2. ``refine``: entries of equal buckets meet. Where all that a window can reach around the position agrees, all but the least document
-   repeat them; where only the near side agrees, the border of the repeat is looked at byte by byte in step 3.
+2. ``refine``: entries of equal buckets meet. Where all that a window can reach around the position agrees, all but
+   the least document repeat them; where only the near side agrees, the border of the repeat is looked at byte by byte
+   in step 3.
 3. ``border_entries``, ``repeated_windows``: the 50-byte windows at such borders are named one by one and meet.
 
 Matches never cross documents. Null texts are empty. Rows with the same ``doc_id`` are documents of equal rank and
@@ -20,11 +21,12 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxogap.llm.arrays import in_small_batches, packed_texts, text_bytes, text_slices, with_texts
+from taxogap.llm.arrays import in_small_batches, packed, packed_texts, text_bytes, text_slices, with_texts
 from taxogap.settings import run_folder
 
 WINDOW = 50
@@ -32,7 +34,7 @@ GRAM = 12
 SIDE = WINDOW - GRAM  # bytes that a window can reach beyond its gram on one side
 NEAR = SIDE // 2  # a window reaches at least this far on one side
 #: Entries that one task refines at once; more text makes more buckets.
-BUCKET_ENTRIES = 700_000
+BUCKET_ENTRIES = 350_000
 #: Text bytes whose buckets a task names at once.
 SLICE_BYTES = 256 << 10
 #: Text bytes that a task reads before it sends entries off.
@@ -57,18 +59,21 @@ def joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 class Buckets:
-    """Bucket numbers of the strings of 1, 2, 4, 8, 16 bytes at every position, and of other lengths on request."""
+    """Bucket numbers of the strings of 1, 2, 4, 8 bytes at every position, and of other lengths on request.
+
+    Up to 8 bytes the number is the string itself.
+    """
 
     def __init__(self, raw: np.ndarray):
-        self.levels = [raw.astype(np.uint64) + np.uint64(1)]
-        for power in range(4):
-            last = self.levels[-1]
-            self.levels.append(joined(last[: -(1 << power)], last[1 << power :]) if len(last) > 1 << power else last[:0])
+        self.levels = [raw.astype(np.uint64)]
+        for power in range(3):
+            last, reach = self.levels[-1], 1 << power
+            self.levels.append((last[:-reach] << np.uint64(8 * reach)) | last[reach:] if len(last) > reach else last[:0])
 
     def at(self, positions: np.ndarray | slice, size: int) -> np.ndarray:
         """Bucket numbers of the strings of ``size`` bytes at some positions, joined from the longest parts."""
         found, done = None, 0
-        for power in range(4, -1, -1):
+        for power in range(3, -1, -1):
             while size - done >= 1 << power:
                 part = self.levels[power][slice(done, done + positions.stop) if isinstance(positions, slice) else positions + done]
                 found = part if found is None else joined(found, part)
@@ -289,6 +294,20 @@ def find_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return lean.join(spans, ["doc", "tag"], "left").drop("doc", "tag")
 
 
+def removed_bytes(raw: np.ndarray, starts: np.ndarray, spans: pa.Array, characters: bool) -> np.ndarray:
+    """Which bytes of texts laid end to end lie in their spans, of characters only those that lie there as a whole."""
+    row = np.repeat(np.arange(len(spans)), pc.list_value_length(spans).fill_null(0).to_numpy())
+    begin, end = (starts[row] + np.minimum(spans.flatten().field(name).to_numpy(), np.diff(starts)[row]) for name in ("start", "end"))
+    depth = np.bincount(begin, minlength=len(raw) + 1) - np.bincount(end, minlength=len(raw) + 1)
+    gone = np.cumsum(depth[:-1]) > 0
+    if characters and len(raw):
+        character = np.cumsum((raw & 0xC0) != 0x80)
+        stays = np.zeros(character[-1] + 1, bool)
+        stays[character[~gone]] = True
+        gone &= ~stays[character]
+    return gone
+
+
 def cut_repeats(found: DataFrame, characters: bool = False) -> DataFrame:
     """Replace ``spans`` by ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
@@ -297,29 +316,16 @@ def cut_repeats(found: DataFrame, characters: bool = False) -> DataFrame:
     rest = [f for f in found.schema.fields if f.name not in ("spans", "packed", "kept", "n_bytes", "n_removed", "n_spans")]
 
     def run(batches):
-        for batch in text_slices(batches, "packed", limit=SLICE_BYTES):
-            kept, numbers = [], []
-            for text, spans in zip(batch.column("packed"), batch.column("spans")):
-                data = zstandard.decompress(text.as_py()) if text.is_valid else b""
-                parts, done, removed, runs = [], 0, 0, 0
-                merged: list[list[int]] = []
-                for span in spans.as_py() or ():
-                    start, end = span["start"], min(span["end"], len(data))
-                    if merged and start <= merged[-1][1]:
-                        merged[-1][1] = max(merged[-1][1], end)
-                    else:
-                        merged.append([start, end])
-                for start, end in merged:
-                    while characters and start < end and data[start] & 0xC0 == 0x80:
-                        start += 1
-                    while characters and start < end < len(data) and data[end] & 0xC0 == 0x80:
-                        end -= 1
-                    parts.append(data[done:start])
-                    done, removed, runs = end, removed + end - start, runs + (end > start)
-                kept.append(b"".join([*parts, data[done:]]))
-                numbers.append((len(data), removed, runs))
-            columns = [pa.array(c, pa.int64()) for c in zip(*numbers)]
-            yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in rest] + [pa.array(kept, pa.binary()), *columns], [f.name for f in rest] + ["kept", "n_bytes", "n_removed", "n_spans"])
+        for batch in batches:
+            for texts in text_slices([with_texts(batch)], limit=SLICE_BYTES):
+                raw, starts = text_bytes(texts.column("text"))
+                gone = removed_bytes(raw, starts, texts.column("spans"), characters)
+                before = np.append(0, np.cumsum(gone))[starts]
+                begins = gone & ~np.append(False, gone[:-1])[: len(gone)]
+                begins[starts[:-1][np.diff(starts) > 0]] = gone[starts[:-1][np.diff(starts) > 0]]
+                counts = [np.diff(starts), np.diff(before), np.diff(np.append(0, np.cumsum(begins))[starts])]
+                columns = [packed(raw[~gone], starts - before), *(pa.array(c.astype(np.int64)) for c in counts)]
+                yield pa.RecordBatch.from_arrays([texts.column(f.name) for f in rest] + columns, [f.name for f in rest] + ["kept", "n_bytes", "n_removed", "n_spans"])
 
     fields = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rest] + ["kept binary, n_bytes long, n_removed long, n_spans long"])
     return in_small_batches(found).mapInArrow(run, fields)
