@@ -44,8 +44,8 @@ LAST_ID = np.iinfo(np.int64).max
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 SECOND = np.uint64(0xC2B2AE3D27D4EB4F)
 
-ENTRY = np.dtype([("gram", "<u8"), ("around", "<u4"), ("left", "<u2"), ("right", "<u2"), ("doc", "<i8"), ("tag", "<u2"), ("at", "<i4")])
-WINDOW_ENTRY = np.dtype([("window", "<u8"), ("doc", "<i8"), ("tag", "<u2"), ("at", "<i4")])
+ENTRY = np.dtype([("gram", "<u8"), ("around", "<u4"), ("left", "<u2"), ("right", "<u2"), ("doc", "<i8"), ("tag", "<i8"), ("at", "<i4")])
+WINDOW_ENTRY = np.dtype([("window", "<u8"), ("doc", "<i8"), ("tag", "<i8"), ("at", "<i4")])
 
 
 def joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -202,7 +202,7 @@ def anchor_entries(docs: DataFrame, buckets: int) -> DataFrame:
     """Entries for the anchors of all documents."""
 
     def run(batch: pa.RecordBatch, raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        return describe(raw, starts, batch.column("doc").to_numpy(), batch.column("tag").to_numpy().astype(np.uint16))
+        return describe(raw, starts, batch.column("doc").to_numpy(), batch.column("tag").to_numpy())
 
     return text_entries(docs.select("doc", "tag", "text"), buckets, run)
 
@@ -225,9 +225,9 @@ def refine(dealt: DataFrame) -> DataFrame:
         return pa.concat_tables([rows(again, 0), rows(first[side > 0], side[side > 0])])
 
     def rows(entries: np.ndarray, side) -> pa.Table:
-        return pa.table({"doc": entries["doc"], "tag": entries["tag"].astype(np.int32), "at": entries["at"], "side": np.broadcast_to(np.int8(side), len(entries)).copy()})
+        return pa.table({"doc": entries["doc"], "tag": entries["tag"], "at": entries["at"], "side": np.broadcast_to(np.int8(side), len(entries)).copy()})
 
-    return dealt.groupBy("bucket").applyInArrow(run, "doc long, tag int, at int, side byte")
+    return dealt.groupBy("bucket").applyInArrow(run, "doc long, tag long, at int, side byte")
 
 
 def border_entries(docs: DataFrame, places: DataFrame, buckets: int) -> DataFrame:
@@ -268,9 +268,9 @@ def repeated_windows(dealt: DataFrame) -> DataFrame:
     def run(table: pa.Table) -> pa.Table:
         entries = np.concatenate([unpack(e.as_py(), WINDOW_ENTRY) for e in table.column("entries")])
         again = entries if table.column("bucket")[0].as_py() < 0 else split_repeats(entries)[1]
-        return pa.table({"doc": again["doc"], "tag": again["tag"].astype(np.int32), "at": again["at"]})
+        return pa.table({"doc": again["doc"], "tag": again["tag"], "at": again["at"]})
 
-    return dealt.groupBy("bucket").applyInArrow(run, "doc long, tag int, at int")
+    return dealt.groupBy("bucket").applyInArrow(run, "doc long, tag long, at int")
 
 
 def find_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -278,10 +278,11 @@ def find_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     ``docs`` has a ``doc_id`` and a ``text``; they are read several times and should be a stored table.
     """
-    keyed = docs.withColumns(
-        {"doc": F.coalesce("doc_id", F.lit(int(LAST_ID))), "tag": F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).bitwiseAND(65535).cast("int")}
-    )
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size, known, distinct = docs.agg(F.sum(F.octet_length("text")), F.count("doc_id"), F.count_distinct("doc_id")).first()
+    size = size or 0
+    # Ids name the rows if no two are equal. A hash of the text tells apart the rows that they do not name.
+    named = F.col("doc_id").isNotNull() if known == distinct else F.lit(False)
+    keyed = docs.withColumns({"doc": F.coalesce("doc_id", F.lit(int(LAST_ID))), "tag": F.when(named, F.lit(0).cast("long")).otherwise(F.xxhash64("text"))})
     buckets = max(8, -(-size * 2 // (SIDE + 2) // BUCKET_ENTRIES))
     stored = run_folder(spark, "repeats")
     refine(anchor_entries(keyed, buckets)).write.parquet(stored)

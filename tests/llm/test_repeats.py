@@ -1,6 +1,10 @@
 """Removed passages equal those of a brute-force search over all 50-byte strings."""
 
 import random
+import zlib
+
+import pytest
+from pyspark.sql import functions as F
 
 from taxogap.llm.repeats import WINDOW, cut_repeats, find_repeats
 from tests.llm.helpers import documents, prose
@@ -40,6 +44,18 @@ def test_rows_with_one_id_do_not_cut_each_other(spark):
     assert sorted((r["doc_id"], r["n_removed"]) for r in cut_repeats(find_repeats(spark, docs)).collect()) == [(0, 0), (0, 0), (7, len(text))]
 
 
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_rows_that_share_an_id_keep_their_own_spans(spark, shared_id):
+    passage, own = prose(30, 1), prose(60, 2)
+    repeating = passage + " " + prose(40, 3)
+    ends_alike = (t for t in (f"{own} {i}" for i in range(10**7)) if (zlib.crc32(t.encode()) ^ zlib.crc32(repeating.encode())) & 0xFFFF == 0)
+    docs = documents(spark, [passage]).select("doc_id", "text")
+    others = [(shared_id, t) for t in (repeating, next(ends_alike), "short")]
+    found = cut_repeats(find_repeats(spark, docs.union(spark.createDataFrame(others, docs.schema)).withColumn("was", F.col("text")))).collect()
+    removed = {r["was"]: r["n_removed"] for r in found}
+    assert [removed[t] for _, t in others] == [len(passage), 0, 0]
+
+
 def test_whole_characters_stay_valid_text(spark):
     shared = "é" * 60
     docs = documents(spark, ["a" + shared, "bb" + shared + "ü"])
