@@ -19,15 +19,16 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxogap.llm.arrays import in_small_batches, text_slices
 
-#: Labelled texts of each kind that the dictionaries are trained on at most, and their longest total in characters.
+#: Labelled texts of each kind that the dictionaries are trained on at most.
 TRAINING_TEXTS = 3000
-TRAINING_CHARACTERS = 15_000_000
+#: Longer texts are trained on by so many passages of so many characters, spread over the whole text.
+PASSAGES, PASSAGE_CHARACTERS = 10, 500
 #: A space and the first bytes of a word: the shortest string that a dictionary match can have.
 STEM = 6
 #: A stem belongs to one kind of text if it is this much more common there, beyond chance.
@@ -140,13 +141,19 @@ def train(texts: list[bytes], labels: np.ndarray) -> Model | None:
     return Model(toxic, ordinary, least, weights)
 
 
+def passages(text: Column) -> Column:
+    """Texts as they are, and of long ones passages from their beginning to their end."""
+    step = (F.length(text) - PASSAGE_CHARACTERS) / (PASSAGES - 1)
+    spread = [F.substring(text, (step * i).cast("int") + 1, F.lit(PASSAGE_CHARACTERS)) for i in range(PASSAGES)]
+    return F.when(F.length(text) <= PASSAGES * PASSAGE_CHARACTERS, text).otherwise(F.concat_ws(" ", *spread))
+
+
 def training_rows(docs: DataFrame, labels: DataFrame) -> tuple[list[bytes], np.ndarray]:
     """Texts of a bounded number of labelled documents of each kind, drawn by a hash of their ids."""
     marked = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic_")).withColumn("draw_", F.xxhash64("doc_id", F.lit(7)))
     by_draw = [marked.where(F.col("toxic_") == kind).orderBy("draw_", "doc_id").limit(TRAINING_TEXTS) for kind in (1, 0)]
     drawn = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(by_draw[0].union(by_draw[1])), "doc_id")
-    before = F.sum(F.length("text")).over(Window.partitionBy("toxic_").orderBy("draw_", "text").rowsBetween(Window.unboundedPreceding, 0))
-    rows = drawn.withColumn("length_", before).where(F.col("length_") <= TRAINING_CHARACTERS).select("text", "toxic_", "draw_").collect()
+    rows = drawn.select(passages(F.col("text")).alias("text"), "toxic_", "draw_").collect()
     rows.sort(key=lambda r: (r["draw_"], r["text"]))
     return [plain(r["text"]) for r in rows], np.array([r["toxic_"] for r in rows], float)
 

@@ -30,6 +30,16 @@ def test_held_out_accuracy(spark, scratch):
     assert all(r["predicted"] == 0 for r in rows if r["doc_id"] >= len(texts))
 
 
+def test_one_very_long_text_leaves_the_others_in_training(spark):
+    texts, toxic = corpus(60)
+    labels = spark.createDataFrame([(i, int(t)) for i, t in enumerate(toxic)] + [(60, 1), (61, 0)], "doc_id long, toxic int")
+    long = "".join(f"{i:07d} " for i in range(2_000_000))
+    rows, marks = training_rows(documents(spark, [*texts, long, long]), labels)
+    assert len(rows) == 62 and sum(marks) == sum(toxic) + 1
+    sampled = max(rows, key=len)
+    assert len(sampled) < 10_000 and b" 0000001 " in sampled and b" 1999998 " in sampled
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, ["a text", None])
     none = spark.createDataFrame([], "doc_id long, toxic int")
