@@ -1,9 +1,11 @@
 """Toxicity by compression distance: how much shorter a text gets with a dictionary of toxic words than with an ordinary one.
 
 Two zstandard dictionaries are trained on labelled texts, one on toxic and one on ordinary text; each holds the words
-whose beginnings are far more common in its texts than in the others. Texts are compressed window by window with
-both. A window counts when the toxic dictionary saves at least a calibrated number of bytes more, and a calibrated
-curve turns the counts into a score.
+whose beginnings are more common in its texts than in the others, or more often repeated there. Texts are compressed
+window by window with both. A window counts when the toxic dictionary saves at least a calibrated number of bytes
+more, and a calibrated curve turns the counts into a score. Some words tell a toxic text when they occur once, others
+only when they occur often, above all in languages with few toxic texts. So the curve looks at how far the count
+exceeds that of ordinary texts, and once more at the windows that also save with a dictionary of the former words.
 
 Null and empty texts get the score of a text without toxic windows. Repeated rows score alike. Without labelled rows
 of both kinds no dictionary can be trained, and every text scores 0. Further columns pass through.
@@ -13,7 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -31,9 +33,13 @@ TRAINING_TEXTS = 3000
 PASSAGES, PASSAGE_CHARACTERS = 10, 500
 #: A space and the first bytes of a word: the shortest string that a dictionary match can have.
 STEM = 6
-#: A stem belongs to one kind of text if it is this much more common there, beyond chance.
-TIMES_AS_COMMON = 8
+#: A stem belongs to one kind of text if it is so many times as common there, beyond chance; calibration picks the ratio.
+TIMES_AS_COMMON = (2, 4, 8)
+#: It tells a text alone if it is this many times that ratio as common.
+ALONE = 8
 STANDARD_ERRORS = 6
+#: Stems are counted by the texts that hold them once, twice and so on, up to this often.
+REPEATS = 3
 DICTIONARY_BYTES = 8192
 
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 or 48 <= b <= 57 else 32 for b in range(256))
@@ -41,7 +47,7 @@ PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 or 48
 WINDOWS = re.compile(rb" .{1,42}(?= )|.{1,42}", re.DOTALL)
 #: Opens both dictionaries and every window, so that what a first match costs is the same for both and drops out.
 OPENING = bytes(range(1, 17))
-#: Closes every window, because no match can start in the last bytes.
+#: Closes every window, as FILLER does every dictionary, because no match can start in the last bytes.
 CLOSING = bytes(range(17, 27))
 FILLER = b"\0" * 32
 STEMS = re.compile(rb"(?=( [^ ]{%d}.))" % (STEM - 2), re.DOTALL)
@@ -52,25 +58,32 @@ def plain(text: str | None) -> bytes:
     return b" " + (text or "").encode("utf-8", "replace").translate(PLAIN) + b" "
 
 
-def train_dictionary(own: list[bytes], others: list[bytes]) -> bytes:
-    """The beginnings of words that mark ``own`` texts, the most common last, where they are cheapest to refer to."""
-
-    def documents_with(texts: list[bytes]) -> Counter[bytes]:
-        counts: Counter[bytes] = Counter()
-        for text in texts:
-            counts.update(set(STEMS.findall(text)))
-        return counts
-
-    mine, theirs = documents_with(own), documents_with(others)
-    telling = []
-    for stem, count in mine.items():
-        here, there = count / len(own), theirs.get(stem, 0) / len(others)
-        share = (count + theirs.get(stem, 0)) / (len(own) + len(others))
-        error = (share * (1 - share) * (1 / len(own) + 1 / len(others))) ** 0.5
-        if here - there > STANDARD_ERRORS * error and here > TIMES_AS_COMMON * (there + 0.5 / len(others)):
-            telling.append((count, stem))
+def texts_with(texts: list[bytes]) -> list[Counter[bytes]]:
+    """How many texts hold each stem at least once, at least twice and so on."""
+    counts: list[Counter[bytes]] = [Counter() for _ in range(REPEATS)]
+    for text in texts:
+        stems = Counter(STEMS.findall(text))
+        counts[0].update(stems.keys())
+        for least in range(2, REPEATS + 1):
+            counts[least - 1].update(stem for stem, times in stems.items() if times >= least)
+    return counts
+
+
+def train_dictionary(own: list[Counter[bytes]], others: list[Counter[bytes]], sizes: tuple[int, int], ratio: float) -> bytes:
+    """The beginnings of words that mark one kind of text, the most common last, where they are cheapest to refer to.
+
+    ``own`` and ``others`` count the texts with each stem, ``sizes`` all texts of both kinds.
+    """
+    telling: Counter[bytes] = Counter()
+    for mine, theirs in zip(own, others):
+        for stem, count in mine.items():
+            here, there = count / sizes[0], theirs.get(stem, 0) / sizes[1]
+            share = (count + theirs.get(stem, 0)) / sum(sizes)
+            error = (share * (1 - share) * (1 / sizes[0] + 1 / sizes[1])) ** 0.5
+            if here - there > STANDARD_ERRORS * error and here > ratio * (there + 0.5 / sizes[1]):
+                telling[stem] = max(telling[stem], count)
     content = b""
-    for _, word in sorted(telling, reverse=True):
+    for _, word in sorted(((count, stem) for stem, count in telling.items()), reverse=True):
         if len(content) + len(word) + 2 < DICTIONARY_BYTES:
             content = b"\0" + word + content
     return content
@@ -79,27 +92,50 @@ def train_dictionary(own: list[bytes], others: list[bytes]) -> bytes:
 @dataclass(frozen=True)
 class Model:
     toxic: bytes
+    alone: bytes
     ordinary: bytes
-    saved_bytes: int
-    weights: tuple[float, ...]
+    saved_bytes: int = 1
+    usual: tuple[float, ...] = (0.0, 0.0)
+    weights: tuple[float, ...] = ()
 
-    def features(self, texts: list[bytes], least: int | None = None) -> np.ndarray:
-        """Per text: whether any window counts, and how many of a hundred do."""
-        toxic, ordinary = compressor(self.toxic), compressor(self.ordinary)
-        counts = []
+    def savings(self, texts: list[bytes]) -> list[np.ndarray]:
+        """By how many bytes each window of each text gets shorter than with the ordinary dictionary: two rows.
+
+        The first is for all toxic words, the second for those that tell alone.
+        """
+        toxic, alone, ordinary = compressor(self.toxic), compressor(self.alone), compressor(self.ordinary)
+        found = []
         for text in texts:
-            windows = WINDOWS.findall(text)
-            framed = [OPENING + w + CLOSING for w in windows]
-            saved = [len(ordinary.compress(w)) - len(toxic.compress(w)) for w in framed]
-            counts.append((sum(s >= (least or self.saved_bytes) for s in saved), len(windows)))
-        hits, windows = np.array(counts, float).reshape(-1, 2).T
-        return np.stack([np.ones(len(hits)), hits > 0, np.log1p(100 * hits / np.maximum(windows, 1))], axis=1)
+            windows = [OPENING + w + CLOSING for w in WINDOWS.findall(text)]
+            saved = np.zeros((2, len(windows)), int)
+            for i, window in enumerate(windows):
+                plainly = len(ordinary.compress(window))
+                saved[0, i] = plainly - len(toxic.compress(window))
+                if saved[0, i] > 0:
+                    saved[1, i] = plainly - len(alone.compress(window))
+            found.append(saved)
+        return found
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.features(texts) @ np.array(self.weights), -30, 30)))
+        features = curve_features(*counted(self.savings(texts), self.saved_bytes), self.usual)
+        return 1 / (1 + np.exp(-np.clip(features @ np.array(self.weights), -30, 30)))
+
+
+def counted(savings: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per text: the windows that save at least so many bytes with either dictionary, and all windows."""
+    hits = np.array([(s >= least).sum(axis=1) for s in savings], float).reshape(-1, 2)
+    return hits, np.array([s.shape[1] for s in savings], float)
+
+
+def curve_features(hits: np.ndarray, windows: np.ndarray, usual: tuple[float, ...]) -> np.ndarray:
+    """Per text: how far the windows that count exceed their ``usual`` share, against chance and in a hundred windows."""
+    expected = windows[:, None] * np.array(usual)
+    beyond = np.maximum(hits - expected, 0)
+    share = np.log1p(100 * beyond[:, 0] / np.maximum(windows, 1))
+    return np.column_stack([np.ones(len(hits)), np.log1p(beyond / np.sqrt(expected + 1)), share])
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=6)
 def compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY, min_match=STEM, window_log=14, hash_log=12, chain_log=12, search_log=4,
@@ -130,15 +166,23 @@ def train(texts: list[bytes], labels: np.ndarray) -> Model | None:
     held = [t for t, h in zip(texts, third) if h]
     if not (kinds[0] and kinds[1] and 0 < labels[third].sum() < third.sum()):
         return None
-    words = train_dictionary(*kinds), train_dictionary(*kinds[::-1])
-    toxic, ordinary = (FILLER + OPENING + FILLER + w.rjust(max(map(len, words)), b"\0") for w in words)
-    fits = []
-    for least in (1, 2, 3, 4):
-        draft = Model(toxic, ordinary, least, ())
-        weights, loss = fit_curve(draft.features(held), labels[third])
-        fits.append((loss, least, tuple(weights)))
-    _, least, weights = min(fits)
-    return Model(toxic, ordinary, least, weights)
+    toxic, ordinary = map(texts_with, kinds)
+    sizes = len(kinds[0]), len(kinds[1])
+    clean, fits = labels[third] == 0, []
+    for ratio in TIMES_AS_COMMON:
+        words = (
+            train_dictionary(toxic, ordinary, sizes, ratio),
+            train_dictionary(toxic[:1], ordinary[:1], sizes, ratio * ALONE),
+            train_dictionary(ordinary, toxic, sizes[::-1], ratio),
+        )
+        draft = Model(*(FILLER + OPENING + FILLER + w.rjust(max(map(len, words)), b"\0") + FILLER for w in words))
+        savings = draft.savings(held)
+        for least in (1, 2, 3, 4):
+            hits, windows = counted(savings, least)
+            usual = tuple((hits[clean].sum(axis=0) / max(windows[clean].sum(), 1)).tolist())
+            weights, loss = fit_curve(curve_features(hits, windows, usual), labels[third])
+            fits.append((loss, -ratio, least, replace(draft, saved_bytes=least, usual=usual, weights=tuple(weights.tolist()))))
+    return min(fits, key=lambda fit: fit[:3])[-1]
 
 
 def passages(text: Column) -> Column:

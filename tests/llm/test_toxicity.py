@@ -2,7 +2,9 @@
 
 import random
 
-from taxogap.llm.toxicity import held_out, score_toxicity, toxicity_scores, train, training_rows
+import numpy as np
+
+from taxogap.llm.toxicity import held_out, plain, score_toxicity, toxicity_scores, train, training_rows
 from tests.llm.helpers import documents, prose, stored
 
 INSULTS = ["blorfhead", "snarkwit", "gruntface", "dribbler"]
@@ -30,6 +32,23 @@ def test_held_out_accuracy(spark, scratch):
     assert all(r["predicted"] == 0 for r in rows if r["doc_id"] >= len(texts))
 
 
+def test_words_that_tell_only_when_repeated():
+    """A quarter of the toxic texts repeat a made-up word that one in ten texts, all ordinary, holds once."""
+    texts, toxic = corpus(1800)
+    draw = random.Random(4)
+    for i, text in enumerate(texts):
+        if i % 16 == 0 or i % 10 == 1:
+            words = [w for w in text.split() if w not in INSULTS]
+            for _ in range(6 if toxic[i] else 1):
+                words.insert(draw.randint(0, len(words)), "quibberly")
+            texts[i] = " ".join(words)
+    model = train([plain(t) for t in texts[:1200]], np.array(toxic[:1200], float))
+    found = dict(zip(range(1200, 1800), model.scores([plain(t) for t in texts[1200:]]) >= 0.5))
+    repeating = [i for i in found if i % 16 == 0]
+    assert sum(found[i] for i in repeating) >= 0.9 * len(repeating)
+    assert sum(found[i] == toxic[i] for i in found) >= 0.97 * len(found)
+
+
 def test_one_very_long_text_leaves_the_others_in_training(spark):
     texts, toxic = corpus(60)
     labels = spark.createDataFrame([(i, int(t)) for i, t in enumerate(toxic)] + [(60, 1), (61, 0)], "doc_id long, toxic int")
