@@ -8,7 +8,7 @@ is a few darts per coordinate, however many shingles it has.
 Documents with equal sets of shingles are one copy class and go on as one. Classes that share a band of coordinates
 are compared, first with two hubs of the band: the class that shares most bands with others, as the text that all
 others were made from does, and one drawn by a hash. Where a band still spans several groups, those outside its
-largest group are compared with blocks of the others, and one link is kept for each group that they belong to: no
+largest group are compared with the others, block against block, and one link is kept for each group they belong to: no
 group is torn, and a band of many like documents does not need all pairs. Signatures settle clear cases; near the
 limit the shingles themselves are compared. Groups are the connected components of the links.
 
@@ -22,7 +22,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxogap.llm.arrays import in_small_batches, packed, packed_texts, text_bytes, text_slices, with_texts
@@ -34,7 +34,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
 #: Signature agreement that settles a pair without a look at its shingles: four standard errors from the limit.
 SURELY_LESS, SURELY_MORE = 0.65, 0.94
-#: Members of a band that one task compares with those outside the band's largest group; larger bands are split.
+#: Members of a band, and of those outside its largest group, that one task compares at once; more are split.
 BLOCK_MEMBERS = 500
 LAST_ID = np.iinfo(np.int64).max
 
@@ -201,6 +201,21 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", "of_a", "of_b").mapInArrow(run, "a binary, b binary")
 
 
+def in_blocks(placed: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """All members of each band, and those outside its largest group, dealt to blocks of both in which each pair meets once."""
+    known = placed.withColumns({"blocks": F.ceil(F.col("n") / BLOCK_MEMBERS), "outers": F.ceil(F.col("outsiders") / BLOCK_MEMBERS)})
+
+    def own(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("copy"), blocks)
+
+    def each(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+
+    members = known.select("band", own("blocks").alias("block"), each("outers").alias("outer"), *columns)
+    outside = known.where("label != largest").select("band", each("blocks").alias("block"), own("outers").alias("outer"), *columns)
+    return members, outside
+
+
 def links_across(placed: DataFrame, sets: DataFrame, sketches: DataFrame) -> DataFrame:
     """Links between the groups (``label``) that still share a band: ``a``, ``b``.
 
@@ -225,11 +240,9 @@ def links_across(placed: DataFrame, sets: DataFrame, sketches: DataFrame) -> Dat
                         links.append((copy, copies[i]))
         return pa.table({"a": pa.array([a for a, _ in links], pa.binary()), "b": pa.array([b for _, b in links], pa.binary())})
 
-    known = placed.join(sketches, "copy").join(sets, "copy").withColumn("blocks", F.ceil(F.col("n") / BLOCK_MEMBERS))
-    members = known.select("band", F.pmod(F.xxhash64("copy"), "blocks").alias("block"), "copy", "label", "sketch", "shingles")
-    outside = known.where("label != largest").select("band", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "copy", "label", "sketch", "shingles")
-    outside = outside.toDF("in_band", "in_block", "copy_", "label_", "sketch_", "shingles_")
-    return members.groupBy("band", "block").cogroup(outside.groupBy("in_band", "in_block")).applyInArrow(run, "a binary, b binary")
+    members, outside = in_blocks(placed.join(sketches, "copy").join(sets, "copy"), ["copy", "label", "sketch", "shingles"])
+    outside = outside.toDF("in_band", "in_block", "in_outer", "copy_", "label_", "sketch_", "shingles_")
+    return members.groupBy("band", "block", "outer").cogroup(outside.groupBy("in_band", "in_block", "in_outer")).applyInArrow(run, "a binary, b binary")
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -266,7 +279,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     links = stored(compared.where(F.col("equal") >= SURELY_MORE).select("a", "b").unionByName(close), "hub-links")
     groups = stored(linked_components(links, "a", "b"), "groups")
     placed = shared.where("n > 2").join(groups, F.col("copy") == F.col("item"), "left").select("band", "copy", "n", F.coalesce("label", "copy").alias("label"))
-    largest = placed.groupBy("band", "label").count().groupBy("band").agg(F.max_by("label", F.struct("count", "label")).alias("largest"), F.count(F.lit(1)).alias("labels"))
+    largest = placed.groupBy("band", "label").count().groupBy("band").agg(F.max_by("label", F.struct("count", "label")).alias("largest"), F.count(F.lit(1)).alias("labels"), (F.sum("count") - F.max("count")).alias("outsiders"))
     placed = stored(placed.join(largest.where("labels > 1"), "band"), "split-bands")
     if not placed.isEmpty():
         more = stored(links_across(placed, sets_of(placed.select("copy").distinct(), "split-shingles"), sketches), "more-links")

@@ -2,7 +2,8 @@
 
 import random
 
-from taxogap.llm.near_duplicates import SIMILARITY, WORDS, group_documents, keep_first_documents
+from taxogap.llm import near_duplicates
+from taxogap.llm.near_duplicates import SIMILARITY, WORDS, group_documents, in_blocks, keep_first_documents
 from tests.llm.helpers import documents, prose
 
 
@@ -40,5 +41,22 @@ def test_groups_equal_brute_force(spark):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == sorted(set(want))
 
 
+def test_tasks_of_a_crowded_band_stay_small(spark, monkeypatch):
+    """300 members of one band, 260 of them outside its largest group: all pairs meet once, in small blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 50)
+    rows = [(1, i, 300, 0 if i < 40 else i, 0, 260) for i in range(300)]
+    placed = spark.createDataFrame(rows, "band long, copy long, n long, label long, largest long, outsiders long")
+    members, outside = in_blocks(placed, ["copy"])
+    for side in (members, outside):
+        assert max(r["count"] for r in side.groupBy("band", "block", "outer").count().collect()) < 100
+    met = members.join(outside.withColumnRenamed("copy", "other"), ["band", "block", "outer"]).select("copy", "other")
+    assert met.count() == met.distinct().count() == 300 * 260
+
+
+def test_small_blocks_find_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 3)
+    test_groups_equal_brute_force(spark)
+
+
 def test_empty_table(spark):
     assert group_documents(spark, documents(spark, [None]).where("doc_id < 0")).isEmpty()
