@@ -158,9 +158,9 @@ def name_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.name_type_counts(_tables(spark, data_dir).parsed_name())
 
 
-def parse_names_batched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct candidate names through the offline rule parser, in Arrow batches."""
-    return parsing.parse_names_batched(candidate_names(spark, data_dir))
+def parse_names_batched(spark: SparkSession, data_dir: str, parser=None) -> DataFrame:
+    """Answers for the distinct candidate names, by rules or by ``parser`` in Arrow batches."""
+    return parsing.parse_names_batched(candidate_names(spark, data_dir), parser)
 
 
 # --- diagnostic reports ---------------------------------------------------------------------

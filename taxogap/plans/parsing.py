@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from taxogap.criteria import ACCEPTED_NAME_TYPES
 from taxogap.functions import name_type
-from taxogap.functions.names import FALLBACK_TYPE, NAME_TYPE_RULES
 from taxogap.operators.aggregates import count_name_types
 from taxogap.operators.filters import keep_name_types
 from taxogap.operators.joins import distinct_answers
@@ -47,49 +47,45 @@ def name_type_counts(parsed: DataFrame) -> DataFrame:
     return count_name_types(parsed)
 
 
-def _python_rules():
-    import regex
+def rule_answers(names: DataFrame, name_col: str = "v_scientificname") -> DataFrame:
+    """Answer each distinct non-null name by rules, in the layout of a name parser's answers.
 
-    java_to_python = {
-        "PLACEHOLDER": r"^(?i:unknown|unplaced|incertae)",
-        "INFORMAL": r"(?s)^\p{Lu}\p{Ll}+.*\s(?:cf|aff|nr|sp)\.(?=\s|$)",
-    }
-    return [(t, regex.compile(java_to_python.get(t, p), regex.V0)) for t, p in NAME_TYPE_RULES]
-
-
-def rule_parser(names: pd.Series) -> pd.DataFrame:
-    """An offline name parser for ``parse_names_batched``.
-
-    Types names by the rule cascade of ``functions.names`` and splits
-    binomials into genus, epithet and authorship. It stands in for an
-    external parser service; any callable with the same signature can replace
-    it.
+    Types come from the cascade of ``functions.names``; SCIENTIFIC and
+    INFORMAL names of two words and more are split into genus, epithet and
+    authorship. Stands in where no parser is at hand. Every field is a
+    built-in expression, so names never leave the JVM.
     """
-    rules = _python_rules()
-    rows = []
-    for name in names:
-        type_ = next((t for t, rx in rules if rx.search(name)), FALLBACK_TYPE)
-        words = name.split()
-        binomial = type_ in ("SCIENTIFIC", "INFORMAL") and len(words) >= 2
-        genus = words[0] if words else None
-        epithet = words[1] if binomial and words[1][:1].islower() else None
-        author = " ".join(words[2:]) if binomial and len(words) > 2 else None
-        canonical = f"{genus} {epithet}" if genus and epithet else genus
-        rows.append(
-            (name, type_, canonical, genus, epithet, author, "sp." if epithet else None, binomial, not binomial)
-        )
-    return pd.DataFrame(rows, columns=[f.name for f in PARSED_NAME_SCHEMA.fields])
+    distinct = names.select(F.col(name_col).alias("scientificName")).filter(F.col("scientificName").isNotNull()).distinct()
+    words = F.filter(F.split("scientificName", r"(?U)\s+"), lambda word: word != "")
+    typed = distinct.withColumns({"type": name_type("scientificName"), "_words": words})
+    binomial = F.col("type").isin(*ACCEPTED_NAME_TYPES) & (F.size("_words") >= 2)
+    genus, second = F.get("_words", F.lit(0)), F.get("_words", F.lit(1))
+    epithet = F.when(binomial & second.rlike(r"^\p{Ll}"), second)
+    further = F.slice("_words", 3, F.greatest(F.size("_words") - 2, F.lit(0)))
+    return typed.select(
+        "scientificName",
+        "type",
+        F.when(genus.isNotNull(), F.concat_ws(" ", genus, epithet)).alias("canonicalName"),
+        genus.alias("genusOrAbove"),
+        epithet.alias("specificEpithet"),
+        F.when(binomial & (F.size("_words") > 2), F.array_join(further, " ")).alias("authorship"),
+        F.when(epithet.isNotNull(), F.lit("sp.")).alias("rankMarker"),
+        binomial.alias("parsed"),
+        (~binomial).alias("parsedPartially"),
+    )
 
 
 def parse_names_batched(
     names: DataFrame,
-    parser: Callable[[pd.Series], pd.DataFrame] = rule_parser,
+    parser: Callable[[pd.Series], pd.DataFrame] | None = None,
     schema: T.StructType = PARSED_NAME_SCHEMA,
     partitions: int | None = None,
     name_col: str = "v_scientificname",
 ) -> DataFrame:
     """Send distinct names through ``parser`` in Arrow batches and return its answers.
 
+    Without a parser the names are answered by ``rule_answers``, and no Python runs.
+
     Names are deduplicated and spread over ``partitions`` tasks (by default as many as there are cores); each task
     hands its names to ``parser`` one Arrow batch at a time, so work runs in
     parallel on the executors and no name list passes through the driver.
@@ -97,6 +93,8 @@ def parse_names_batched(
     columns of ``schema``; it must be importable on executors and safe to
     retry.
     """
+    if parser is None:
+        return rule_answers(names, name_col)
     distinct = names.select(F.col(name_col).alias("_name")).filter(F.col("_name").isNotNull()).distinct()
     distinct = distinct.repartition(partitions or names.sparkSession.sparkContext.defaultParallelism)
 

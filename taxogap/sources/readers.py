@@ -72,13 +72,11 @@ def read_occurrences(spark: SparkSession, source: str, snapshot: str | None = No
 def read_rank_vocabulary(spark: SparkSession, path: str) -> DataFrame:
     """The rank vocabulary (``Value``, ``Concept``) from Parquet or a headed TSV.
 
-    Values are kept exactly as stored, including the text ``NA``; an empty
-    concept becomes null.
+    Values are kept exactly as stored, including the text ``NA`` and the empty
+    string (written ``""`` in a TSV); an empty concept becomes null.
     """
     if path.endswith((".tsv", ".txt", ".csv")):
-        opts = read_options("\t", True)
-        opts["nullValue"] = ""
-        df = spark.read.options(**opts).schema(RANK_VOCABULARY_SCHEMA).csv(path)
+        df = spark.read.options(**read_options("\t", True)).schema(RANK_VOCABULARY_SCHEMA).csv(path)
     else:
         df = _declared(spark, path, RANK_VOCABULARY_SCHEMA, ("Value", "Concept"))
     concept = F.col("Concept")
@@ -105,20 +103,21 @@ def validate_rank_vocabulary(vocabulary: DataFrame) -> DataFrame:
 def read_parsed_names(
     spark: SparkSession, path: str, multiline: bool = False, required=PARSED_NAME_REQUIRED
 ) -> DataFrame:
-    """Name-parser answers from Parquet or JSON, keeping every field.
+    """Name-parser answers from Parquet or JSON, the known fields first and in declared order.
 
-    The known fields get their declared types; any further fields pass through.
-    ``required`` lists the fields whose absence fails the read.
+    Parsers leave null fields out of their JSON, so a known field that no
+    answer holds still gives its column there, filled with nulls; any further
+    fields follow. ``required`` lists the fields whose absence fails the read;
+    in JSON only those of ``PARSED_NAME_REQUIRED`` can be found absent, and
+    only where there are answers at all.
     """
-    if path.endswith(".json") or path.endswith(".jsonl"):
+    if path.endswith((".json", ".jsonl")):
         df = spark.read.json(path, multiLine=multiline)
-        missing = [c for c in required if c not in df.columns]
+        missing = [c for c in PARSED_NAME_REQUIRED if df.columns and c in required and c not in df.columns]
         if missing:
             raise MissingColumnsError(f"{path} lacks required columns: {', '.join(missing)}")
-        known = {f.name: f.dataType for f in PARSED_NAME_SCHEMA.fields}
-        return df.select(
-            *[F.col(c).cast(known[c]).alias(c) if c in known else F.col(c) for c in df.columns]
-        )
+        known = [(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in PARSED_NAME_SCHEMA.fields]
+        return df.select(*known, *[F.col(f"`{c}`") for c in df.columns if c not in PARSED_NAME_SCHEMA.fieldNames()])
     return _declared(spark, path, PARSED_NAME_SCHEMA, required)
 
 

@@ -98,7 +98,7 @@ def test_parse_names_batched_answers_each_name_once(spark):
     names = jobs.candidate_names(spark, d).select("v_scientificname").distinct()
     assert answers.count() == names.count()
     assert answers.join(names, answers["scientificName"] == names["v_scientificname"], "left_anti").count() == 0
-    # The offline parser agrees with the JVM rule cascade.
+    # Without a parser the types are those of the rule cascade.
     cascade = parsing.classify_names(Tables(spark, d).occurrence())
     mismatched = answers.join(cascade, "scientificName").filter(answers["type"] != cascade["type"])
     assert mismatched.count() == 0

@@ -4,6 +4,7 @@ import datetime
 import random
 import unicodedata
 
+import pandas as pd
 import pytest
 
 from taxogap.operators.components import linked_components
@@ -119,9 +120,27 @@ def test_long_chains_take_few_steps(spark):
     assert {tuple(r) for r in linked_components(chain).collect()} == {(i, 0) for i in range(65)}
 
 
-def test_parser_runs_in_as_many_tasks_as_asked(spark):
-    names = spark.createDataFrame([(f"Aaaa bb{i}",) for i in range(200)], "v_scientificname string")
-    assert parsing.parse_names_batched(names, partitions=5).rdd.getNumPartitions() == 5
+def test_parser_gets_each_name_once_in_as_many_tasks_as_asked(spark):
+    def parser(names):
+        return pd.DataFrame({f.name: None for f in PARSED_NAME_SCHEMA.fields} | {"scientificName": names, "type": "DOUBTFUL"})
+
+    names = spark.createDataFrame([(f"Aaaa bb{i % 200}",) for i in range(400)], "v_scientificname string")
+    found = parsing.parse_names_batched(names, parser, partitions=5)
+    assert found.rdd.getNumPartitions() == 5
+    assert rows_of(found, "scientificName", "type") == sorted((f"Aaaa bb{i}", "DOUBTFUL") for i in range(200))
+
+
+def test_rules_answer_names_without_a_parser(spark):
+    names = spark.createDataFrame([("Larus  fictus L., 1758",), ("Larus fictus L., 1758",), ("Larus cf. fictus",), ("Rotavirus",), ("",), (None,)], "v_scientificname string")
+    found = parsing.parse_names_batched(names)
+    assert found.columns == PARSED_NAME_SCHEMA.fieldNames()
+    assert rows_of(found, "*") == sorted([
+        ("Larus fictus L., 1758", "SCIENTIFIC", "Larus fictus", "Larus", "fictus", "L., 1758", "sp.", True, False),
+        ("Larus  fictus L., 1758", "UNPARSED", "Larus", "Larus", None, None, None, False, True),
+        ("Larus cf. fictus", "INFORMAL", "Larus cf.", "Larus", "cf.", "fictus", "sp.", True, False),
+        ("Rotavirus", "VIRUS", "Rotavirus", "Rotavirus", None, None, None, False, True),
+        ("", "UNPARSED", None, None, None, None, None, False, True),
+    ], key=repr)
 
 
 def test_candidates_and_their_missing_answers(spark):

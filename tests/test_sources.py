@@ -22,6 +22,13 @@ def test_vocabulary_tsv_keeps_spellings(spark, scratch):
     assert got == want
 
 
+def test_vocabulary_tsv_keeps_an_empty_spelling(spark, scratch):
+    path = f"{scratch}/ranks.tsv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('Value\tConcept\n""\tSPECIES\nform\t""\n')
+    assert sorted(map(tuple, read_rank_vocabulary(spark, path).collect())) == [("", "SPECIES"), ("form", None)]
+
+
 def test_vocabulary_validation_names_offenders(spark):
     bad = spark.createDataFrame([("species", "SPECIES"), ("species", "GENUS"), (None, "FAMILY"), ("genus", "GENUS")],
                                 "Value string, Concept string")
@@ -48,3 +55,15 @@ def test_parsed_names_from_json_keep_every_field(spark, scratch):
     assert dict(df.dtypes)["parsed"] == "boolean"
     assert sorted(r["scientificName"] for r in df.collect()) == ["Abies alba Mill.", "Abies cf. alba"]
     assert set(f.name for f in PARSED_NAME_SCHEMA.fields if f.name in df.columns) >= {"scientificName", "type"}
+
+
+def test_parsed_names_from_json_have_every_known_field_in_order(spark, scratch):
+    path = f"{scratch}/answers.jsonl"
+    # Parser answers made up for the test: null fields are left out, so no answer holds an authorship.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('{"type": "SCIENTIFIC", "scientificName": " Abies \\t\\"alba\\\\ ", "extra": 1}\n{"scientificName": "", "type": "NO_NAME", "canonicalName": "NA"}\n')
+    df = read_parsed_names(spark, path, required=PARSED_NAME_SCHEMA.fieldNames())
+    assert df.columns == [*PARSED_NAME_SCHEMA.fieldNames(), "extra"]
+    assert dict(df.dtypes)["parsed"] == "boolean"
+    got = sorted(map(tuple, df.select("scientificName", "type", "canonicalName", "authorship").collect()))
+    assert got == [("", "NO_NAME", "NA", None), (' Abies \t"alba\\ ', "SCIENTIFIC", None, None)]
