@@ -52,7 +52,8 @@ def main(argv=None) -> int:
     wanted = inspect.signature(found[args.job]).parameters
     if unknown := sorted(set(options) - set(wanted)):
         parser.error(f"{args.job} has no parameter {', '.join(unknown)}")
-    options = {name: int(value) if "int" in str(wanted[name].annotation) else value for name, value in options.items()}
+    kinds = {name: next((kind for kind in (int, float) if kind.__name__ in str(wanted[name].annotation)), str) for name in options}
+    options = {name: kinds[name](value) for name, value in options.items()}
 
     from taxogap.settings import builder
 

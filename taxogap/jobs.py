@@ -18,10 +18,12 @@ from taxogap.plans import candidates as cand
 from taxogap.plans import classifier
 from taxogap.plans import diagnostics as diag
 from taxogap.plans import estimates as est
+from taxogap.plans import evidence
 from taxogap.plans import exports
 from taxogap.plans import history as hist
 from taxogap.plans import parsing
 from taxogap.plans import releases as rel
+from taxogap.plans import suggestions
 from taxogap.plans import variants
 from taxogap.settings import run_folder
 from taxogap.schemas import PARSED_NAME_SCHEMA, WANTED_SCHEMA
@@ -117,6 +119,12 @@ def names_in_several_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return cand.names_in_several_groups(cand.count_candidates(t.occurrence(), t.rank_vocabulary()))
 
 
+def names_lost_by_splitting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent names that the candidate screen loses because their records are classified differently."""
+    t = _tables(spark, data_dir)
+    return cand.names_lost_by_splitting(t.occurrence(), t.rank_vocabulary())
+
+
 def publisher_gap_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishers ranked by records carrying candidate names."""
     t = _tables(spark, data_dir)
@@ -250,6 +258,32 @@ def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return diag.filter_funnel(t.occurrence(), t.rank_vocabulary())
 
 
+def gap_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and higher-rank matches of every backbone taxon from kingdom down to family."""
+    return diag.gap_rollup(_tables(spark, data_dir).occurrence())
+
+
+def publisher_gap_bursts(spark: SparkSession, data_dir: str, jump: float = 0.2, least_records: int = 10) -> DataFrame:
+    """Days on which a publisher's share of higher-rank matches jumps above that of the week before."""
+    return diag.publisher_gap_bursts(_tables(spark, data_dir).occurrence(), jump, least_records)
+
+
+def classification_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxa that publishers place under different parents."""
+    return evidence.classification_conflicts(_tables(spark, data_dir).occurrence())
+
+
+def dataset_name_overlap(spark: SparkSession, data_dir: str, least_similarity: float = 0.3, least_shared: int = 3) -> DataFrame:
+    """Pairs of datasets that share many of their unmatched names."""
+    return evidence.dataset_name_overlap(_tables(spark, data_dir).occurrence(), least_similarity, least_shared)
+
+
+def rank_vocabulary_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rank concept for each publisher spelling that the vocabulary lacks."""
+    t = _tables(spark, data_dir)
+    return suggestions.rank_vocabulary_suggestions(t.occurrence(), t.rank_vocabulary())
+
+
 # --- releases -------------------------------------------------------------------------------
 
 
@@ -378,6 +412,12 @@ def species_lost_in_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.species_lost_in_release(t.occurrence_previous(), t.occurrence())
 
 
+def record_match_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record's match before and after the backbone build: improved, worsened, moved, new or withdrawn."""
+    t = _tables(spark, data_dir)
+    return rel.record_match_changes(t.occurrence_previous(), t.occurrence())
+
+
 def wanted_names_by_publisher_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each publisher's wanted names with the country the publisher is registered in."""
     t = _tables(spark, data_dir)

@@ -114,6 +114,27 @@ def names_in_several_groups(candidates: DataFrame) -> DataFrame:
     return _per_name(candidates).filter(F.col("groups") > 1)
 
 
+def names_lost_by_splitting(occurrences: DataFrame, vocabulary: DataFrame, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
+    """Names with enough qualifying records for a candidate that differing classifications split into too small groups.
+
+    Datasets and publishers are only gathered for groups at or below the
+    threshold, which have no more of them than records.
+    """
+    records = screen_candidates(occurrences, vocabulary, screen)
+    fine = records.groupBy(*CANDIDATE_KEYS, "datasetkey", "publishingorgkey").agg(F.count(F.lit(1)).alias("n"))
+    groups = fine.groupBy(*CANDIDATE_KEYS).agg(
+        F.sum("n").alias("n"), F.collect_set("datasetkey").alias("datasets"), F.collect_set("publishingorgkey").alias("publishers")
+    )
+    small = F.col("n") <= screen.min_records_exclusive
+    names = groups.groupBy("v_scientificname").agg(
+        F.sum("n").alias("occ_count"),
+        F.count(F.lit(1)).alias("groups"),
+        F.bool_and(small).alias("_lost"),
+        *[F.size(F.array_distinct(F.flatten(F.collect_list(F.when(small, F.col(c)))))).cast("long").alias(out) for c, out in (("datasets", "n_dataset"), ("publishers", "n_publisher"))],
+    )
+    return keep_frequent(names.filter("_lost"), screen.min_records_exclusive).drop("_lost")
+
+
 def wanted_groups(candidates: DataFrame, parsed: DataFrame) -> DataFrame:
     """Candidate rows whose name has an accepted answer, each once and without the parser's fields."""
     accepted = keep_name_types(parsed, ACCEPTED_NAME_TYPES).select("scientificName")

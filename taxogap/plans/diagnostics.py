@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from fractions import Fraction
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxogap.criteria import (
@@ -22,7 +25,7 @@ from taxogap.operators.aggregates import (
 from taxogap.operators.filters import keep_gap_over, keep_major_ranks, keep_rank_pair, keep_taxon
 from taxogap.operators.joins import attach_family_totals, normalize_rank
 from taxogap.operators.screens import above_genus, excluded_name, kingdom_kept, screen_report_records
-from taxogap.schemas import CANDIDATE_KEYS
+from taxogap.schemas import CANDIDATE_KEYS, TAXON_COLUMNS
 
 
 def flagged_in_kept_kingdoms(occurrences: DataFrame, kingdoms=KEEP_KINGDOMS, flag=HIGHER_RANK_FLAG) -> DataFrame:
@@ -302,3 +305,65 @@ def flag_rate_by_event_year(occurrences: DataFrame, flag: str = HIGHER_RANK_FLAG
         F.count(F.lit(1)).alias("records"), F.count_if(has_flag(flag)).alias("flagged")
     )
     return counts.withColumn("share", (F.col("flagged") / F.col("records")).cast("double"))
+
+
+def gap_rollup(occurrences: DataFrame, flag: str = HIGHER_RANK_FLAG) -> DataFrame:
+    """Per backbone taxon from kingdom down to family: records, higher-rank matches, their names, and matches that stopped there.
+
+    Records are counted once per classification and flagged name; the five
+    levels are then rolled up from those counts, so the table is scanned once
+    and a taxon with very many records reaches the shuffle as its names.
+    """
+    flagged = F.coalesce(has_flag(flag), F.lit(False))
+    fine = occurrences.groupBy(*TAXON_COLUMNS.values(), F.when(flagged, F.col("v_scientificname")).alias("_name")).agg(
+        F.count(F.lit(1)).alias("_records"),
+        F.count_if(flagged).alias("_flagged"),
+        *[F.count_if(flagged & (F.col("taxonrank") == rank)).alias(f"_{rank}") for rank in TAXON_COLUMNS],
+    )
+    taxa = fine.rollup(*TAXON_COLUMNS.values()).agg(
+        F.grouping_id().alias("_level"),
+        F.sum("_records").alias("records"),
+        F.sum("_flagged").alias("flagged"),
+        F.count_distinct("_name").alias("flagged_names"),
+        *[F.sum(f"_{rank}").alias(f"_{rank}") for rank in TAXON_COLUMNS],
+    )
+    # The grouping id has a bit for each column that is rolled up: 15 at kingdoms, 7 at phyla, ... 0 at families.
+    levels = [(F.col("_level") == (1 << (4 - i)) - 1, rank, column) for i, (rank, column) in enumerate(TAXON_COLUMNS.items())]
+    named = F.coalesce(*[F.when(at, F.col(column).isNotNull()) for at, _, column in levels], F.lit(False))
+    return taxa.filter(named).select(
+        F.coalesce(*[F.when(at, F.lit(rank)) for at, rank, _ in levels]).alias("rank"),
+        *TAXON_COLUMNS.values(),
+        "records",
+        "flagged",
+        (F.col("flagged") / F.col("records")).alias("share"),
+        "flagged_names",
+        F.coalesce(*[F.when(at, F.col(f"_{rank}")) for at, rank, _ in levels]).alias("stopped"),
+    )
+
+
+def publisher_gap_bursts(
+    occurrences: DataFrame, jump: float = 0.2, least_records: int = 10, days: int = 7, flag: str = HIGHER_RANK_FLAG
+) -> DataFrame:
+    """Days on which a publisher's share of higher-rank matches exceeds that of the days before by ``jump`` or more.
+
+    The base is all of the publisher's records of the ``days`` calendar days
+    before, however many of them have any. Shares are compared as exact
+    fractions.
+    """
+    daily = occurrences.groupBy("publishingorgkey", utc_day("lastinterpreted").alias("day")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(has_flag(flag)).alias("flagged")
+    )
+    before = Window.partitionBy("publishingorgkey").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    base = daily.withColumns({"base_records": F.sum("records").over(before), "_base_flagged": F.sum("flagged").over(before)})
+    step = Fraction(str(jump))
+
+    def exact(*factors) -> Column:
+        return reduce(lambda a, b: a * b, [F.col(f).cast("decimal(12,0)") for f in factors])
+
+    rise = (exact("flagged", "base_records") - exact("_base_flagged", "records")) * F.lit(step.denominator)
+    return base.filter((F.col("records") >= least_records) & (F.col("base_records") > 0)).filter(
+        rise >= exact("records", "base_records") * F.lit(step.numerator)
+    ).select(
+        "publishingorgkey", "day", "records", "flagged", (F.col("flagged") / F.col("records")).alias("share"),
+        "base_records", (F.col("_base_flagged") / F.col("base_records")).alias("base_share"),
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxogap.criteria import HIGHER_RANK_FLAG
@@ -176,3 +176,36 @@ def species_lost_in_release(previous: DataFrame, current: DataFrame) -> DataFram
     return species.filter("lost > 0").join(used, F.col("scientificname") == F.col("_used"), "left").select(
         "scientificname", "records", "lost", F.col("_used").isNotNull().alias("still_used")
     )
+
+
+def record_match_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Every record's match before and after a backbone build, and how it changed.
+
+    Repeated deliveries of a record are copies and count once. Each table is
+    dealt out by ``recordkey`` once, for dropping the copies and for the join;
+    tables stored with ``write_record_buckets`` are not moved at all.
+    """
+
+    def matches(table: DataFrame, prefix: str) -> DataFrame:
+        columns = ("datasetkey", "scientificname", "taxonrank", "v_scientificname")
+        flagged = F.coalesce(has_flag(), F.lit(False)).alias(f"{prefix}flagged")
+        return table.select("recordkey", flagged, *[F.col(c).alias(f"{prefix}{c}") for c in columns]).dropDuplicates(["recordkey"])
+
+    joined = matches(previous, "_old_").join(matches(current, "_new_"), "recordkey", "full_outer")
+    is_new, is_gone = F.col("_old_flagged").isNull(), F.col("_new_flagged").isNull()
+
+    def same(column: str) -> Column:
+        return F.col(f"_old_{column}").eqNullSafe(F.col(f"_new_{column}"))
+
+    change = (
+        F.when(is_new, "NEW").when(is_gone, "WITHDRAWN")
+        .when(F.col("_old_flagged") & ~F.col("_new_flagged"), "IMPROVED").when(~F.col("_old_flagged") & F.col("_new_flagged"), "WORSENED")
+        .when(~same("scientificname") | ~same("taxonrank"), "MOVED").otherwise("SAME")
+    )
+    return joined.select(
+        "recordkey",
+        F.coalesce("_new_datasetkey", "_old_datasetkey").alias("datasetkey"),
+        change.alias("change"),
+        F.when(~is_new & ~is_gone, ~same("v_scientificname")).alias("name_edited"),
+        *[F.col(f"_{side}_{c}").alias(f"{prefix}{c}") for side, prefix in (("old", "previous_"), ("new", "")) for c in ("scientificname", "taxonrank")],
+    )

@@ -97,6 +97,9 @@ SNAPSHOT_SCHEMA = struct(
     *[(k, I if k.endswith("key") else S) for k in SNAPSHOT_KEYS], ("count", L), ("datasets", L)
 )
 
+# Columns of the backbone taxa a record belongs to, from the highest rank down.
+TAXON_COLUMNS = {"KINGDOM": "kingdom", "PHYLUM": "phylum", "CLASS": "class", "ORDER": "order_", "FAMILY": "family"}
+
 # Seven-column leaderboard of wanted names.
 LEADERBOARD_COLUMNS = (
     "kingdom", "v_scientificname", "publisher_rank", "taxonrank", "occ_count", "n_dataset", "n_publisher",

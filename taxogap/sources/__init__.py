@@ -15,6 +15,7 @@ from taxogap.sources.writers import (
     copy_release,
     write_name_requests,
     write_name_snapshot,
+    write_record_buckets,
     write_report_csv,
     write_report_parts,
     write_report_tsv,
@@ -33,6 +34,7 @@ __all__ = [
     "validate_rank_vocabulary",
     "write_name_requests",
     "write_name_snapshot",
+    "write_record_buckets",
     "write_report_csv",
     "write_report_parts",
     "write_report_tsv",

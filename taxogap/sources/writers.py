@@ -76,3 +76,12 @@ def copy_release(df: DataFrame, root: str, date: str, name: str = "occurrence")
     path = f"{root.rstrip('/')}/{name}_{date}"
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def write_record_buckets(df: DataFrame, table: str, buckets: int = 2000) -> None:
+    """Store records as a new catalog table dealt out and sorted by ``recordkey``.
+
+    Two releases stored with the same number of ``buckets`` are compared record
+    by record without moving either. Fails, changing nothing, if the table exists.
+    """
+    df.repartition(buckets, "recordkey").write.bucketBy(buckets, "recordkey").sortBy("recordkey").mode("errorifexists").saveAsTable(table)
