@@ -6,6 +6,7 @@ checkpoint and publish results through ``CommittedTable``, which makes each
 micro-batch visible only once it is committed.
 """
 
+from taxogap.streaming.alerts import new_name_alerts, read_alerts, start_alert_job
 from taxogap.streaming.jobs import (
     candidate_stream,
     flagged_daily_stream,
@@ -22,9 +23,12 @@ __all__ = [
     "CommittedTable",
     "candidate_stream",
     "flagged_daily_stream",
+    "new_name_alerts",
+    "read_alerts",
     "read_flagged_daily",
     "read_stream_candidates",
     "read_stream_wanted",
+    "start_alert_job",
     "start_candidate_job",
     "start_flagged_daily_job",
     "start_wanted_job",

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from taxogap.criteria import DEFAULT_SCREEN, HIGHER_RANK_FLAG, Screen
 from taxogap.functions import has_flag, utc_day
@@ -70,8 +70,9 @@ class WantedSink(CandidateSink):
         return attach_parsed_names(super().rows(updated), self.answers)
 
 
-def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool, name: str) -> StreamingQuery:
-    writer = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
+def start_stream(writer: DataStreamWriter, checkpoint: str, mode: str, available_now: bool, name: str) -> StreamingQuery:
+    """Start a writer that takes what has arrived and ends, or goes on until it is stopped."""
+    writer = writer.outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     # A unique name per run, so several jobs can be active in one session.
     return writer.queryName(f"{name}-{uuid.uuid4().hex[:8]}").start()
@@ -96,7 +97,7 @@ def start_candidate_job(
     """
     stream = occurrence_stream(spark, source_dir, max_files_per_trigger)
     sink = sink or CandidateSink(CommittedTable(spark, result_root, CANDIDATE_OUTPUT_KEYS))
-    return _start(candidate_stream(stream, vocabulary), sink, checkpoint, "update", available_now, "candidates")
+    return start_stream(candidate_stream(stream, vocabulary).writeStream.foreachBatch(sink), checkpoint, "update", available_now, "candidates")
 
 
 def start_wanted_job(
@@ -112,7 +113,7 @@ def start_wanted_job(
     """Start the streaming wanted-name job; parser answers come from a static table."""
     stream = occurrence_stream(spark, source_dir, max_files_per_trigger)
     sink = WantedSink(CommittedTable(spark, result_root, CANDIDATE_OUTPUT_KEYS), accepted_answers(parsed))
-    return _start(candidate_stream(stream, vocabulary), sink, checkpoint, "update", available_now, "wanted")
+    return start_stream(candidate_stream(stream, vocabulary).writeStream.foreachBatch(sink), checkpoint, "update", available_now, "wanted")
 
 
 def read_stream_candidates(spark: SparkSession, result_root: str, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
@@ -152,9 +153,8 @@ def start_flagged_daily_job(
 ) -> StreamingQuery:
     stream = occurrence_stream(spark, source_dir, max_files_per_trigger)
     table = CommittedTable(spark, result_root, ["day", "kingdom"])
-    return _start(
-        flagged_daily_stream(stream), lambda df, i: table.write_batch(df, i), checkpoint, "update", available_now, "daily"
-    )
+    writer = flagged_daily_stream(stream).writeStream.foreachBatch(lambda df, i: table.write_batch(df, i))
+    return start_stream(writer, checkpoint, "update", available_now, "daily")
 
 
 def read_flagged_daily(spark: SparkSession, result_root: str) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from taxogap.plans import candidates as cand
 from taxogap.sources import Tables
 from taxogap.streaming import (
+    read_alerts,
     read_flagged_daily,
     read_stream_candidates,
     read_stream_wanted,
+    start_alert_job,
     start_candidate_job,
     start_flagged_daily_job,
     start_wanted_job,
@@ -115,3 +117,21 @@ def test_committed_table_reads_only_recent_epochs(spark, scratch):
     assert got == [(0, 6), (1, 7)]
     fresh = CommittedTable(spark, f"{scratch}/t", ["k"], compact_every=3)
     assert fresh.is_committed(7) and not fresh.is_committed(8)
+
+
+def test_each_new_candidate_is_reported_once(spark, scratch):
+    files = _arrivals(spark, scratch)
+    tables = Tables(spark, scale_dir("sf0.001"))
+    source, reports, ckpt = f"{scratch}/src", f"{scratch}/reports", f"{scratch}/ckpt"
+    assert read_alerts(spark, reports).isEmpty()
+    earlier = []
+    for start, stop in ((0, 2), (2, 4), (4, 4)):  # the job starts anew each time, the last time for nothing
+        _feed(files, source, start, stop)
+        start_alert_job(spark, source, tables.rank_vocabulary(), reports, ckpt, max_files_per_trigger=1).awaitTermination()
+        found = sorted(map(tuple, read_alerts(spark, reports).collect()))
+        assert set(earlier) <= set(found)
+        earlier = found
+    final = cand.count_candidates(tables.occurrence(), tables.rank_vocabulary()).groupBy("v_scientificname").agg(F.sum("occ_count"))
+    final = dict(map(tuple, final.collect()))
+    assert final and sorted(name for name, _ in found) == sorted(final)
+    assert all(11 <= records <= final[name] for name, records in found)
