@@ -20,6 +20,7 @@ from taxogap.plans import diagnostics as diag
 from taxogap.plans import estimates as est
 from taxogap.plans import evidence
 from taxogap.plans import exports
+from taxogap.plans import feedback
 from taxogap.plans import history as hist
 from taxogap.plans import parsing
 from taxogap.plans import releases as rel
@@ -284,6 +285,13 @@ def rank_vocabulary_suggestions(spark: SparkSession, data_dir: str) -> DataFrame
     return suggestions.rank_vocabulary_suggestions(t.occurrence(), t.rank_vocabulary())
 
 
+def exclusion_term_suggestions(spark: SparkSession, data_dir: str, least_genera: int = 3) -> DataFrame:
+    """Terms to exclude, because wanted names with them describe a specimen instead of naming a species."""
+    t = _tables(spark, data_dir)
+    wanted = cand.wanted_name_counts(cand.count_candidates(t.occurrence(), t.rank_vocabulary()), t.parsed_name())
+    return suggestions.exclusion_term_suggestions(wanted, t.occurrence(), least_genera)
+
+
 # --- releases -------------------------------------------------------------------------------
 
 
@@ -406,6 +414,20 @@ def wanted_names_release_run(
     return runs[0].unionByName(runs[1])
 
 
+def parser_answers_release_run(
+    spark: SparkSession, data_dir: str, previous_date: str = "20251015", current_date: str = "20260410", root: str | None = None
+) -> DataFrame:
+    """Ask for each release's new candidate names only, keep the answers, and tell which names are wanted.
+
+    The answers delivered as ``parsed_name`` stand for the parser.
+    """
+    t = _tables(spark, data_dir)
+    vocab, parser = t.rank_vocabulary(), hist.answers_from(t.parsed_name())
+    store = hist.AnswerStore(spark, root or run_folder(spark, "parser-answers"))
+    before = store.run(previous_date, cand.count_candidates(t.occurrence_previous(), vocab), parser)
+    return before.unionByName(store.run(current_date, cand.count_candidates(t.occurrence(), vocab), parser))
+
+
 def species_lost_in_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Species whose records matched in the previous release and now match only at a higher rank."""
     t = _tables(spark, data_dir)
@@ -472,6 +494,13 @@ def top_wanted_csv(spark: SparkSession, data_dir: str, path: str | None = None)
     return exports.top_wanted_csv(spark, wanted_names(spark, data_dir), path or run_folder(spark, "top-csv"))
 
 
+def publisher_feedback_reports(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write every publisher a report of the names and rank spellings that need attention; return all rows read back."""
+    t = _tables(spark, data_dir)
+    problems = feedback.publisher_feedback(t.occurrence(), t.rank_vocabulary(), t.parsed_name())
+    return feedback.write_publisher_reports(spark, problems, path or run_folder(spark, "publisher-reports"))
+
+
 # --- estimates, variants and learned name types ---------------------------------------------
 
 

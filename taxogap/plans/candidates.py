@@ -214,6 +214,13 @@ def country_gap_leaderboard(occurrences: DataFrame, vocabulary: DataFrame, scree
     )
 
 
+def wanted_records(occurrences: DataFrame, vocabulary: DataFrame, parsed: DataFrame, screen: Screen = DEFAULT_SCREEN) -> DataFrame:
+    """Records of candidate groups whose name has an accepted answer, counted as ``n`` per group, publisher and dataset."""
+    fine = qualifying_records(occurrences, vocabulary, ["publishingorgkey", "datasetkey"], screen)
+    accepted = keep_name_types(parsed, ACCEPTED_NAME_TYPES).select("scientificName")
+    return fine.join(accepted, fine["v_scientificname"] == accepted["scientificName"], "left_semi")
+
+
 def wanted_names_by_publisher(
     occurrences: DataFrame, vocabulary: DataFrame, parsed: DataFrame, publishers: DataFrame, screen: Screen = DEFAULT_SCREEN
 ) -> DataFrame:
@@ -222,10 +229,7 @@ def wanted_names_by_publisher(
     Records count once however many accepted answers their name has. Publishers
     missing from ``publishers`` keep their rows without title and country.
     """
-    fine = qualifying_records(occurrences, vocabulary, ["publishingorgkey", "datasetkey"], screen)
-    accepted = keep_name_types(parsed, ACCEPTED_NAME_TYPES).select("scientificName")
-    wanted = fine.join(accepted, fine["v_scientificname"] == accepted["scientificName"], "left_semi")
-    counts = wanted.groupBy("publishingorgkey", "v_scientificname").agg(
+    counts = wanted_records(occurrences, vocabulary, parsed, screen).groupBy("publishingorgkey", "v_scientificname").agg(
         F.sum("n").cast("long").alias("records"), F.count_distinct("datasetkey").alias("datasets")
     )
     registry = publishers.select("publishingorgkey", "title", F.col("countrycode").alias("publisher_country"))

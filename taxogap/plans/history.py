@@ -1,17 +1,19 @@
-"""A merged history of candidate names across backbone releases, and dated release copies."""
+"""What is kept between backbone releases: candidate and wanted names, parser answers and dated release copies."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from taxogap.criteria import ACCEPTED_NAME_TYPES
 from taxogap.functions import utc_day
-from taxogap.schemas import OCCURRENCE_SCHEMA
-from taxogap.sources.writers import copy_release
+from taxogap.schemas import OCCURRENCE_SCHEMA, PARSED_NAME_SCHEMA
+from taxogap.sources.writers import copy_release, write_name_requests
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -26,9 +28,16 @@ HISTORY_SCHEMA = T.StructType(
 
 VERSION_SCHEMA = "version long, release string, path string"
 LIST_SCHEMA = "release_date string, path string"
+RUN_SCHEMA = "release_date string, requests string, answers string"
 NAMES_SCHEMA = "v_scientificname string, occ_count long"
 
 
+def checked_date(date: str) -> str:
+    if not (len(date) == 8 and date.isdigit()):
+        raise ValueError(f"release date must be YYYYMMDD, got {date!r}")
+    return date
+
+
 class NameHistory:
     """A versioned table of candidate names, one row per name, stored under ``root``.
 
@@ -129,10 +138,8 @@ class WantedNameLists:
         Fails, changing nothing, when the date is taken. ``change`` is ADDED,
         KEPT or DROPPED; a name missing from a list has 0 records there.
         """
-        if not (len(date) == 8 and date.isdigit()):
-            raise ValueError(f"release date must be YYYYMMDD, got {date!r}")
         stored = self.dates()
-        if date in stored:
+        if checked_date(date) in stored:
             raise FileExistsError(f"{self.root} already holds a list for {date}")
         path = f"{self.root}/names-{date}-{uuid.uuid4().hex[:12]}"
         names.select("v_scientificname", F.col("occ_count").cast("long")).write.mode("errorifexists").parquet(path)
@@ -151,6 +158,67 @@ class WantedNameLists:
         )
 
 
+class AnswerStore:
+    """Answers of a name parser under ``root``, kept so that each release only asks about names without one.
+
+    Every run writes its request list and its answers to new folders and then
+    appends a record of them to ``<root>/_runs``. Answers count only once that
+    record is there, so a run that stops part-way can simply be started again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def runs(self) -> DataFrame:
+        """The complete runs: ``release_date`` and the folders of ``requests`` and ``answers``."""
+        try:
+            return self.spark.read.schema(RUN_SCHEMA).parquet(f"{self.root}/_runs")
+        except AnalysisException:
+            return self.spark.createDataFrame([], RUN_SCHEMA)
+
+    def answers(self) -> DataFrame:
+        """All answers kept so far; there is one folder of them for each release."""
+        folders = [r["answers"] for r in self.runs().select("answers").collect()]
+        if not folders:
+            return self.spark.createDataFrame([], PARSED_NAME_SCHEMA)
+        return self.spark.read.schema(PARSED_NAME_SCHEMA).parquet(*folders)
+
+    def run(self, date: str, names: DataFrame, parser: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Ask ``parser`` about the names (``v_scientificname``) without an answer, keep what it says and report on every name.
+
+        The parser gets the names as they stand on the request list, and gives
+        rows of ``PARSED_NAME_SCHEMA``. ``source`` is STORED, ANSWERED or
+        UNANSWERED; unanswered names are asked again in the next run. So are
+        names with a line break, which can't stand on the list. Fails, changing nothing, when the date is taken.
+        """
+        if not self.runs().filter(F.col("release_date") == checked_date(date)).isEmpty():
+            raise FileExistsError(f"{self.root} already holds answers for {date}")
+        names = names.select("v_scientificname").filter(F.col("v_scientificname").isNotNull()).distinct()
+        known = self.answers().select(F.col("scientificName").alias("v_scientificname")).distinct()
+        folder = f"{self.root}/{{}}-{date}-{uuid.uuid4().hex[:12]}"
+        requests, answers = folder.format("requests"), folder.format("answers")
+        write_name_requests(names.join(known, "v_scientificname", "left_anti"), requests)
+        listed = self.spark.read.text(requests).select(F.col("value").alias("v_scientificname"))
+        given = parser(listed).select(*PARSED_NAME_SCHEMA.fieldNames())
+        given.join(listed, given["scientificName"] == listed["v_scientificname"], "left_semi").distinct().write.mode("errorifexists").parquet(answers)
+        self.spark.createDataFrame([(date, requests, answers)], RUN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_runs")
+
+        accepted = F.col("type").isin(*ACCEPTED_NAME_TYPES)
+        verdicts = self.answers().groupBy(F.col("scientificName").alias("v_scientificname")).agg(F.count(F.lit(1)).alias("answers"), F.bool_or(accepted).alias("wanted"))
+        earlier = known.withColumn("_stored", F.lit(True))
+        source = F.when(F.col("_stored"), "STORED").when(F.col("answers").isNotNull(), "ANSWERED").otherwise("UNANSWERED")
+        return names.join(verdicts, "v_scientificname", "left").join(earlier, "v_scientificname", "left").select(
+            F.lit(date).alias("release_date"), "v_scientificname", source.alias("source"),
+            F.coalesce("answers", F.lit(0)).alias("answers"), F.coalesce("wanted", F.lit(False)).alias("wanted"),
+        )
+
+
+def answers_from(parsed: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A parser for ``AnswerStore.run`` that looks names up in a table of answers."""
+    return lambda names: parsed.join(names, parsed["scientificName"] == names["v_scientificname"], "left_semi")
+
+
 def release_date_of(occurrences: DataFrame) -> str:
     """The UTC day (YYYYMMDD) of a table's latest interpretation, a natural release label."""
     row = occurrences.agg(F.date_format(utc_day(F.max("lastinterpreted")), "yyyyMMdd").alias("d")).first()

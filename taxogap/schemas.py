@@ -110,3 +110,6 @@ LEADERBOARD_SCHEMA = struct(
 )
 
 PUBLISHER_SCHEMA = struct(("publishingorgkey", S), ("title", S), ("countrycode", S))
+
+# What a publisher is told about its records.
+FEEDBACK_SCHEMA = struct(("publishingorgkey", S), ("problem", S), ("value", S), ("records", L), ("datasetkeys", S), ("suggestion", S))

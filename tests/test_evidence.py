@@ -4,12 +4,16 @@ import datetime
 import random
 import uuid
 from itertools import combinations
+from pathlib import Path
+
+import pytest
 
 from taxogap.plans import candidates as cand
-from taxogap.plans import diagnostics, evidence, suggestions
+from taxogap.plans import diagnostics, evidence, feedback, suggestions
+from taxogap.plans import history as hist
 from taxogap.plans import releases as rel
 from taxogap.sources import write_record_buckets
-from tests.test_hand_made import occurrences, rows_of, vocabulary
+from tests.test_hand_made import answers, occurrences, rows_of, vocabulary
 
 FINE = {"issue": [], "taxonrank": "SPECIES", "scientificname": "Larus alter L."}
 
@@ -99,3 +103,50 @@ def test_records_stored_by_key_are_compared_where_they_lie(spark):
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
     for name in names:
         spark.sql(f"DROP TABLE {name}")
+
+
+def test_answer_store_asks_only_for_names_without_an_answer(spark, scratch):
+    asked = []
+
+    def parser(names):
+        asked.append(sorted(r[0] for r in names.collect()))
+        return answers(spark, ("Larus fictus", "SCIENTIFIC"), ("Larus fictus", "DOUBTFUL"), ("Larus fictus", "DOUBTFUL"), ("Larus rarus", "VIRUS"), ("Mus alius", "SCIENTIFIC"))
+
+    def run(date, *names):
+        store = hist.AnswerStore(spark, scratch)  # each run finds the answers in the store alone
+        return rows_of(store.run(date, spark.createDataFrame([(n,) for n in names], "v_scientificname string"), parser), "*")
+
+    assert run("20250101", "Larus fictus", "Larus fictus", "Mus ignotus", None) == [
+        ("20250101", "Larus fictus", "ANSWERED", 2, True), ("20250101", "Mus ignotus", "UNANSWERED", 0, False),
+    ]
+    assert run("20260101", "Larus fictus", "Mus ignotus", "Larus rarus", "Two\nlines") == [
+        ("20260101", "Larus fictus", "STORED", 2, True), ("20260101", "Larus rarus", "ANSWERED", 1, False),
+        ("20260101", "Mus ignotus", "UNANSWERED", 0, False), ("20260101", "Two\nlines", "UNANSWERED", 0, False),
+    ]
+    assert asked == [["Larus fictus", "Mus ignotus"], ["Larus rarus", "Mus ignotus"]]
+    with pytest.raises(FileExistsError):
+        run("20260101", "Larus fictus")
+
+
+def test_publishers_get_reports_of_their_own(spark, scratch):
+    rows = occurrences(spark, {"v_scientificname": "Larus altar"}, times=11).unionByName(occurrences(spark, {"v_scientificname": "Larus altar", "publishingorgkey": "p2", "datasetkey": "d2"}))
+    rows = rows.unionByName(occurrences(spark, FINE | {"v_taxonrank": 'a\t"rank"', "publishingorgkey": "p2"}, FINE | {"v_taxonrank": "junk"}, FINE | {"scientificname": "Larus alter"}))
+    parsed = answers(spark, ("Larus altar", "SCIENTIFIC"))
+    problems = feedback.publisher_feedback(rows, vocabulary(spark), parsed)
+    want = [
+        ("p1", "NAME", "Larus altar", 11, "d1", "Larus alter"), ("p1", "RANK", "junk", 1, "d1", None),
+        ("p2", "NAME", "Larus altar", 1, "d2", "Larus alter"), ("p2", "RANK", 'a\t"rank"', 1, "d1", "SPECIES"),
+    ]
+    assert rows_of(feedback.write_publisher_reports(spark, problems, f"{scratch}/reports"), "*") == want
+    assert sorted(p.name for p in Path(f"{scratch}/reports").glob("publishing*")) == ["publishingorgkey=p1", "publishingorgkey=p2"]
+    again = feedback.write_publisher_reports(spark, problems.filter("publishingorgkey = 'p1'"), f"{scratch}/reports")
+    assert rows_of(again, "*") == want[:2]
+
+
+def test_exclusion_terms_follow_many_genera_and_no_matched_names(spark):
+    # Names made up for the test: "tissue sample" marks specimens, "vulgaris" and "L." belong to good names too.
+    wanted = [(f"{genus} {rest}", 11) for genus in ("Larus", "Mus", "Abies") for rest in ("vulgaris L.", "tissue sample 7", f"{genus.lower()}oides L.")]
+    good = occurrences(spark, *[FINE | {"v_scientificname": f"{genus} vulgaris L."} for genus in ("Rana", "Bufo", "Hyla")])
+    found = suggestions.exclusion_term_suggestions(spark.createDataFrame(wanted, "v_scientificname string, occ_count long"), good)
+    example = "Abies tissue sample 7"
+    assert rows_of(found, "*") == [(term, 3, 3, 33, 0, example) for term in ("sample", "tissue sample", "tissue")]
