@@ -288,7 +288,9 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    return docs.withColumns({"doc": F.coalesce("doc_id", F.lit(int(LAST_ID))), "tag": F.xxhash64("text")})
+    """Documents with their keys; the other columns lie together in ``row``, so that no name can clash."""
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row")
+    return docs.select(row, "text", F.coalesce("doc_id", F.lit(int(LAST_ID))).alias("doc"), F.xxhash64("text").alias("tag"))
 
 
 def group_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -298,7 +300,7 @@ def group_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     firsts = groups.groupBy("label").agg(F.min("doc").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
     known = groups.join(firsts, "label").select("doc", "tag", "group_id", "group_size").distinct()
     return (
-        rows.select("doc_id", "doc", "tag").join(known, ["doc", "tag"], "left")
+        rows.select("row.doc_id", "doc", "tag").join(known, ["doc", "tag"], "left")
         .select("doc_id", F.nullif(F.coalesce("group_id", "doc"), F.lit(int(LAST_ID))).alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
     )
 
@@ -309,7 +311,7 @@ def keep_first_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     groups = near_duplicate_groups(spark, rows)
     firsts = groups.groupBy("label").agg(F.min(F.struct("doc", "tag")).alias("first"))
     later = groups.join(firsts, "label").where(F.struct("doc", "tag") != F.col("first")).select("doc", "tag").distinct()
-    return rows.join(later, ["doc", "tag"], "left_anti").dropDuplicates(["doc", "tag"]).select(docs.columns)
+    return rows.join(later, ["doc", "tag"], "left_anti").dropDuplicates(["doc", "tag"]).select(*("text" if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,9 @@ through unless they are called ``spans``.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,8 @@ LOCAL_END = re.compile(r"[^A-Za-z0-9._%+-]")
 IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-TOKEN = re.compile(r"[^ \t\n\r\f\v]*[0-9@=][^ \t\n\r\f\v]*")
+#: Tokens that can be private. It begins only behind a blank and never goes back, so long text without blanks is read once.
+TOKEN = re.compile(r"(?<![^ \t\n\r\f\v])[^ \t\n\r\f\v0-9@=]*+[0-9@=][^ \t\n\r\f\v]*+")
 EDGES = ".,;:!?\"'()[]{}<>|"
 
 
@@ -226,7 +229,8 @@ def all_spans(texts: list[str], field: RandomField) -> list[list[tuple[str, int,
     merged = []
     for fixed, more in zip(map(pattern_spans, texts), field_spans(texts, field)):
         taken = sorted((start, end) for _, start, end in fixed)
-        added = [s for s in more if not any(start < s[2] and s[1] < end for start, end in taken)] if taken else more
+        reach = list(accumulate((end for _, end in taken), max))  # how far the spans up to each one go
+        added = [s for s in more if not (before := bisect_left(taken, (s[2],))) or reach[before - 1] <= s[1]]
         both = [(*s, True) for s in fixed] + [(*s, False) for s in added]
         merged.append(sorted(both, key=lambda s: (KINDS.index(s[0]), s[1], not s[3])))
     return merged
@@ -248,20 +252,29 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     return in_small_batches(docs).mapInArrow(run, schema)
 
 
+def masked(text: str, spans: list[tuple[str, int, int, bool]]) -> str:
+    """A text with the kind in angle brackets in place of each span; spans that overlap get the mark of the first."""
+    parts, done = [], 0
+    for start, end, kind in sorted((start, end, kind) for kind, start, end, _ in spans):
+        if start >= done:
+            parts += [text[done:start], f"<{kind}>"]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
 def mask_private_data(docs: DataFrame) -> DataFrame:
     """Replace every span in ``text`` by its kind in angle brackets; ``n_chars``, if there, is counted anew."""
-    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).cast("long").alias("done"), F.lit("").alias("out"))
-
-    def step(state: Column, span: Column) -> Column:
-        begin = F.greatest(state["done"], span["start"])
-        before = F.substring(F.col("text"), (state["done"] + 1).cast("int"), (begin - state["done"]).cast("int"))
-        mark = F.when(span["start"] >= state["done"], F.concat(F.lit("<"), span["kind"], F.lit(">"))).otherwise("")
-        return F.struct(F.greatest(state["done"], span["end"]).alias("done"), F.concat(state["out"], before, mark).alias("out"))
-
-    masked = F.aggregate(ordered, start, step, lambda state: F.concat(state["out"], F.substring(F.col("text"), (state["done"] + 1).cast("int"), F.length("text"))))
-    found = find_private_data(docs).withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))).drop("spans")
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns) if "n_chars" in docs.columns else found
+    field = trained_field()
+
+    def run(batches):
+        for batch in text_slices(batches):
+            texts = batch.column("text").to_pylist()
+            clean = [t and masked(t, spans) for t, spans in zip(texts, all_spans([t or "" for t in texts], field))]
+            at = batch.schema.get_field_index("text")
+            yield batch.set_column(at, "text", pa.array(clean, batch.schema.field(at).type))
+
+    found = in_small_batches(docs).mapInArrow(run, docs.schema)
+    return found.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else found
 
 
 def span_list(spans: Column) -> Column:

@@ -1,12 +1,14 @@
 """Quality rules with risk-controlled cutoffs, all in DataFrame functions.
 
 ``measure`` counts words, symbols, repeated lines and repeated word windows of each whole text. Fixed base rules
-reject texts that are too short or repeat themselves. Further cutoffs are learned per stratum (the language) from
-labelled documents: a cutoff is used only if an exact binomial test shows that it falsely rejects at most a given
-share of the good documents, and the error level is divided by the number of tests made.
+reject texts that are too short or repeat themselves. A further cutoff on what part of a text is symbols, repeated words
+or repeated lines is learned per stratum (the language) from labelled documents. It is used only if an exact binomial
+test shows that it falsely rejects at most a given share of the good documents. Cutoffs of a stratum are tested from
+the loosest to the strictest up to the first that fails, which keeps the error level whole; it is divided by the number
+of strata.
 
 Null and empty texts have no words and fail the base rules. Repeated rows are measured alike; a document whose
-labels disagree counts as good. Without labels, or with too few, no cutoff passes its test and only the base rules
+labels disagree counts as good, and equal texts are one piece of evidence. Without labels, or with too few, no cutoff passes its test and only the base rules
 reject. Further columns pass through unless they bear the name of a measure.
 """
 
@@ -23,15 +25,9 @@ WINDOW_WORDS = 5
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 
-#: Shares that may have a cutoff: texts above it are rejected.
-SHARES = {
-    "symbol_share": lambda: F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
-    "repeat_share": lambda: F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
-    "line_share": lambda: F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-}
-#: Cutoffs tried for each share, in hundredths.
-CUTOFFS = list(range(2, 52, 2))
-#: Good documents that all cutoffs together may reject, and the chance that they reject more.
+#: Cutoffs tried, in hundredths.
+CUTOFFS = list(range(1, 51))
+#: Share of a stratum's good documents that its cutoff may reject, and the chance that any cutoff rejects more.
 MOST_FALSE_REJECTIONS = 0.01
 ERROR_LEVEL = 0.05
 
@@ -98,37 +94,42 @@ def chance_of_so_few(rejected: Column, good: Column, share: float) -> Column:
     return F.when(rejected >= share * good, F.lit(1.0)).otherwise(F.exp(top) * terms)
 
 
+def junk_percent() -> Column:
+    """The largest of the parts of a text that are symbols, repeated words and repeated lines."""
+    parts = (("n_symbols", "word_chars"), ("n_repeat_words", "n_words"), ("n_dup_lines", "n_lines"))
+    return F.greatest(*(100 * F.col(part) / F.greatest(whole, F.lit(1)) for part, whole in parts))
+
+
 def controlled_cutoffs(good: DataFrame, stratum: str = "lang") -> DataFrame:
-    """The least cutoff per stratum and share that passes its test on good documents: stratum, share, cutoff.
+    """The strictest cutoff of each stratum that passes its test on good documents: stratum, cutoff.
 
-    Each share may use an equal part of the allowed false rejections. Documents are first counted by the number of
-    cutoffs they exceed, so the tests run on a table of a few rows per stratum.
+    Documents are first counted by the number of cutoffs they exceed, so the tests run on a few rows per stratum. A
+    stricter cutoff rejects no fewer documents, so those that pass are the loosest ones, without a gap.
     """
-    shares = F.explode(F.array(*(F.struct(F.lit(name).alias("share"), make().alias("value")) for name, make in SHARES.items())))
-    exceeded = sum(((F.col("value") * 100 > cutoff).cast("int") for cutoff in CUTOFFS), F.lit(0))
-    counts = good.where(~base_failed()).select(F.col(stratum).alias("stratum"), shares.alias("of")).select("stratum", "of.*")
-    counts = counts.withColumn("exceeded", exceeded).groupBy("stratum", "share", "exceeded").agg(F.count(F.lit(1)).alias("n"))
+    exceeded = F.least(F.ceil(junk_percent()).cast("int") - CUTOFFS[0], F.lit(len(CUTOFFS)))
+    counts = good.where(~base_failed()).groupBy(F.col(stratum).alias("stratum"), exceeded.alias("exceeded")).agg(F.count(F.lit(1)).alias("n"))
     counts = counts.select("*", F.posexplode(F.array(*map(F.lit, CUTOFFS))).alias("place", "cutoff"))
     rejected = F.sum(F.when(F.col("exceeded") > F.col("place"), F.col("n")).otherwise(0)).alias("rejected")
-    tests = counts.groupBy("stratum", "share", "cutoff").agg(F.sum("n").alias("good"), rejected)
-    number = tests.agg(F.count(F.lit(1)).alias("tests"))
-    tested = tests.join(F.broadcast(number)).where(chance_of_so_few(F.col("rejected"), F.col("good"), MOST_FALSE_REJECTIONS / len(SHARES)) <= ERROR_LEVEL / F.col("tests"))
-    return tested.groupBy("stratum", "share").agg(F.min("cutoff").alias("cutoff"))
+    tests = counts.groupBy("stratum", "cutoff").agg(F.sum("n").alias("good"), rejected)
+    strata = tests.agg(F.count_distinct(F.struct("stratum")).alias("strata"))
+    passed = chance_of_so_few(F.col("rejected"), F.col("good"), MOST_FALSE_REJECTIONS) <= ERROR_LEVEL / F.col("strata")
+    return tests.join(F.broadcast(strata)).where(passed).groupBy("stratum").agg(F.min("cutoff").alias("cutoff"))
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
     """Add ``base_failed`` and ``kept`` to measured documents."""
-    limits = cutoffs.groupBy("stratum").agg(*(F.min(F.when(F.col("share") == name, F.col("cutoff"))).alias(f"{name}_limit") for name in SHARES))
-    over = [F.coalesce(make() * 100 > F.col(f"{name}_limit"), F.lit(False)) for name, make in SHARES.items()]
-    joined = measured.join(limits, F.col(stratum).eqNullSafe(F.col("stratum")), "left")
-    return joined.select(*measured.columns, base_failed().alias("base_failed"), (~(base_failed() | over[0] | over[1] | over[2])).alias("kept"))
+    limits = cutoffs.select(F.col("stratum").alias("stratum_"), F.col("cutoff").alias("cutoff_"))
+    joined = measured.join(limits, F.col(stratum).eqNullSafe(F.col("stratum_")), "left")
+    junk = F.coalesce(junk_percent() > F.col("cutoff_"), F.lit(False))
+    return joined.select(*measured.columns, base_failed().alias("base_failed"), (~base_failed() & ~junk).alias("kept"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure all documents and judge them by the base rules and by cutoffs learned from the labelled ones."""
     stored = run_folder(spark, "quality-measures")
-    measure(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "lang", "text")).write.parquet(stored)
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "lang", "text", F.xxhash64("text").alias("same_text"))
+    measure(docs).drop("text").write.parquet(stored)
     measured = spark.read.parquet(stored)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").groupBy("doc_id").agg(F.max("quality").alias("quality")).where("quality = 1")
-    cutoffs = controlled_cutoffs(measured.join(labels, "doc_id"))
+    cutoffs = controlled_cutoffs(measured.join(labels, "doc_id").dropDuplicates(["lang", "same_text"]))
     return judge(measured, cutoffs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")

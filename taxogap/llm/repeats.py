@@ -1,4 +1,4 @@
-"""Exact removal of passages that an earlier document also holds, by bucket-pointer refinement of string buckets.
+"""Exact removal of passages that an earlier document also holds, by buckets of strings.
 
 A string's bucket is named by a number that is made from the numbers of its parts: the bucket of 2 bytes from those of
 its bytes, of 4 bytes from that of 2 and the one at the later offset, and so on. That gives buckets of whole contexts
@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from taxogap.llm.arrays import in_small_batches, packed, packed_texts, text_bytes, text_slices, with_texts
 from taxogap.settings import run_folder
@@ -328,8 +329,8 @@ def cut_repeats(found: DataFrame, characters: bool = False) -> DataFrame:
                 columns = [packed(raw[~gone], starts - before), *(pa.array(c.astype(np.int64)) for c in counts)]
                 yield pa.RecordBatch.from_arrays([texts.column(f.name) for f in rest] + columns, [f.name for f in rest] + ["kept", "n_bytes", "n_removed", "n_spans"])
 
-    fields = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rest] + ["kept binary, n_bytes long, n_removed long, n_spans long"])
-    return in_small_batches(found).mapInArrow(run, fields)
+    added = [T.StructField("kept", T.BinaryType()), *(T.StructField(n, T.LongType()) for n in ("n_bytes", "n_removed", "n_spans"))]
+    return in_small_batches(found).mapInArrow(run, T.StructType([*rest, *added]))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,6 @@ ALONE = 8
 STANDARD_ERRORS = 6
 #: Stems are counted by the texts that hold them once, twice and so on, up to this often.
 REPEATS = 3
-DICTIONARY_BYTES = 8192
 
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 or 48 <= b <= 57 else 32 for b in range(256))
 #: Windows end between words and stay below the size from which zstandard also packs what it finds no match for.
@@ -82,11 +81,7 @@ def train_dictionary(own: list[Counter[bytes]], others: list[Counter[bytes]], si
             error = (share * (1 - share) * (1 / sizes[0] + 1 / sizes[1])) ** 0.5
             if here - there > STANDARD_ERRORS * error and here > ratio * (there + 0.5 / sizes[1]):
                 telling[stem] = max(telling[stem], count)
-    content = b""
-    for _, word in sorted(((count, stem) for stem, count in telling.items()), reverse=True):
-        if len(content) + len(word) + 2 < DICTIONARY_BYTES:
-            content = b"\0" + word + content
-    return content
+    return b"".join(b"\0" + stem for _, stem in sorted((count, stem) for stem, count in telling.items()))
 
 
 @dataclass(frozen=True)
@@ -137,8 +132,9 @@ def curve_features(hits: np.ndarray, windows: np.ndarray, usual: tuple[float, ..
 
 @lru_cache(maxsize=6)
 def compressor(content: bytes) -> zstandard.ZstdCompressor:
+    reach = max(14, (2 * len(content)).bit_length())  # matches must reach the whole dictionary
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, min_match=STEM, window_log=14, hash_log=12, chain_log=12, search_log=4,
+        strategy=zstandard.STRATEGY_GREEDY, min_match=STEM, window_log=reach, hash_log=reach - 2, chain_log=reach - 2, search_log=4,
         write_content_size=False, write_checksum=False, write_dict_id=False,
     )
     words = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)

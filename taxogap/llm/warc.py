@@ -5,6 +5,10 @@ the magic word that begins a record as the separator for reading. A magic word i
 a record, too. Each reading task gives, for every such candidate, where it begins and where its successor must begin
 by its declared length; pointer jumping from the start of the file then keeps the candidates that the chain reaches.
 
+A record whose length is missing or unreadable is none. A payload is hashed while it is read, but not what looks like
+records inside it; should one of those prove real, because the task began in the middle of a payload, its digest is
+the one that its header declares. So the work grows with the text, whatever pages contain.
+
 Null payloads are empty. A null id is written as no id and read back as null. Of repeated rows with the least id all
 are responses. Further columns are not written.
 """
@@ -12,6 +16,7 @@ are responses. Further columns are not written.
 from __future__ import annotations
 
 import hashlib
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +32,10 @@ LEAST_REVISIT_BYTES = 100
 #: Bounds the size of an archive file, which one task reads.
 RECORDS_PER_FILE = 50_000
 
+#: What a revisit record says about how its payload was found to be the same.
+PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+LENGTH = re.compile(r"[0-9]{1,15}")
+
 CANDIDATE = (
     "file string, block long, block_bytes long, begins long, successor long, id string, type string, refers_to string, "
     "payload_bytes long, payload_digest string, whole boolean"
@@ -49,6 +58,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
         F.lit(MAGIC),
         header("WARC-Type", F.when(F.col("revisit"), "revisit").otherwise("response")),
         header("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("page_id"), F.lit(">"))),
+        header("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        header("WARC-Profile", F.when(F.col("revisit"), PROFILE)),
         header("WARC-Refers-To", F.when(F.col("revisit"), F.concat(F.lit("<urn:page:"), F.col("first"), F.lit(">")))),
         header("WARC-Target-URI", F.col("url")),
         header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
@@ -66,13 +77,16 @@ class Candidate:
     def __init__(self, begins: int, head: bytes):
         self.begins, self.missing = begins, -1
         self.fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n"))}
-        length = self.fields.get("content-length", "")
         self.successor = -1
-        if length.isdigit():
-            self.missing = self.size = int(length)
+        if (length := self.length("content-length")) is not None:
+            self.missing = self.size = length
             self.successor = begins + len(MAGIC) + len(head) + len(END) + self.size + len(END)
         self.digest = hashlib.sha256()
 
+    def length(self, name: str) -> int | None:
+        value = self.fields.get(name, "")
+        return int(value) if LENGTH.fullmatch(value) else None
+
     def feed(self, data: bytes) -> None:
         part = data[: self.missing]
         self.digest.update(part)
@@ -82,7 +96,8 @@ class Candidate:
         named = [f[10:-1] if (f := self.fields.get(name, "")).startswith("<urn:page:") else None for name in ("warc-record-id", "warc-refers-to")]
         size, digest = self.size, self.digest.hexdigest()
         if self.missing or self.fields.get("warc-type") == "revisit":  # what the header says of the payload
-            size, digest = int(self.fields.get("warc-payload-length") or size), self.fields.get("warc-payload-digest", "").removeprefix("sha256:")
+            declared = self.length("warc-payload-length")
+            size, digest = size if declared is None else declared, self.fields.get("warc-payload-digest", "").removeprefix("sha256:")
         return (file, block, total, self.begins, self.successor, named[0], self.fields.get("warc-type"), named[1], size, digest, not self.missing)
 
 
@@ -101,7 +116,7 @@ def read_candidates(spark: SparkSession, path: str) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names)
 
     def run(batches):
-        place, at, found, going = None, 0, [], []
+        place, at, found, going = None, 0, [], None
         for batch in batches:
             for value, file, block in zip(*(batch.column(i) for i in range(3))):
                 here, data = (file.as_py(), block.as_py()), value.as_py()
@@ -109,19 +124,20 @@ def read_candidates(spark: SparkSession, path: str) -> DataFrame:
                 if first:
                     if place:
                         yield finish(place, found, at)
-                    place, at, found, going = here, 0, [], []
+                    place, at, found, going = here, 0, [], None
                 if first and not here[1]:  # what stands before the first magic word of a file
                     at = len(data)
                     continue
-                for candidate in going:
-                    candidate.feed(MAGIC.encode() + data)
+                if going:
+                    going.feed(MAGIC.encode() + data)
                 head, end, rest = data.partition(END.encode())
                 if end:
                     found.append(candidate := Candidate(at, head))
-                    if candidate.missing > 0:
+                    if candidate.missing > 0 and not going:
                         candidate.feed(rest)
-                        going.append(candidate)
-                going = [c for c in going if c.missing]
+                        going = candidate
+                if going and not going.missing:
+                    going = None
                 at += len(MAGIC) + len(data)
         if place:
             yield finish(place, found, at)

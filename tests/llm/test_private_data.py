@@ -1,6 +1,7 @@
 """Spans in made-up texts; no address, number or key belongs to anybody."""
 
 import re
+import time
 
 from taxogap.llm.private_data import find_private_data, mask_private_data
 from tests.llm.helpers import documents
@@ -26,6 +27,15 @@ def test_patterns_and_added_spans(spark):
     assert text(6, "secret") == ["password=f3a9b1c8d7e6"] and not found[6][0][3]
 
 
+def test_long_texts_take_seconds(spark):
+    """Text without blanks, as in Chinese, and a made-up log of many addresses."""
+    log = " ".join(f"10.0.{i // 250 % 250}.{i % 250}" for i in range(50_000))
+    began = time.monotonic()
+    found = mask_private_data(documents(spark, ["\u6f22\u5b57" * 500_000, log])).orderBy("doc_id").collect()
+    assert found[0]["text"] == "\u6f22\u5b57" * 500_000 and found[1]["text"] == " ".join(["<ip>"] * 50_000)
+    assert time.monotonic() - began < 60
+
+
 def test_masks(spark):
     masked = mask_private_data(documents(spark, TEXTS))
     rows = {r["doc_id"]: r for r in masked.collect()}

@@ -7,8 +7,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from taxogap.llm.quality_labels import score_quality
-from taxogap.llm.quality_rules import chance_of_so_few, controlled_cutoffs, measure
-from tests.llm.helpers import documents, prose
+from taxogap.llm.quality_rules import chance_of_so_few, controlled_cutoffs, judge, measure, quality_verdicts
+from tests.llm.helpers import documents, prose, stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -36,14 +36,37 @@ def test_binomial_chance(spark):
         assert abs(got - want) < 1e-9 + 1e-6 * want
 
 
-def test_cutoffs_spare_good_documents(spark):
-    rows = spark.range(20_000).select(
+def measured(spark, rows, symbols):
+    """Texts of 100 words and 500 characters that differ in their number of symbols alone."""
+    return spark.range(rows).select(
         F.lit("en").alias("lang"), F.lit(100).alias("n_words"), F.lit(500).alias("word_chars"), F.lit(10).alias("n_lines"), F.lit(0).alias("n_dup_lines"),
-        F.lit(0).alias("n_repeat_words"), F.when(F.col("id") % 10 == 0, 100).otherwise(0).alias("n_symbols"),
+        F.lit(0).alias("n_repeat_words"), symbols.alias("n_symbols"),
     )
-    cutoffs = {r["share"]: r["cutoff"] for r in controlled_cutoffs(rows).collect()}
-    assert cutoffs == {"symbol_share": 20, "repeat_share": 2, "line_share": 2}
-    assert controlled_cutoffs(rows.limit(50)).isEmpty()
+
+
+def test_cutoffs_spare_good_documents(spark):
+    good = measured(spark, 20_000, F.when(F.col("id") % 10 == 0, 100).when(F.col("id") % 500 == 1, 400).otherwise(30))
+    cutoffs = controlled_cutoffs(good)
+    assert [tuple(r) for r in cutoffs.collect()] == [("en", 20)]  # one in ten has 20 %, which must stay; one in 500 may go
+    verdicts = judge(measured(spark, 3, F.element_at(F.array(*map(F.lit, (100, 101, 106))), (F.col("id") + 1).cast("int"))), cutoffs).orderBy("n_symbols")
+    assert [r["kept"] for r in verdicts.collect()] == [True, False, False]
+
+
+def test_few_good_documents_prove_nothing(spark):
+    assert controlled_cutoffs(measured(spark, 298, F.lit(0))).isEmpty()
+    assert [tuple(r) for r in controlled_cutoffs(measured(spark, 299, F.lit(0))).collect()] == [("en", 1)]  # 0.99 ** 299 < 0.05
+    two_strata = measured(spark, 299, F.lit(0)).unionByName(measured(spark, 5, F.lit(0)).withColumn("lang", F.lit("fr")))
+    assert controlled_cutoffs(two_strata).isEmpty()
+
+
+def test_verdicts_on_all_documents(spark, scratch):
+    texts = [prose(40, i) for i in range(400)] + [prose(40, i % 7) for i in range(50)] + ["a|b | c|d | " * 2 + prose(40, 1000), "#" * 30 + " " + prose(30, 1001), "too short", None]
+    stored(spark, documents(spark, texts), scratch)
+    stored(spark, spark.createDataFrame([(i, 1, 0) for i in range(450)], "doc_id long, quality int, toxic int"), scratch, "labels")
+    rows = quality_verdicts(spark, scratch).orderBy("doc_id").collect()
+    assert [tuple(r)[1:6] for r in rows] == list(map(counts, texts))
+    assert [r["base_failed"] for r in rows] == [False] * 452 + [True] * 2
+    assert [r["kept"] for r in rows] == [True] * 450 + [False] * 4
 
 
 def test_weak_labels_tell_junk_from_prose(spark):
