@@ -30,9 +30,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 50 bytes and more that an earlier document holds, in whole characters."""
-    kept = cut_repeats(find_repeats(spark, docs.withColumn("had_text_", F.col("text").isNotNull())), characters=True)
-    text = F.when(F.col("had_text_"), F.col("kept").cast("string"))
-    return kept.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns)
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row")
+    had_text = F.col("text").isNotNull().alias("had_text")
+    kept = cut_repeats(find_repeats(spark, docs.select("doc_id", "text", others, had_text)), characters=True)
+    text = F.when(F.col("had_text"), F.col("kept").cast("string"))
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return kept.select(*(changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
