@@ -32,6 +32,8 @@ FOUND_SHARE = 0.975
 BUCKET_VECTORS = 400
 #: Vectors of a bucket that are compared in one task; larger buckets are split.
 PART_VECTORS = 20_000
+#: Queries that meet the vectors of a task at once; more are split.
+BLOCK_QUERIES = 20_000
 
 
 def normal_below(x: np.ndarray) -> np.ndarray:
@@ -52,17 +54,29 @@ class Tables:
         return np.clip(slots, 0, SLOTS - 1) @ self.places
 
     def probes(self, table: int, unit: np.ndarray, share: float) -> np.ndarray:
-        """Buckets in the order of their chance to hold a near vector, up to the wanted share of it."""
+        """Buckets in the order of their chance to hold a near vector, up to the wanted share of it.
+
+        Directions are added one by one to the buckets that are still likely enough, so only about as many are looked
+        at as are visited, however many there are.
+        """
         if share >= 1:
             return np.arange(SLOTS ** len(self.places))
         middle, spread = LEAST_COSINE * (unit @ self.directions[table]), math.sqrt(1 - LEAST_COSINE**2)
         edges = (np.arange(1, SLOTS) - SLOTS // 2 + 1)[:, None] * SLOT - self.shifts[table][None, :]
         below = np.vstack([np.zeros(len(middle)), normal_below((edges - middle) / spread), np.ones(len(middle))])
-        chance = np.ones(1)
-        for of_slot in np.diff(below, axis=0).T:
-            chance = (of_slot[:, None] * chance[None, :]).reshape(-1)
-        order = np.argsort(-chance, kind="stable")
-        return order[: np.searchsorted(np.cumsum(chance[order]), share) + 1]
+        of_slots = np.diff(below, axis=0).T
+        least = 1.0
+        while True:
+            least /= 8
+            chance, bucket = np.ones(1), np.zeros(1, np.int64)
+            for of_slot, place in zip(of_slots, self.places):
+                chance = (of_slot[:, None] * chance[None, :]).reshape(-1)
+                bucket = (np.arange(SLOTS)[:, None] * place + bucket[None, :]).reshape(-1)
+                likely = chance >= least
+                chance, bucket = chance[likely], bucket[likely]
+            if chance.sum() >= share:
+                order = np.argsort(-chance, kind="stable")
+                return bucket[order[: np.searchsorted(np.cumsum(chance[order]), share) + 1]]
 
 
 def matrix(column: pa.ChunkedArray | pa.Array, dimension: int) -> np.ndarray:
@@ -129,12 +143,15 @@ def search(vectors: DataFrame, queries: DataFrame, tables: Tables, dimension: in
     placed = vectors.select("id", "vector").mapInArrow(place, "bucket long, id long, vector array<float>")
     sizes = placed.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / PART_VECTORS).alias("parts"))
     shards = max(1, -(-vectors.count() * TABLES // PART_VECTORS))
+    blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
     shard = F.pmod(F.xxhash64("bucket", "part"), F.lit(shards)).alias("shard")
     found = placed.join(sizes, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), "parts")).select(shard, "bucket", "id", "vector")
+    found = found.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
     visits = queries.select("id", "vector").mapInArrow(probe, "query_id long, buckets array<long>").select("query_id", F.explode("buckets").alias("bucket"))
     visits = visits.join(sizes, "bucket").select("query_id", "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
     asked = visits.groupBy("query_id", shard).agg(F.collect_set("bucket").alias("buckets")).join(queries.select(F.col("id").alias("query_id"), "vector"), "query_id")
-    return found.groupBy("shard").cogroup(asked.select("shard", "query_id", "buckets", "vector").groupBy("shard")).applyInArrow(compare, "query_id long, vec_id long, score double")
+    asked = asked.select("shard", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block"), "query_id", "buckets", "vector")
+    return found.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInArrow(compare, "query_id long, vec_id long, score double")
 
 
 def nearest_vectors(spark: SparkSession, vectors: DataFrame, is_query: str, nearest: int = NEAREST, share: float = FOUND_SHARE) -> DataFrame:

@@ -1,9 +1,9 @@
 """Text quality from weak labels: heuristic labellers, their accuracies by expectation-maximisation, and a linear scorer.
 
-Six heuristics vote good, poor or nothing on each text. All documents are counted by their pattern of votes, at most
-3 to the 6th, and expectation-maximisation on these counts estimates how often each labeller is right. The posterior of
-a document's pattern then is its training label: a linear scorer over hashed words is fitted to a bounded sample,
-drawn by a hash of the ids, and scores every whole text.
+Seven heuristics vote good, poor or nothing on each text. All documents are counted by their pattern of votes, at most
+3 to the 7th, and expectation-maximisation on these counts estimates how often each labeller is right. The posterior of
+a document's pattern then is its training label: a linear scorer over hashed words and runs of symbols is fitted to a
+bounded sample, drawn by a hash of the texts, and scores every whole text.
 
 Null and empty texts are poor by their votes and score by the scorer's intercept. Repeated rows score alike. With no
 documents nothing is fitted and the result is empty. Further columns pass through unless they bear an added name.
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from taxogap.settings import run_folder
 
-#: Documents that the scorer is fitted to at most.
-TRAINING_DOCUMENTS = 20_000
+#: Different texts that the scorer is fitted to at most.
+TRAINING_TEXTS = 20_000
 HASHED_WORDS = 1 << 15
 PUNCTUATION = "#*$%&|<>{}[]=_~^\\"
 
@@ -46,6 +46,7 @@ def with_votes(docs: DataFrame) -> DataFrame:
         F.size(F.array_distinct("words_")).alias("distinct_"),
         (F.size("lines_") - F.size(F.array_distinct("lines_"))).alias("again_"),
         F.size("lines_").alias("all_"),
+        F.size(F.filter("words_", lambda w: F.translate(w, PUNCTUATION, "") != w)).alias("marked_"),
         F.size(F.regexp_extract_all(text, F.lit("[.!?]([ \n]|$)"), F.lit(0))).alias("ends_"),
     )
     n, odd, kinds = F.col("n_"), F.col("chars_") - F.col("clean_"), F.col("distinct_") / F.greatest("n_", F.lit(1))
@@ -53,6 +54,7 @@ def with_votes(docs: DataFrame) -> DataFrame:
     votes = F.array(
         vote(n.between(50, 100_000), n < 20),
         vote(odd * 200 < F.col("chars_"), odd * 20 > F.col("chars_")),
+        vote(F.col("marked_") * 50 < n, F.col("marked_") * 10 > n),
         vote(F.col("again_") == 0, F.col("again_") * 5 > F.col("all_")),
         vote((kinds * F.log(n + 10)).between(2, 8), kinds * F.log(n + 10) < 1.2),
         vote(letters.between(4, 10), ~letters.between(3, 14)),
@@ -80,24 +82,27 @@ def labeller_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int =
 
 
 def hashed(docs: DataFrame) -> DataFrame:
-    """Add the length-normalised counts of hashed words as ``features``."""
+    """Add the length-normalised counts of hashed words and runs of symbols as ``features``."""
+    text = F.coalesce("text", F.lit(""))
+    symbols = F.filter(F.split(F.regexp_replace(text, r"[\p{L}\p{N}\s.,;:!?'()-]++", " "), " "), lambda run: run != "")
     table = HashingTF(inputCol="words_", outputCol="counts_", numFeatures=HASHED_WORDS)
-    return Normalizer(inputCol="counts_", outputCol="features").transform(table.transform(docs.withColumn("words_", words(F.coalesce("text", F.lit("")))))).drop("words_", "counts_")
+    return Normalizer(inputCol="counts_", outputCol="features").transform(table.transform(docs.withColumn("words_", F.concat(words(text), symbols)))).drop("words_", "counts_")
 
 
 def score_quality(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Add ``quality``, the scorer's probability that a text is good, to documents with a ``doc_id`` and a ``text``."""
+    """Add ``quality``, the scorer's probability that a text is good, to documents with a ``text``."""
     docs = docs.drop("quality", "features")
     stored = run_folder(spark, "quality-votes")
-    with_votes(docs.select("doc_id", "text")).select("doc_id", F.array_join("votes", ",").alias("votes")).write.parquet(stored)
+    keyed = docs.select(F.xxhash64("text").alias("key"), "text")
+    with_votes(keyed).select("key", F.array_join("votes", ",").alias("votes")).write.parquet(stored)
     votes = spark.read.parquet(stored)
     counted = votes.groupBy("votes").count().collect()
     if not counted:
         return docs.withColumn("quality", F.lit(None).cast("double"))
     posterior = labeller_accuracies(np.array([r["votes"].split(",") for r in counted], float), np.array([r["count"] for r in counted], float))
     of_votes = F.create_map(*(F.lit(x) for r, p in zip(counted, posterior) for x in (r["votes"], float(p))))
-    drawn = votes.groupBy("doc_id").agg(F.min("votes").alias("votes")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
-    sample = hashed(docs.select("doc_id", "text").join(F.broadcast(drawn.withColumn("weak_label", F.element_at(of_votes, F.col("votes")))), "doc_id"))
+    drawn = votes.groupBy("key").agg(F.min("votes").alias("votes")).orderBy("key").limit(TRAINING_TEXTS)
+    sample = hashed(keyed.join(F.broadcast(drawn.withColumn("weak_label", F.element_at(of_votes, F.col("votes")))), "key").dropDuplicates(["key"]))
     both = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("weak_label").alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("weak_label")).alias("weight"))))
     path = run_folder(spark, "quality-training")
     sample.select("features", both.alias("of")).select("features", "of.*").where("weight > 0.001").write.parquet(path)

@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from taxogap.llm.neighbours import nearest_vectors
+from taxogap.llm import neighbours
+from taxogap.llm.neighbours import LEAST_COSINE, Tables, nearest_vectors
 
 SCHEMA = "id long, vector array<float>"
 
@@ -25,6 +26,26 @@ def test_recall_on_random_vectors(spark):
     assert sum(len(f & set(exact(vectors, q))) for q, f in found.items()) >= 0.9 * 5 * 60
 
 
+def test_buckets_come_in_the_order_of_their_chance():
+    tables, unit = Tables(8, 5), np.eye(8)[0]
+    every = [tables.probes(0, unit, share) for share in (0.2, 0.9, 0.999999)]
+    assert len(every[2]) == len(set(every[2].tolist())) <= 4**5
+    for few, more in zip(every, every[1:]):
+        assert len(few) < len(more) and more[: len(few)].tolist() == few.tolist()
+    draw = np.random.default_rng(2)  # near vectors fall into the visited buckets as often as estimated
+    noise = draw.standard_normal((20_000, 8)) @ np.diag([0] + [1] * 7)
+    near = LEAST_COSINE * unit + np.sqrt(1 - LEAST_COSINE**2) * noise / np.linalg.norm(noise, axis=1, keepdims=True)
+    assert np.isin(tables.buckets(0, near), every[1]).mean() > 0.85
+
+
+def test_blocks_of_queries_find_the_same(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(draw.standard_normal((900, 8)))], SCHEMA)
+    whole = sorted(map(tuple, nearest_vectors(spark, rows, "id % 10 = 0").collect()))
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 20)
+    assert sorted(map(tuple, nearest_vectors(spark, rows, "id % 10 = 0").collect())) == whole
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_small_ids(spark):
     same = [(i, [1.0, 1.0]) for i in range(1, 12)]
     odd = [(20, None), (21, [0.0, 0.0]), (22, [float("nan"), 1.0]), (23, [None, 1.0]), (24, [1.0]), (None, [1.0, 1.0]), (3, [1.0, 1.0])]

@@ -76,3 +76,9 @@ def test_weak_labels_tell_junk_from_prose(spark):
     assert len(rows) == 201
     assert sum(rows[i] >= 0.5 for i in range(150)) >= 147 and sum(rows[i] < 0.5 for i in range(150, 200)) >= 48
     assert score_quality(spark, documents(spark, [None]).where("doc_id < 0")).isEmpty()
+
+
+def test_quality_needs_no_ids(spark):
+    docs = documents(spark, [prose(60, i) + "." for i in range(60)] + ["$$$ ### " * 40] * 40).withColumn("doc_id", F.lit(None).cast("long"))
+    rows = score_quality(spark, docs).collect()
+    assert len(rows) == 100 and all((r["quality"] >= 0.5) == (not r["text"].startswith("$")) for r in rows)
