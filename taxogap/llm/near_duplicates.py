@@ -36,6 +36,8 @@ BANDS, ROWS = 25, 5
 SURELY_LESS, SURELY_MORE = 0.65, 0.94
 #: Members of a band, and of those outside its largest group, that one task compares at once; more are split.
 BLOCK_MEMBERS = 500
+#: A key that at least one in so many rows has is joined by sending its few matches to all tasks.
+HOT_PART = 1000
 LAST_ID = np.iinfo(np.int64).max
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -245,8 +247,15 @@ def links_across(placed: DataFrame, sets: DataFrame, sketches: DataFrame) -> Dat
     return members.groupBy("band", "block", "outer").cogroup(outside.groupBy("in_band", "in_block", "in_outer")).applyInArrow(run, "a binary, b binary")
 
 
+def attach(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """Join stored rows with what is known of their keys, one row each, however many rows share one key."""
+    hot = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n_")).where(F.col("n_") * HOT_PART >= rows.count()).select(key)
+    often = rows.join(F.broadcast(known.join(F.broadcast(hot), key)), key)
+    return often.unionByName(rows.join(F.broadcast(hot), key, "left_anti").join(known, key))
+
+
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The group of every document with words: doc, tag, copy, and ``label``, the group's first copy class.
+    """The group of every document with words: doc, tag, ``first`` (the group's least doc and tag) and ``size``.
 
     ``docs`` has a ``doc``, a ``tag`` that tells texts with the same ``doc`` apart, and a ``text``.
     """
@@ -257,7 +266,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{root}/{name}")
 
     signed = stored(signatures_of(docs), "signatures")
-    classes = stored(signed.groupBy("copy").agg(F.first("bands").alias("bands"), F.first("sketch").alias("sketch"), F.min(F.struct("doc", "tag")).alias("at")), "classes")
+    classes = stored(signed.groupBy("copy").agg(F.first("bands").alias("bands"), F.first("sketch").alias("sketch"), F.min(F.struct("doc", "tag")).alias("at"), F.count(F.lit(1)).alias("copies")), "classes")
     sketches = classes.select("copy", "sketch")
     members = classes.select("copy", F.explode("bands").alias("band"))
     crowds = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -284,7 +293,11 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     if not placed.isEmpty():
         more = stored(links_across(placed, sets_of(placed.select("copy").distinct(), "split-shingles"), sketches), "more-links")
         groups = stored(linked_components(links.unionByName(more), "a", "b"), "all-groups")
-    return signed.select("doc", "tag", "copy").join(groups, F.col("copy") == F.col("item"), "left").select("doc", "tag", "copy", F.coalesce("label", "copy").alias("label"))
+    labelled = classes.join(groups, F.col("copy") == F.col("item"), "left").select("copy", "at", "copies", F.coalesce("label", "copy").alias("label"))
+    labelled = stored(labelled, "labels")
+    whole = stored(labelled.groupBy("label").agg(F.min("at").alias("first"), F.sum("copies").alias("size")), "group-sizes")
+    of_copies = stored(attach(labelled.select("copy", "label"), whole, "label").drop("label"), "copy-groups")
+    return attach(signed.select("doc", "tag", "copy"), of_copies, "copy").drop("copy")
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -296,9 +309,7 @@ def keyed(docs: DataFrame) -> DataFrame:
 def group_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Per document: its group's smallest ``doc_id`` as ``group_id`` and the group's number of documents."""
     rows = keyed(docs)
-    groups = near_duplicate_groups(spark, rows)
-    firsts = groups.groupBy("label").agg(F.min("doc").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
-    known = groups.join(firsts, "label").select("doc", "tag", "group_id", "group_size").distinct()
+    known = near_duplicate_groups(spark, rows).select("doc", "tag", F.col("first.doc").alias("group_id"), F.col("size").alias("group_size")).distinct()
     return (
         rows.select("row.doc_id", "doc", "tag").join(known, ["doc", "tag"], "left")
         .select("doc_id", F.nullif(F.coalesce("group_id", "doc"), F.lit(int(LAST_ID))).alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
@@ -308,9 +319,7 @@ def group_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def keep_first_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Documents without those that are near duplicates or repetitions of a document with a smaller ``doc_id``."""
     rows = keyed(docs)
-    groups = near_duplicate_groups(spark, rows)
-    firsts = groups.groupBy("label").agg(F.min(F.struct("doc", "tag")).alias("first"))
-    later = groups.join(firsts, "label").where(F.struct("doc", "tag") != F.col("first")).select("doc", "tag").distinct()
+    later = near_duplicate_groups(spark, rows).where(F.struct("doc", "tag") != F.col("first")).select("doc", "tag").distinct()
     return rows.join(later, ["doc", "tag"], "left_anti").dropDuplicates(["doc", "tag"]).select(*("text" if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
 
 

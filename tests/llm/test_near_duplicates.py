@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
+
 from taxogap.llm import near_duplicates
-from taxogap.llm.near_duplicates import SIMILARITY, WORDS, group_documents, in_blocks, keep_first_documents
+from taxogap.llm.near_duplicates import SIMILARITY, WORDS, attach, dart_signatures, group_documents, in_blocks, keep_first_documents
 from tests.llm.helpers import documents, prose
 
 
@@ -41,6 +43,26 @@ def test_groups_equal_brute_force(spark):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == sorted(set(want))
 
 
+def test_signatures_agree_as_often_as_weighted_sets_are_alike():
+    draw = np.random.default_rng(8)
+    elements, sets = draw.integers(1, 1 << 62, 60).astype(np.uint64), []
+    for _ in range(3):
+        weights = draw.choice([0.0, 0.3, 1.0, 2.5, 7.0], 60)
+        sets.append(np.where(draw.random(60) < 0.8, sets[0], weights) if sets else weights)
+    row = np.repeat(np.arange(3), 60)
+    signatures = dart_signatures(np.tile(elements, 3), np.concatenate(sets), row, 3, 4000)
+    for i, j in ((0, 1), (0, 2), (1, 2)):
+        alike = np.minimum(sets[i], sets[j]).sum() / np.maximum(sets[i], sets[j]).sum()
+        assert abs((signatures[i] == signatures[j]).mean() - alike) < 0.04
+
+
+def test_hot_keys_are_joined_whole(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "HOT_PART", 4)
+    rows = spark.createDataFrame([(i, 0 if i % 2 else i) for i in range(100)], "row long, key long")
+    known = rows.groupBy("key").count()
+    assert sorted(map(tuple, attach(rows, known, "key").select("row", "count").collect())) == [(i, 51 if i % 2 or not i else 1) for i in range(100)]
+
+
 def test_tasks_of_a_crowded_band_stay_small(spark, monkeypatch):
     """300 members of one band, 260 of them outside its largest group: all pairs meet once, in small blocks."""
     monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 50)
