@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import sys
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxogap.criteria import HIGHER_RANK_FLAG
 from taxogap.functions import has_flag
 
+# The comparison runs in Python workers; ship it by value so they need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+OVERLAP_SCHEMA = "datasetkey_a string, datasetkey_b string, names_a long, names_b long, shared long, similarity double"
+#: Blocks of datasets that are compared with each other, at least; more if a block would stand for more records.
+LEAST_BLOCKS = 8
+BLOCK_RECORDS = 10_000_000
+
 #: Each rank of the publishers' classification with its own column and that of the rank above.
 CLASSIFICATION_STEPS = (
     ("GENUS", "v_genus", "v_family"),
@@ -35,43 +50,60 @@ def classification_conflicts(occurrences: DataFrame) -> DataFrame:
     return parents.withColumn("_parents", several).filter("_parents > 1").drop("_parents")
 
 
+def similar_sets(least_similarity: float, least_shared: int) -> Callable[[pa.Table], pa.Table]:
+    """Compare the datasets of one block with those of another: how many names each two share, where that is enough."""
+
+    def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("datasetkey").combine_chunks()
+        keys, sets = cell.column("datasetkey"), cell.column("names").combine_chunks()
+        own, low, high = (cell.column(c).to_numpy() for c in ("own", "low", "high"))
+        sizes, names = pc.list_value_length(sets).to_numpy().astype(np.int64), sets.flatten().to_numpy()
+        ends, holder = np.cumsum(sizes), np.repeat(np.arange(len(sizes)), sizes)
+        others = np.flatnonzero(own == high)
+        place = np.searchsorted(others, holder)
+        listed = (own == high)[holder]
+        order = np.argsort(names[listed], kind="stable")
+        by_name, place = names[listed][order], place[listed][order]
+        found = []
+        for row in np.flatnonzero(own == low):
+            mine = names[ends[row] - sizes[row] : ends[row]]
+            first = np.searchsorted(by_name, mine)
+            holders = np.searchsorted(by_name, mine, side="right") - first
+            steps = np.repeat(first - np.cumsum(holders) + holders, holders) + np.arange(holders.sum())
+            shared = np.bincount(place[steps], minlength=len(others))
+            enough = np.flatnonzero(shared >= max(1, least_shared))
+            shared, other = shared[enough], others[enough]
+            similarity = shared / (sizes[row] + sizes[other] - shared)
+            good = (similarity >= least_similarity) & ((other > row) | (low[row] != high[row]))
+            found.append((np.minimum(row, other[good]), np.maximum(row, other[good]), shared[good], similarity[good]))
+        a, b, shared, similarity = (np.concatenate(part) for part in zip(*found)) if found else (np.zeros(0, np.int64),) * 4
+        columns = {"datasetkey_a": keys.take(pa.array(a)), "datasetkey_b": keys.take(pa.array(b)), "names_a": sizes[a], "names_b": sizes[b]}
+        return pa.table(columns | {"shared": shared, "similarity": similarity.astype(float)})
+
+    return compare
+
+
 def dataset_name_overlap(
     occurrences: DataFrame, least_similarity: float = 0.3, least_shared: int = 3, flag: str = HIGHER_RANK_FLAG
 ) -> DataFrame:
     """Pairs of datasets whose unmatched names overlap, by shared names over different names of both.
 
-    Two sets that are similar enough must share one of their rarer names: if
-    a set has n names and k of them have to be shared, one of its n - k + 1
-    rarest is. So datasets are only paired by such names, where even the names
-    after it could still make up the wanted overlap, and the few pairs found
-    are counted in full. Rarity is compared by counts of names, so no dataset
-    is sorted as a whole.
+    With common names nearly all datasets share a few, so pairs are never
+    shuffled one by one. Each dataset's names become one array of numbers, the
+    datasets are dealt out to blocks, and a task compares one block with
+    another. What is moved is each array once per block, however many pairs
+    there are; only pairs that are similar enough leave a task.
     """
-    held = occurrences.filter(has_flag(flag) & F.col("v_scientificname").isNotNull()).select("datasetkey", F.col("v_scientificname").alias("name")).distinct()
-    sizes = held.groupBy("datasetkey").agg(F.count(F.lit(1)).alias("names"))
-    spread = held.groupBy("name").agg(F.count(F.lit(1)).alias("holders"))
-    ranked = held.join(spread, "name")
-
-    def least(part: Column) -> Column:
-        """The whole number that a bound asks for; a hair less than the bound, so that rounding never asks for more."""
-        return F.greatest(F.ceil(part - 1e-9), F.lit(least_shared))
-
-    rarer = F.coalesce(F.sum("_n").over(Window.partitionBy("datasetkey").orderBy("holders").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    classes = ranked.groupBy("datasetkey", "holders").agg(F.count(F.lit(1)).alias("_n")).withColumn("_rarer", rarer).join(sizes, "datasetkey")
-    telling = classes.filter((F.col("holders") > 1) & (F.col("_rarer") <= F.col("names") - least(F.col("names") * least_similarity)))
-    marks = ranked.join(telling.select("datasetkey", "holders", "names", (F.col("names") - F.col("_rarer")).alias("_left")), ["datasetkey", "holders"])
-
-    def side(letter: str) -> DataFrame:
-        return marks.select("name", F.col("datasetkey").alias(f"datasetkey_{letter}"), F.col("names").alias(f"names_{letter}"), F.col("_left").alias(f"_left_{letter}"))
-
-    total = F.col("names_a") + F.col("names_b")
-    reachable = F.least("_left_a", "_left_b") >= least(total * (least_similarity / (1 + least_similarity)))
-    pairs = side("a").join(side("b"), "name").filter((F.col("datasetkey_a") < F.col("datasetkey_b")) & reachable)
-    pairs = pairs.select("datasetkey_a", "datasetkey_b", "names_a", "names_b").distinct()
-
-    names_of_a = held.select(F.col("datasetkey").alias("datasetkey_a"), "name")
-    names_of_b = held.select(F.col("datasetkey").alias("datasetkey_b"), "name")
-    shared = pairs.join(names_of_a, "datasetkey_a").join(names_of_b, ["datasetkey_b", "name"])
-    counted = shared.groupBy("datasetkey_a", "datasetkey_b", "names_a", "names_b").agg(F.count(F.lit(1)).alias("shared"))
-    similar = counted.withColumn("similarity", F.col("shared") / (total - F.col("shared")))
-    return similar.filter((F.col("shared") >= least_shared) & (F.col("similarity") >= least_similarity))
+    held = occurrences.filter(has_flag(flag) & F.col("v_scientificname").isNotNull() & F.col("datasetkey").isNotNull())
+    held = held.select("datasetkey", F.col("v_scientificname").alias("name")).distinct()
+    # A name's rows stand together, so a row's place less its rank among them is one number for each name.
+    ranked = held.withColumn("_rank", F.row_number().over(Window.partitionBy("name").orderBy("datasetkey")))
+    numbered = ranked.select("datasetkey", (F.monotonically_increasing_id() - F.col("_rank")).alias("number"))
+    sets = numbered.groupBy("datasetkey").agg(F.collect_list("number").alias("names"))
+
+    blocks = max(LEAST_BLOCKS, -(-occurrences.count() // BLOCK_RECORDS))
+    dealt = sets.withColumn("own", F.pmod(F.xxhash64("datasetkey"), F.lit(blocks))).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    cells = dealt.select("datasetkey", "names", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    # A number of partitions is given because comparing takes far more time than the size of the arrays tells.
+    cells = cells.repartition(blocks * (blocks + 1) // 2, "low", "high")
+    return cells.groupBy("low", "high").applyInArrow(similar_sets(least_similarity, least_shared), OVERLAP_SCHEMA)

@@ -67,6 +67,28 @@ def test_overlap_equals_comparing_all_pairs(spark):
         assert want and rows_of(evidence.dataset_name_overlap(rows, least, fewest), "*") == sorted(want, key=repr)
 
 
+def rows_shuffled(frame):
+    """Rows that went through exchanges while the frame was collected."""
+    def visit(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return visit(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return visit(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(visit(node.children().apply(i)) for i in range(node.children().size()))
+
+    frame.collect()
+    return visit(frame._jdf.queryExecution().executedPlan())
+
+
+def test_pairs_of_datasets_that_share_little_are_not_shuffled(spark):
+    draw = random.Random(5)
+    sets = [draw.sample(range(150), 20) for _ in range(200)]
+    rows = occurrences(spark, *[{"datasetkey": f"d{d}", "v_scientificname": f"Name {n}"} for d, names in enumerate(sets) for n in names])
+    assert 0 < rows_shuffled(evidence.dataset_name_overlap(rows)) < 4 * 200 * 20
+
+
 def test_publisher_bursts(spark):
     def day(number, flagged, times, publisher="p1"):
         when = datetime.datetime(2026, 3, number, 23, 59, tzinfo=datetime.timezone.utc)
