@@ -40,6 +40,8 @@ BUCKET_ENTRIES = 350_000
 SLICE_BYTES = 256 << 10
 #: Text bytes that a task reads before it sends entries off.
 SEND_BYTES = 8 << 20
+#: Entries that a task gathers before it sends them off; texts with many open borders have far more of them than others.
+SEND_ENTRIES = 400_000
 LAST_ID = np.iinfo(np.int64).max
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -184,15 +186,16 @@ def text_entries(docs: DataFrame, buckets: int, describe_batch) -> DataFrame:
     """Deal out the entries that ``describe_batch`` makes of the texts, a bounded amount of text at a time."""
 
     def run(batches):
-        parts, read = [], 0
+        parts, read, gathered = [], 0, 0
         for batch in batches:
             for texts in text_slices([with_texts(batch)], limit=SLICE_BYTES):
                 raw, starts = text_bytes(texts.column("text"))
                 parts.append(describe_batch(texts, raw, starts))
                 read += len(raw)
-                if read > SEND_BYTES:
+                gathered += len(parts[-1])
+                if read > SEND_BYTES or gathered > SEND_ENTRIES:
                     yield from deal(parts, buckets)
-                    parts, read = [], 0
+                    parts, read, gathered = [], 0, 0
         if parts:
             yield from deal(parts, buckets)
 

@@ -3,9 +3,11 @@
 import random
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from taxogap.llm import repeats
 from taxogap.llm.repeats import WINDOW, cut_repeats, find_repeats
 from tests.llm.helpers import documents, prose
 
@@ -65,3 +67,15 @@ def test_whole_characters_stay_valid_text(spark):
 
 def test_empty_table(spark):
     assert cut_repeats(find_repeats(spark, documents(spark, [None]).where("doc_id < 0"))).isEmpty()
+
+
+def test_entries_are_sent_off_before_many_gather(spark):
+    def every_place(texts, raw, starts):
+        entries = np.zeros(len(raw), repeats.WINDOW_ENTRY)
+        entries["window"] = np.arange(len(raw))
+        return entries
+
+    docs = documents(spark, ["x" * 200_000] * 12).coalesce(1)
+    sent = repeats.text_entries(docs.select("doc_id", "text"), 1, every_place).collect()
+    sizes = [len(repeats.unpack(row["entries"], repeats.WINDOW_ENTRY)) for row in sent]
+    assert sum(sizes) == 12 * 200_000 and max(sizes) <= repeats.SEND_ENTRIES + repeats.SLICE_BYTES
