Score texts in document_languages with small arrays and sums per text

Symptom: Telling the language of documents took most of its time in Python, at 265 CPU seconds per GB of input.
Evidence: Slices of 1 MB of text made arrays of 8 MB, which left the core's cache and were asked from the system anew for each step; adding up the table entries of n-grams by text number took longer than looking them up. A slice that held nothing but one two-letter text failed.
Fix: Work on 128 KB of text at once and add up the entries of each text as one run, as a text's n-grams lie together. Two-letter texts alone in a slice are now scored.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 563 -> 349 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.81 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 3306 -> 1848 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 18.13 GB, longest task 59 -> 29 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 279 -> 250 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.53 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -35,8 +35,9 @@ RAREST_LABEL = 1 << 14
 #: What is added to each count, so that an n-gram unseen in a language does not rule it out.
 SMOOTHING = 0.5
 UNKNOWN = "und"
-#: Text bytes that are worked on at once; one longer text stands alone.
-SCORED_BYTES = 1 << 20
+#: Text bytes that are worked on at once; one longer text stands alone. The arrays of a slice take eight bytes for each
+#: letter: small ones stay in a core's cache, and their memory is used again instead of being asked for anew.
+SCORED_BYTES = 1 << 17
 LETTER = regex.compile(r"\p{L}")
 
 
@@ -59,9 +60,10 @@ def grams(texts: list[str], buckets: int) -> Iterator[tuple[np.ndarray, np.ndarr
     codes, owner = codes[kept].astype(np.uint64), owner[kept]
     shift, value = np.uint64(64 - buckets.bit_length() + 1), np.zeros(len(codes), np.uint64)
     for step in range(max(ORDERS)):
-        following = np.zeros(len(codes), np.uint64)  # past the end of a text comes nothing but gaps
-        following[: len(codes) - step] = np.where(owner[step:] == owner[: len(codes) - step], codes[step:], 0)
-        value = (value + following + np.uint64(step + 1)) * np.uint64(0x9E3779B97F4A7C15)
+        end = max(0, len(codes) - step)
+        value[:end] += codes[step:] * (owner[step:] == owner[:end])  # past the end of a text comes nothing but gaps
+        value += np.uint64(step + 1)
+        value *= np.uint64(0x9E3779B97F4A7C15)
         value ^= value >> np.uint64(29)
         if step + 1 in ORDERS:
             yield ((value * np.uint64(0xBF58476D1CE4E5B9)) >> shift).astype(np.int64), owner
@@ -82,8 +84,9 @@ class Model:
         if told:
             sums = np.repeat(self.priors[:, None], len(told), axis=1)
             for bucket, owner in grams([texts[i] for i in told], self.table.shape[1]):
+                starts = np.searchsorted(owner, np.arange(len(told)))
                 for of_language, row in zip(sums, self.table):
-                    of_language += np.bincount(owner, row[bucket], len(told))
+                    of_language += np.add.reduceat(row[bucket], starts, dtype=float)
             best = sums.argmax(axis=0)
             scores[told] = 1 / np.exp(sums - sums.max(axis=0)).sum(axis=0)
             for i, language in zip(told, best):

@@ -4,10 +4,11 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import regex
 from pyspark.sql import functions as F
 
-from taxogap.llm.languages import ORDERS, SMOOTHING, document_languages, grams, identify_languages, train
+from taxogap.llm.languages import ORDERS, SMOOTHING, Model, document_languages, grams, identify_languages, train
 from tests.conftest import scale_dir
 
 SYLLABLES = {"xa": ["ka", "ro", "mi", "tu", "sen"], "xb": ["ka", "schl", "ung", "üb", "er"], "xc": ["ção", "mi", "lh", "os", "er"]}
@@ -37,6 +38,19 @@ def test_equal_grams_share_a_bucket():
     assert together <= 2  # different n-grams hardly ever meet
 
 
+def test_texts_score_the_same_alone_and_together():
+    draw = np.random.default_rng(1)
+    model = Model(["xa", "xb", "xc"], np.log([0.5, 0.3, 0.2]), np.log(draw.dirichlet(np.ones(1 << 10), 3)).astype(np.float32))
+    texts = [*ODD_TEXTS, "ab", None, "a b", *(made_up(lang, 50, i) for i, lang in enumerate(SYLLABLES))]
+    names, scores = model.predict(texts)
+    alone = [model.predict([t]) for t in texts]
+    assert names == [name for (name,), _ in alone] and scores.tolist() == [score for _, (score,) in alone]
+    for text, name, score in zip(texts, names, scores):
+        sums = model.priors + sum(model.table[:, bucket].sum(axis=1, dtype=float) for bucket, _ in grams([text or ""], 1 << 10))
+        want = ("und", 0.0) if not regex.search(r"\p{L}", text or "") else (model.languages[sums.argmax()], 1 / np.exp(sums - sums.max()).sum())
+        assert name == want[0] and math.isclose(score, want[1], rel_tol=1e-9)
+
+
 def test_probabilities_equal_a_plain_version(spark):
     rows = [(made_up(lang, 30, i), lang, i) for i, lang in enumerate(["xa", "xb", "xc", "xa"] * 10)]
     model = train(spark.createDataFrame([*rows, (None, "xa", 1), ("kami", None, 2)], "text string, lang string, n int").repartition(3))
