@@ -38,16 +38,19 @@ def classification_conflicts(occurrences: DataFrame) -> DataFrame:
 
     Case and surrounding spaces don't matter. Records are counted per
     classification and publisher before they are split into steps, so a usual
-    classification costs a few rows, not one per record and step.
+    classification costs a few rows, not one per record and step. Each parent's
+    publishers then travel as one set, which has at most as many entries as
+    there are publishers.
     """
     columns = ["v_kingdom", *[column for _, column, _ in reversed(CLASSIFICATION_STEPS)]]
     plain = [F.lower(F.trim(c)).alias(c) for c in columns]
     counted = occurrences.select(*plain, "publishingorgkey").groupBy(*columns, "publishingorgkey").agg(F.count(F.lit(1)).alias("_n"))
     steps = F.array(*[F.struct(F.lit(rank).alias("rank"), F.col(taxon).alias("taxon"), F.col(parent).alias("parent")) for rank, taxon, parent in CLASSIFICATION_STEPS])
     placed = counted.select(F.inline(steps), "publishingorgkey", "_n").filter("taxon != '' and parent != ''")
-    parents = placed.groupBy("rank", "taxon", "parent").agg(F.sum("_n").alias("records"), F.count_distinct("publishingorgkey").alias("publishers"))
-    several = F.count(F.lit(1)).over(Window.partitionBy("rank", "taxon"))
-    return parents.withColumn("_parents", several).filter("_parents > 1").drop("_parents")
+    # Groups are sorted by their keys, which is quicker with the one first that differs most.
+    parents = placed.groupBy("taxon", "parent", "rank").agg(F.sum("_n").alias("records"), F.size(F.collect_set("publishingorgkey")).cast("long").alias("publishers"))
+    several = F.count(F.lit(1)).over(Window.partitionBy("taxon", "rank"))
+    return parents.withColumn("_parents", several).filter("_parents > 1").select("rank", "taxon", "parent", "records", "publishers")
 
 
 def similar_sets(least_similarity: float, least_shared: int) -> Callable[[pa.Table], pa.Table]:

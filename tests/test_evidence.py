@@ -82,6 +82,15 @@ def rows_shuffled(frame):
     return visit(frame._jdf.queryExecution().executedPlan())
 
 
+def test_publishers_of_a_taxon_are_shuffled_together(spark):
+    families = ["Laridae", "Sternidae"]
+    rows = occurrences(spark, *[{"v_genus": "Larus", "v_family": f, "v_order": "Aves", "publishingorgkey": f"p{p}"} for f in families for p in range(200)],
+                       {"v_genus": "Larus", "v_family": "Laridae", "publishingorgkey": None}, {"v_genus": "Larus", "v_family": "Alcidae", "publishingorgkey": None})
+    found = evidence.classification_conflicts(rows)
+    assert rows_of(found, "*") == [("GENUS", "larus", "alcidae", 1, 0), ("GENUS", "larus", "laridae", 201, 200), ("GENUS", "larus", "sternidae", 200, 200)]
+    assert rows_shuffled(found) < 402 + 150  # one row for each classification and publisher, then a few for each parent
+
+
 def test_pairs_of_datasets_that_share_little_are_not_shuffled(spark):
     draw = random.Random(5)
     sets = [draw.sample(range(150), 20) for _ in range(200)]
