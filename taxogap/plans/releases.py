@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxogap.criteria import HIGHER_RANK_FLAG
@@ -187,9 +187,12 @@ def record_match_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
     """
 
     def matches(table: DataFrame, prefix: str) -> DataFrame:
-        columns = ("datasetkey", "scientificname", "taxonrank", "v_scientificname")
+        columns = ("taxonrank", "datasetkey", "scientificname", "v_scientificname")
         flagged = F.coalesce(has_flag(), F.lit(False)).alias(f"{prefix}flagged")
-        return table.select("recordkey", flagged, *[F.col(c).alias(f"{prefix}{c}") for c in columns]).dropDuplicates(["recordkey"])
+        # Numbering the copies moves plain rows; dropDuplicates would add a field to each column on the way.
+        copy = F.row_number().over(Window.partitionBy("recordkey").orderBy("recordkey"))
+        found = table.select("recordkey", flagged, *[F.col(c).alias(f"{prefix}{c}") for c in columns])
+        return found.withColumn("_copy", copy).filter("_copy = 1").drop("_copy")
 
     joined = matches(previous, "_old_").join(matches(current, "_new_"), "recordkey", "full_outer")
     is_new, is_gone = F.col("_old_flagged").isNull(), F.col("_new_flagged").isNull()

@@ -67,15 +67,15 @@ def test_overlap_equals_comparing_all_pairs(spark):
         assert want and rows_of(evidence.dataset_name_overlap(rows, least, fewest), "*") == sorted(want, key=repr)
 
 
-def rows_shuffled(frame):
-    """Rows that went through exchanges while the frame was collected."""
+def rows_shuffled(frame, metric="shuffleRecordsWritten"):
+    """Rows, or what another metric counts, that went through exchanges while the frame was collected."""
     def visit(node):
         kind = node.getClass().getSimpleName()
         if kind == "AdaptiveSparkPlanExec":
             return visit(node.executedPlan())
         if kind.endswith("QueryStageExec"):
             return visit(node.plan())
-        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        own = node.metrics().apply(metric).value() if kind == "ShuffleExchangeExec" else 0
         return own + sum(visit(node.children().apply(i)) for i in range(node.children().size()))
 
     frame.collect()
@@ -124,6 +124,19 @@ def test_record_match_changes(spark):
     ]
 
 
+def test_copies_of_a_record_move_as_one_plain_row(spark, scratch):
+    for name in ("before", "now"):
+        rows = occurrences(spark, *[{"recordkey": k, "datasetkey": name} for k in [None, None, *range(30)]], times=20)
+        rows.repartition(2).write.parquet(f"{scratch}/{name}")
+    before, now = (spark.read.parquet(f"{scratch}/{name}").coalesce(2) for name in ("before", "now"))
+    found = rel.record_match_changes(before, now)
+    assert rows_of(found.groupBy("change").count(), "*") == [("NEW", 1), ("SAME", 30), ("WITHDRAWN", 1)]  # without a key, records can't be told to be the same
+    moved = rows_shuffled(found)
+    assert moved <= 2 * 2 * 31  # a row for each record, table and task
+    plain = before.unionByName(now).selectExpr("recordkey", "true", "datasetkey", "scientificname", "taxonrank", "v_scientificname").repartition(4, "recordkey")
+    assert rows_shuffled(found, "dataSize") / moved < 1.1 * rows_shuffled(plain, "dataSize") / (2 * 20 * 32)
+
+
 def test_records_stored_by_key_are_compared_where_they_lie(spark):
     names = [f"release_{uuid.uuid4().hex[:8]}" for _ in range(2)]
     before, now = changed_records(spark)
