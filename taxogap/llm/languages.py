Count labels and their sum in one reading in document_languages

Symptom: document_languages read every text twice only to count labels, before it learned from the texts.
Evidence: The sum of all labels and the labels frequent enough to learn were two jobs, each with a scan of the texts; over 0.51 GB each took about 4 task seconds.
Fix: Join the counts with their sum, so that both come from one shuffled count and the texts are scanned once for them.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 563 -> 349 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.81 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 3306 -> 1848 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 18.13 GB, longest task 59 -> 29 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 279 -> 250 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.53 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -98,8 +98,10 @@ def train(docs: DataFrame) -> Model:
     """Learn from every row with a ``text`` and a ``lang``."""
     labelled = docs.where("text is not null and lang is not null").select("text", "lang")
     labels = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    total = labels.agg(F.sum("n")).first()[0] or 0
-    frequent = sorted((r["lang"], r["n"]) for r in labels.where(F.col("n") * RAREST_LABEL >= total).collect())
+    # The sum joins the counts that it is made of, so the texts are read once for both.
+    found = labels.crossJoin(labels.agg(F.sum("n").alias("total"))).where(F.col("n") * RAREST_LABEL >= F.col("total")).collect()
+    total = found[0]["total"] if found else 0
+    frequent = sorted((r["lang"], r["n"]) for r in found)
     languages = [language for language, _ in frequent]
     buckets = min(MOST_BUCKETS, 1 << (TABLE_ENTRIES // max(1, len(languages))).bit_length() - 1)
 

@@ -69,6 +69,17 @@ def test_probabilities_equal_a_plain_version(spark):
     assert abs(score - 1 / sum(math.exp(s - sums[name]) for s in sums.values())) < 1e-4
 
 
+def test_labels_and_their_sum_are_counted_in_one_reading(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def row(number):
+        read.add(1)
+        return f"text {number}", "xa"
+
+    train(spark.createDataFrame(spark.sparkContext.parallelize(range(40), 2).map(row), "text string, lang string"))
+    assert read.value == 2 * 40  # once for the labels and once for the n-grams
+
+
 def test_held_out_accuracy(spark):
     found = document_languages(spark, scale_dir("sf0.01"))
     assert found.columns == ["doc_id", "held_out", "lang_pred", "score"]
